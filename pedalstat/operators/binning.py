@@ -19,14 +19,18 @@ from pyspark.sql import types as T
 from pedalstat.functions.columns import col_of
 
 
-def band_index(x: str | Column, breaks: Column) -> Column:
+def band_index(x: str | Column, breaks: Column, max_breaks: int) -> Column:
     """Index i of the right-closed band (b_{i-1}, b_i] holding x, or NULL.
 
-    ``breaks`` is an ascending array column. Values at or below the lowest
-    break, above the highest, or NULL fall in no band.
+    ``breaks`` is an ascending array column of at most ``max_breaks``
+    values (it may come from a scalar subquery, so the comparisons are
+    unrolled rather than written as a higher-order function). Values at or
+    below the lowest break, above the highest, or NULL fall in no band.
     """
     x = col_of(x)
-    idx = F.size(F.filter(breaks, lambda b: b < x))
+    idx = F.lit(0)
+    for i in range(max_breaks):
+        idx = idx + F.coalesce((F.get(breaks, i) < x).cast("int"), F.lit(0))
     return F.when(x.isNotNull() & (idx > 0) & (idx < F.size(breaks)), idx)
 
 

@@ -157,15 +157,15 @@ def anova_from_moments(moments: DataFrame) -> DataFrame:
     """
     g = moments.where(F.col("n") > 0)
     totals = g.agg(
-        F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"),
+        F.count(F.lit(1)).alias("k"), F.sum("n").alias("total_n"),
         (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"))
     joined = g.crossJoin(F.broadcast(totals))
     table = joined.agg(
-        F.first("k").alias("k"), F.first("N").alias("N"),
+        F.first("k").alias("k"), F.first("total_n").alias("total_n"),
         F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2).alias("ss_between"),
         F.sum(F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))).alias("ss_within"))
     d1 = F.col("k") - 1
-    d2 = F.col("N") - F.col("k")
+    d2 = F.col("total_n") - F.col("k")
     f = F.try_divide(F.try_divide(F.col("ss_between"), d1.cast("double")),
                      F.try_divide(F.col("ss_within"), d2.cast("double")))
     out = table.select(d1.cast("long").alias("df_between"), d2.cast("long").alias("df_within"),
@@ -211,10 +211,11 @@ def tukey_hsd(moments: DataFrame, order_col: str, label_cols: Sequence[str],
     evaluated there with a small pandas UDF.
     """
     g = moments.where(F.col("n") > 0)
-    totals = g.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"),
+    totals = g.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("total_n"),
                    F.sum(F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))).alias("ssw"))
-    totals = totals.select("k", (F.col("N") - F.col("k")).alias("dfw"),
-                           F.try_divide(F.col("ssw"), (F.col("N") - F.col("k")).cast("double")).alias("mse"))
+    dfw = F.col("total_n") - F.col("k")
+    totals = totals.select("k", dfw.alias("dfw"),
+                           F.try_divide(F.col("ssw"), dfw.cast("double")).alias("mse"))
     left = g.select(*[F.col(c).alias(f"i_{c}") for c in [order_col, *label_cols, "n", "mean"]])
     right = g.select(*[F.col(c).alias(f"j_{c}") for c in [order_col, *label_cols, "n", "mean"]])
     pairs = left.join(right, F.col(f"i_{order_col}") < F.col(f"j_{order_col}"))

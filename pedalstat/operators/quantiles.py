@@ -55,9 +55,8 @@ def exact_quantiles_by_rank(df: DataFrame, value: str, probs: Sequence[float],
     hi = F.array(*[stats["mx"] if p + margin >= 1 else stats["hi"][i] for i, p in enumerate(probs)])
     below = one_row(x.agg(*[F.count_if(F.col("__x") < lo[i]).alias(f"b{i}") for i in range(k)]))
     below_arr = F.array(*[below[f"b{i}"] for i in range(k)])
-    inside = x.select("__x", F.explode(F.filter(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: (F.col("__x") >= F.get(lo, i)) & (F.col("__x") <= F.get(hi, i)))).alias("i"))
+    inside = x.select("__x", F.explode(F.array_compact(F.array(*[
+        F.when((F.col("__x") >= lo[i]) & (F.col("__x") <= hi[i]), F.lit(i)) for i in range(k)]))).alias("i"))
     ranked = inside.withColumn(
         "rank", F.row_number().over(Window.partitionBy("i").orderBy("__x")) + F.get(below_arr, F.col("i")))
     n = stats["n"]

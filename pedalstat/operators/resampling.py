@@ -40,11 +40,15 @@ def poisson1_weight(u: Column) -> Column:
 
 def bootstrap_weights(df: DataFrame, key: str, replicates: int, seed: int,
                       salt: Sequence[str] = ()) -> DataFrame:
-    """Explode each row into ``replicates`` rows with a Poisson(1) weight; zero weights dropped."""
+    """Explode each row into ``replicates`` rows with a Poisson(1) weight.
+
+    Zero weights are kept, so every replicate of every group has rows and
+    appears in the aggregate; they add nothing to the weighted sums.
+    """
     rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
     out = df.select("*", rep)
     u = uniform_hash(*[F.col(c) for c in salt], F.col(key), F.col("replicate"), seed=seed)
-    return out.withColumn("__w", poisson1_weight(u)).where(F.col("__w") > 0)
+    return out.withColumn("__w", poisson1_weight(u))
 
 
 def bootstrap_correlation(df: DataFrame, by: Sequence[str], key: str, x: str, y: str,
@@ -73,11 +77,7 @@ def bootstrap_correlation(df: DataFrame, by: Sequence[str], key: str, x: str, y:
     tol = 1e-12
     ok = (F.col("W") >= 2) & (cxx > tol * F.col("Sxx")) & (cyy > tol * F.col("Syy"))
     r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy))))
-    stats = sums.select(*by, "replicate", r.alias("statistic"))
-    # every replicate appears, also one in which all weights were zero
-    grid = centers.select(*by, F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    return grid.join(stats, [*by, "replicate"], "left").select(
-        *by, F.col("replicate").cast("int").alias("replicate"), "statistic")
+    return sums.select(*by, F.col("replicate").cast("int").alias("replicate"), r.alias("statistic"))
 
 
 def percentile_interval(replicates: DataFrame, by: Sequence[str], stat: str = "statistic",

@@ -18,8 +18,13 @@ CLEAN_TRIP_COLUMNS = [
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
-    """One row per trip_id. Rows sharing a trip_id are identical copies."""
-    return trips.dropDuplicates(["trip_id"])
+    """One row per trip_id.
+
+    Rows sharing a trip_id are identical copies, so a whole-row ``distinct``
+    gives one row per trip. It runs as a hash aggregate with map-side
+    combining, where ``dropDuplicates`` on the key alone would sort.
+    """
+    return trips.distinct()
 
 
 def derive_trip_columns(trips: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def station_patch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "station_name", F.lit(role).alias("role"), "trip_id",
             F.col(f"{role}_station_id").isNull().alias("null_id"))
         parts.append(hit)
-    hits = parts[0].unionByName(parts[1]).dropDuplicates(["role", "trip_id"])
+    hits = parts[0].unionByName(parts[1]).distinct()
     counts = hits.groupBy("station_name", "role").agg(
         F.count(F.lit(1)).alias("patched_trips"), F.count_if("null_id").alias("had_null_id"))
     grid = fixes.select("station_name").distinct().select(
@@ -102,7 +107,7 @@ def unmatched_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     for role in ("origin", "dest"):
         part = (trips.where(F.col(f"{role}_station_id").isNull())
                 .select("trip_id", F.col(f"{role}_name").alias("station_name"))
-                .dropDuplicates(["trip_id"])
+                .distinct()
                 .groupBy("station_name").agg(F.count(F.lit(1)).alias("trips"))
                 .select(F.lit(role).alias("role"), "station_name", "trips"))
         parts.append(part)
