@@ -195,3 +195,17 @@ FROM wa
 WHERE duration_min IS NOT NULL AND origin_station_id IS NOT NULL AND dest_station_id IS NOT NULL
 GROUP BY origin_station_id, dest_station_id
 """
+
+AGE_BAND_TRIP_COUNTS_SQL = _TRIPS_WITH_AGE_CTE + """
+, br AS (SELECT list_sort(list_distinct(list_transform(
+          quantile_cont(age, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]),
+          lambda v: CAST(trunc(round(v, 9)) AS INTEGER)))) AS b FROM wa),
+bands AS (SELECT b[i] AS band_lower, b[i + 1] AS band_upper FROM br, range(1, len(b)) t(i)),
+tagged AS (SELECT (SELECT MAX(band_lower) FROM bands WHERE band_lower < wa.age AND wa.age <= band_upper)
+             AS band_lower FROM wa WHERE duration_min IS NOT NULL),
+counts AS (SELECT band_lower, COUNT(*) AS trips FROM tagged GROUP BY band_lower)
+SELECT bands.band_lower, bands.band_upper, COALESCE(counts.trips, 0) AS trips
+FROM bands LEFT JOIN counts ON bands.band_lower = counts.band_lower
+UNION ALL
+SELECT NULL, NULL, COALESCE((SELECT trips FROM counts WHERE band_lower IS NULL), 0)
+"""

@@ -171,3 +171,79 @@ def write_trip_quarantine(spark: SparkSession, data_dir: str, usable_path: str,
     staged = spark.read.parquet(staging)
     staged.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(usable_path)
     staged.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)
+
+
+# Reference SQL (DuckDB) for the cleaned trip table, used to test the job.
+_DURATION_MIN_SQL = """CASE WHEN regexp_extract(duration_raw, '[0-9]{2}:[0-9]{2}:[0-9]{2}') = '' THEN NULL
+    ELSE (CAST(split_part(regexp_extract(duration_raw, '[0-9]{2}:[0-9]{2}:[0-9]{2}'), ':', 1) AS BIGINT) * 3600
+        + CAST(split_part(regexp_extract(duration_raw, '[0-9]{2}:[0-9]{2}:[0-9]{2}'), ':', 2) AS BIGINT) * 60
+        + CAST(split_part(regexp_extract(duration_raw, '[0-9]{2}:[0-9]{2}:[0-9]{2}'), ':', 3) AS BIGINT)) / 60.0
+    END"""
+
+CLEAN_TRIPS_SQL = """
+SELECT raw.trip_id, raw.user_id, raw.user_gender, raw.start_ts, CAST(raw.start_ts AS DATE) AS start_date,
+  CAST(dayofweek(raw.start_ts) + 1 AS INTEGER) AS weekday,
+  CASE WHEN fo.station_name IS NOT NULL THEN fo.station_id ELSE raw.origin_station_id END AS origin_station_id,
+  raw.origin_name,
+  CASE WHEN fo.station_name IS NOT NULL THEN fo.lon ELSE raw.origin_lon END AS origin_lon,
+  CASE WHEN fo.station_name IS NOT NULL THEN fo.lat ELSE raw.origin_lat END AS origin_lat,
+  CASE WHEN fo.station_name IS NOT NULL THEN fo.address ELSE raw.origin_address END AS origin_address,
+  raw.duration_raw, """ + _DURATION_MIN_SQL.replace("duration_raw", "raw.duration_raw") + """ AS duration_min,
+  raw.end_ts,
+  CASE WHEN fd.station_name IS NOT NULL THEN fd.station_id ELSE raw.dest_station_id END AS dest_station_id,
+  raw.dest_name,
+  CASE WHEN fd.station_name IS NOT NULL THEN fd.lon ELSE raw.dest_lon END AS dest_lon,
+  CASE WHEN fd.station_name IS NOT NULL THEN fd.lat ELSE raw.dest_lat END AS dest_lat,
+  CASE WHEN fd.station_name IS NOT NULL THEN fd.address ELSE raw.dest_address END AS dest_address,
+  raw.exported_at
+FROM (SELECT DISTINCT * FROM bike_trips) raw
+LEFT JOIN station_fixes fo ON raw.origin_name = fo.station_name
+LEFT JOIN station_fixes fd ON raw.dest_name = fd.station_name
+"""
+
+STATION_PATCH_COUNTS_SQL = """
+WITH t AS (SELECT DISTINCT trip_id, origin_name, origin_station_id, dest_name, dest_station_id FROM bike_trips),
+hits AS (
+  SELECT f.station_name, 'origin' AS role, t.trip_id, t.origin_station_id IS NULL AS null_id
+  FROM t JOIN station_fixes f ON t.origin_name = f.station_name
+  UNION ALL
+  SELECT f.station_name, 'dest' AS role, t.trip_id, t.dest_station_id IS NULL AS null_id
+  FROM t JOIN station_fixes f ON t.dest_name = f.station_name),
+grid AS (SELECT station_name, r.role FROM station_fixes, (VALUES ('origin'), ('dest')) r(role))
+SELECT g.station_name, g.role, COUNT(h.trip_id) AS patched_trips,
+  COUNT(h.trip_id) FILTER (WHERE h.null_id) AS had_null_id
+FROM grid g LEFT JOIN hits h ON g.station_name = h.station_name AND g.role = h.role
+GROUP BY g.station_name, g.role
+"""
+
+DURATION_PARSE_AUDIT_SQL = """
+SELECT CASE WHEN duration_raw IS NULL THEN 'null'
+  WHEN regexp_extract(duration_raw, '[0-9]{2}:[0-9]{2}:[0-9]{2}') = '' THEN 'no_match'
+  WHEN regexp_extract(duration_raw, '^([0-9]+) days', 1) <> ''
+   AND TRY_CAST(regexp_extract(duration_raw, '^([0-9]+) days', 1) AS DECIMAL(38,0)) <> 0 THEN 'multi_day'
+  ELSE 'parsed' END AS outcome, COUNT(*) AS trips
+FROM (SELECT DISTINCT trip_id, duration_raw FROM bike_trips)
+GROUP BY 1
+"""
+
+UNMATCHED_STATION_NAMES_SQL = """
+SELECT 'origin' AS role, origin_name AS station_name, COUNT(*) AS trips
+FROM (SELECT DISTINCT trip_id, origin_name FROM bike_trips WHERE origin_station_id IS NULL) GROUP BY 2
+UNION ALL
+SELECT 'dest' AS role, dest_name AS station_name, COUNT(*) AS trips
+FROM (SELECT DISTINCT trip_id, dest_name FROM bike_trips WHERE dest_station_id IS NULL) GROUP BY 2
+"""
+
+REPEATED_TRIP_ROWS_SQL = """
+WITH c AS (SELECT trip_id, COUNT(*) AS copies FROM bike_trips GROUP BY trip_id HAVING COUNT(*) > 1),
+v AS (SELECT trip_id, COUNT(*) AS variants FROM (SELECT DISTINCT * FROM bike_trips) GROUP BY trip_id)
+SELECT c.trip_id, c.copies, v.variants > 1 AS differing FROM c JOIN v USING (trip_id)
+"""
+
+QUARANTINE_BAD_TRIPS_SQL = """
+WITH c AS (""" + CLEAN_TRIPS_SQL + """),
+r AS (SELECT trip_id, CASE WHEN duration_min IS NULL THEN 'no_duration'
+  WHEN origin_station_id IS NULL THEN 'no_origin' WHEN dest_station_id IS NULL THEN 'no_dest'
+  WHEN end_ts < start_ts THEN 'end_before_start' END AS reason FROM c)
+SELECT trip_id, reason IS NOT NULL AS quarantined, reason FROM r
+"""

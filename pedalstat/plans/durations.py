@@ -156,3 +156,18 @@ SELECT s.bin, CASE WHEN g.w <= 0 THEN g.lo ELSE s.bin * g.w END AS bin_center, C
 FROM g, (SELECT unnest(range(g.k_lo, g.k_hi + 1)) AS bin FROM g) s
 LEFT JOIN c ON c.bin = s.bin
 """
+
+OUTLIER_HISTOGRAM_SQL = _CLEAN_DURATION_SQL + """
+, f AS (SELECT quantile_cont(duration_min, 0.75)
+          + 1.5 * (quantile_cont(duration_min, 0.75) - quantile_cont(duration_min, 0.25)) AS fence FROM d),
+v AS (SELECT duration_min AS x FROM d, f WHERE duration_min > fence),
+r AS (SELECT MIN(x) AS lo, MAX(x) AS hi, 3.0 AS w FROM v),
+k AS (SELECT GREATEST(CAST(ceil(v.x / r.w - 0.5) AS BIGINT), CAST(floor(r.lo / r.w - 0.5) + 1 AS BIGINT)) AS bin
+      FROM v, r),
+c AS (SELECT bin, COUNT(*) AS trips FROM k GROUP BY bin),
+g AS (SELECT CAST(floor(r.lo / r.w - 0.5) + 1 AS BIGINT) AS k_lo, CAST(ceil(r.hi / r.w - 0.5) AS BIGINT) AS k_hi, r.w
+      FROM r WHERE r.lo IS NOT NULL)
+SELECT s.bin, s.bin * g.w AS bin_center, COALESCE(c.trips, 0) AS trips
+FROM g, (SELECT unnest(range(g.k_lo, g.k_hi + 1)) AS bin FROM g) s
+LEFT JOIN c ON c.bin = s.bin
+"""

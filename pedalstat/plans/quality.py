@@ -97,3 +97,69 @@ SELECT user_gender AS level, COUNT(*) AS trips
 FROM (SELECT DISTINCT trip_id, user_gender FROM bike_trips)
 GROUP BY 1
 """
+
+TRIP_COMPLETENESS_SQL = "WITH m AS (" + TRIP_MISSING_COUNTS_SQL.replace(
+    "AS missing FROM t", "AS missing, COUNT(*) AS total FROM t") + """)
+SELECT column_name, CASE WHEN total - missing > 0 THEN 1.0 - missing / (total - missing) END AS completeness,
+  CASE WHEN total > 0 THEN (total - missing) / total END AS present_fraction
+FROM m
+"""
+
+_FIXED_ROWS_SQL = """
+SELECT raw.trip_id, raw.user_id, raw.user_gender, raw.start_ts,
+  CASE WHEN fo.station_name IS NOT NULL THEN fo.station_id ELSE raw.origin_station_id END AS origin_station_id,
+  raw.origin_name,
+  CASE WHEN fo.station_name IS NOT NULL THEN fo.lon ELSE raw.origin_lon END AS origin_lon,
+  CASE WHEN fo.station_name IS NOT NULL THEN fo.lat ELSE raw.origin_lat END AS origin_lat,
+  CASE WHEN fo.station_name IS NOT NULL THEN fo.address ELSE raw.origin_address END AS origin_address,
+  raw.duration_raw, raw.end_ts,
+  CASE WHEN fd.station_name IS NOT NULL THEN fd.station_id ELSE raw.dest_station_id END AS dest_station_id,
+  raw.dest_name,
+  CASE WHEN fd.station_name IS NOT NULL THEN fd.lon ELSE raw.dest_lon END AS dest_lon,
+  CASE WHEN fd.station_name IS NOT NULL THEN fd.lat ELSE raw.dest_lat END AS dest_lat,
+  CASE WHEN fd.station_name IS NOT NULL THEN fd.address ELSE raw.dest_address END AS dest_address,
+  raw.exported_at
+FROM bike_trips raw
+LEFT JOIN station_fixes fo ON raw.origin_name = fo.station_name
+LEFT JOIN station_fixes fd ON raw.dest_name = fd.station_name
+"""
+
+_STAGES_SQL = ("WITH s AS (SELECT 'raw' AS stage, * FROM bike_trips UNION ALL BY NAME "
+               "SELECT 'fixed' AS stage, * FROM (" + _FIXED_ROWS_SQL + "))\n")
+
+TRIP_MISSING_PATTERNS_SQL = _STAGES_SQL + """
+SELECT stage, pattern, COUNT(*) AS rows FROM (
+  SELECT stage, concat_ws(',', """ + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in TRIP_COLUMNS) + """) AS pattern FROM s)
+WHERE pattern <> '' GROUP BY stage, pattern
+"""
+
+TRIP_COLUMNS_WITH_MISSING_SQL = _STAGES_SQL + """
+SELECT stage, CAST(""" + " + ".join(
+    f"MAX(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)" for c in TRIP_COLUMNS) + """ AS BIGINT)
+  AS columns_with_missing
+FROM s GROUP BY stage
+"""
+
+
+def _clean_trips_sql() -> str:
+    from pedalstat.plans.cleaning import CLEAN_TRIPS_SQL
+    return CLEAN_TRIPS_SQL
+
+
+TRIP_SUMMARY_NUMERIC_SQL = "WITH c AS (" + _clean_trips_sql() + ")\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, CAST(MIN({c}) AS DOUBLE) AS min,
+  quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, AVG({c}) AS mean,
+  quantile_cont({c}, 0.75) AS q3, CAST(MAX({c}) AS DOUBLE) AS max, COUNT(*) FILTER (WHERE {c} IS NULL) AS missing
+FROM c""" for c in NUMERIC_TRIP_COLUMNS)
+
+TRIP_SUMMARY_TEMPORAL_SQL = "WITH c AS (" + _clean_trips_sql() + ")\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+  make_timestamp(CAST(floor(MIN(epoch_us(CAST({c} AS TIMESTAMP))) / 1000000) * 1000000 AS BIGINT)) AS min,
+  make_timestamp(CAST(floor(quantile_cont(epoch_us(CAST({c} AS TIMESTAMP)), 0.25) / 1000000) * 1000000 AS BIGINT)) AS q1,
+  make_timestamp(CAST(floor(quantile_cont(epoch_us(CAST({c} AS TIMESTAMP)), 0.5) / 1000000) * 1000000 AS BIGINT)) AS median,
+  make_timestamp(CAST(floor(AVG(epoch_us(CAST({c} AS TIMESTAMP))) / 1000000) * 1000000 AS BIGINT)) AS mean,
+  make_timestamp(CAST(floor(quantile_cont(epoch_us(CAST({c} AS TIMESTAMP)), 0.75) / 1000000) * 1000000 AS BIGINT)) AS q3,
+  make_timestamp(CAST(floor(MAX(epoch_us(CAST({c} AS TIMESTAMP))) / 1000000) * 1000000 AS BIGINT)) AS max,
+  COUNT(*) FILTER (WHERE {c} IS NULL) AS missing
+FROM c""" for c in TEMPORAL_TRIP_COLUMNS)

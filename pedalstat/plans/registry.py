@@ -123,3 +123,62 @@ def rider_population_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
         "sex", F.col("band_lower").cast("int").alias("band_lower"), upper.alias("band_upper"),
         F.format_string("(%d,%d]", F.col("band_lower"), upper).alias("band_label"),
         F.when(F.col("sex") == "M", -F.col("n")).otherwise(F.col("n")).cast("long").alias("total"))
+
+
+# Reference SQL (DuckDB) used to test the registry jobs.
+_SIGNUP_DATE_SQL = """COALESCE(
+  CASE WHEN regexp_full_match(trim(signup_raw), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+       THEN CAST(try_strptime(trim(signup_raw), '%d/%m/%Y') AS DATE) END,
+  CASE WHEN regexp_full_match(trim(signup_raw), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(try_strptime(trim(signup_raw), '%Y-%m-%d') AS DATE) END,
+  CASE WHEN regexp_full_match(trim(signup_raw), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN CAST(try_strptime(trim(signup_raw), '%Y-%m-%d %H:%M:%S') AS DATE) END)"""
+
+LOAD_RIDER_REGISTRY_SQL = """
+SELECT rider_id, sex, age, """ + _SIGNUP_DATE_SQL + """ AS signup_date, file_year, line_no FROM riders
+"""
+
+RIDER_LATEST_AGE_SQL = """
+SELECT rider_id, arg_max_null(age, file_year * 1000000000000 + line_no) AS age FROM riders GROUP BY rider_id
+"""
+
+CONFLICTING_RIDER_AGES_SQL = """
+SELECT rider_id, COUNT(*) AS distinct_ages
+FROM (SELECT DISTINCT rider_id, age FROM riders) GROUP BY rider_id HAVING COUNT(*) > 1
+"""
+
+ORPHAN_RIDER_COUNT_SQL = """
+WITH o AS (SELECT DISTINCT user_id, trip_id FROM bike_trips
+           WHERE user_id NOT IN (SELECT rider_id FROM riders))
+SELECT COUNT(DISTINCT user_id) AS orphan_riders, COUNT(DISTINCT trip_id) AS orphan_trips FROM o
+"""
+
+QUARANTINE_RIDER_ROWS_SQL = """
+WITH r AS (SELECT DISTINCT ON (file_year, line_no) rider_id, sex, age,
+             """ + _SIGNUP_DATE_SQL + """ AS signup_date, file_year, line_no FROM riders),
+q AS (SELECT *, CASE WHEN age IS NULL THEN 'no_age' WHEN age > 100 THEN 'age_out_of_range'
+        WHEN sex IS NULL OR sex NOT IN ('M', 'F', 'O') THEN 'bad_sex'
+        WHEN signup_date IS NULL THEN 'bad_signup' END AS reason FROM r)
+SELECT file_year, line_no, rider_id, reason IS NOT NULL AS quarantined, reason FROM q
+"""
+
+SIGNUP_FORMAT_AUDIT_SQL = """
+SELECT file_year, CASE WHEN signup_raw IS NULL THEN 'null'
+  WHEN regexp_full_match(trim(signup_raw), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+   AND try_strptime(trim(signup_raw), '%d/%m/%Y') IS NOT NULL THEN 'dd/MM/yyyy'
+  WHEN regexp_full_match(trim(signup_raw), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+   AND try_strptime(trim(signup_raw), '%Y-%m-%d') IS NOT NULL THEN 'yyyy-MM-dd'
+  WHEN regexp_full_match(trim(signup_raw), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+   AND try_strptime(trim(signup_raw), '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'yyyy-MM-dd HH:mm:ss'
+  ELSE 'unparsed' END AS format, COUNT(*) AS rows
+FROM riders GROUP BY 1, 2
+"""
+
+RIDER_POPULATION_PYRAMID_SQL = """
+WITH b AS (SELECT sex, CAST(15 + 5 * (CAST(ceil((age - 15) / 5.0) AS INTEGER) - 1) AS INTEGER) AS band_lower
+           FROM riders WHERE sex IN ('M', 'F') AND age > 15 AND age <= 100)
+SELECT sex, band_lower, band_lower + 5 AS band_upper,
+  printf('(%d,%d]', band_lower, band_lower + 5) AS band_label,
+  CASE WHEN sex = 'M' THEN -COUNT(*) ELSE COUNT(*) END AS total
+FROM b GROUP BY sex, band_lower
+"""

@@ -257,3 +257,39 @@ SELECT origin_station_id, dest_station_id, COUNT(*) AS trips, COUNT(duration_min
 FROM fixed WHERE origin_station_id IS NOT NULL AND dest_station_id IS NOT NULL
 GROUP BY origin_station_id, dest_station_id
 """
+
+_RESOLUTION_SQL = """
+WITH c AS (""" + __import__("pedalstat.plans.cleaning", fromlist=["CLEAN_TRIPS_SQL"]).CLEAN_TRIPS_SQL + """),
+routes AS (SELECT origin_station_id, origin_lon, origin_lat, dest_station_id, dest_lon, dest_lat,
+             COUNT(*) AS trips FROM c WHERE origin_name <> dest_name GROUP BY ALL),
+best AS (
+  SELECT origin_station_id, origin_lon, origin_lat, dest_station_id, dest_lon, dest_lat,
+         arg_max(distance_m, requested_at) AS distance_m
+  FROM (SELECT *, TRY_CAST(CASE WHEN json_valid(response)
+                  THEN json_extract_string(response, '$.rows[0].elements[0].distance.value') END AS BIGINT) AS distance_m
+        FROM route_lookups)
+  WHERE distance_m IS NOT NULL GROUP BY ALL),
+res AS (
+  SELECT r.*, b.distance_m FROM routes r LEFT JOIN best b
+    ON r.origin_station_id IS NOT DISTINCT FROM b.origin_station_id
+   AND r.origin_lon IS NOT DISTINCT FROM b.origin_lon AND r.origin_lat IS NOT DISTINCT FROM b.origin_lat
+   AND r.dest_station_id IS NOT DISTINCT FROM b.dest_station_id
+   AND r.dest_lon IS NOT DISTINCT FROM b.dest_lon AND r.dest_lat IS NOT DISTINCT FROM b.dest_lat)
+"""
+
+ROUTE_DISTANCE_RESOLUTION_SQL = _RESOLUTION_SQL + "SELECT * FROM res"
+
+PENDING_ROUTE_LOOKUPS_SQL = _RESOLUTION_SQL + """
+SELECT origin_station_id, origin_lon, origin_lat, dest_station_id, dest_lon, dest_lat, trips
+FROM res WHERE distance_m IS NULL
+"""
+
+ROUTE_MEAN_SPEED_SQL = _CLEAN_TRIPS_CTE + """
+SELECT origin_station_id, dest_station_id, COUNT(*) AS trips,
+  CASE WHEN bool_or(speed_kmh = 0) THEN 0.0 ELSE COUNT(*) / SUM(1.0 / speed_kmh) END AS harmonic_kmh,
+  CASE WHEN bool_or(speed_kmh = 0) THEN 0.0
+       ELSE SUM(distance_m / 1000.0) / SUM((distance_m / 1000.0) / speed_kmh) END AS weighted_harmonic_kmh
+FROM speeds
+WHERE speed_kmh IS NOT NULL AND origin_station_id IS NOT NULL AND dest_station_id IS NOT NULL
+GROUP BY origin_station_id, dest_station_id
+"""

@@ -176,3 +176,17 @@ DAILY_DISTINCT_RIDERS_SQL = """
 SELECT CAST(start_ts AS DATE) AS start_date, COUNT(DISTINCT user_id) AS riders
 FROM bike_trips GROUP BY 1
 """
+
+
+def _clean_trips_sql() -> str:
+    from pedalstat.plans.cleaning import CLEAN_TRIPS_SQL
+    return CLEAN_TRIPS_SQL
+
+
+STATION_DAILY_COUNTS_SQL = "WITH c AS (" + _clean_trips_sql() + """)
+SELECT station_id, start_date, COUNT(*) AS trips FROM (
+  SELECT trip_id, start_date, origin_station_id AS station_id FROM c WHERE origin_station_id IS NOT NULL
+  UNION
+  SELECT trip_id, start_date, dest_station_id AS station_id FROM c WHERE dest_station_id IS NOT NULL)
+GROUP BY station_id, start_date
+"""
