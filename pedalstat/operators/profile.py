@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalstat.functions.columns import micros_to_ntz, ntz_to_micros
-from pedalstat.operators.quantiles import exact_quantiles_by_rank, one_row
+from pedalstat.operators.quantiles import exact_quantiles_by_rank
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -127,37 +127,34 @@ def summary_temporal(df: DataFrame, columns: Sequence[str], approximate: bool =
 
     Statistics are computed on microseconds since 1970 (a date counts as
     midnight) and reported as zone-free timestamps truncated to the second.
-    The mean uses an exact decimal sum. Quartiles are exact by default,
-    using bounded-memory rank selection; with ``approximate`` they come from
-    ``percentile_approx`` at the given accuracy.
+    The columns are stacked into (column_name, value) rows so that all of
+    them go through one grouped pipeline. The mean uses an exact decimal
+    sum. Quartiles are exact by default, using bounded-memory rank
+    selection; with ``approximate`` they come from ``percentile_approx`` at
+    the given accuracy.
     """
-    parts = []
-    for c in columns:
-        us = ntz_to_micros(F.col(c))
-        base = df.select(us.alias("__us"))
-        agg = base.agg(
-            F.min("__us").alias("mn"), F.max("__us").alias("mx"),
-            F.avg(F.col("__us").cast("decimal(20,0)")).alias("avg"),
-            F.count_if(F.col("__us").isNull()).alias("missing"),
-            *([F.percentile_approx("__us", F.array(*[F.lit(p) for p in SUMMARY_PROBS]), accuracy)
-               .alias("q")] if approximate else []))
-        if approximate:
-            qv = F.col("q")
-        else:
-            qv = one_row(exact_quantiles_by_rank(base, "__us", SUMMARY_PROBS))["q"]
-        parts.append(agg.select(
-            F.lit(c).alias("column_name"),
-            _second_floor_ntz(F.col("mn")).alias("min"),
-            _second_floor_ntz(qv[0]).alias("q1"),
-            _second_floor_ntz(qv[1]).alias("median"),
-            _second_floor_ntz(F.col("avg")).alias("mean"),
-            _second_floor_ntz(qv[2]).alias("q3"),
-            _second_floor_ntz(F.col("mx")).alias("max"),
-            F.col("missing").cast("long").alias("missing")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), ntz_to_micros(F.col(c)).alias("__us"))
+        for c in columns])))
+    basic = stacked.groupBy("column_name").agg(
+        F.min("__us").alias("mn"), F.max("__us").alias("mx"),
+        F.avg(F.col("__us").cast("decimal(20,0)")).alias("avg"),
+        F.count_if(F.col("__us").isNull()).alias("missing"),
+        *([F.percentile_approx("__us", F.array(*[F.lit(p) for p in SUMMARY_PROBS]), accuracy)
+           .alias("q")] if approximate else []))
+    if not approximate:
+        exact = exact_quantiles_by_rank(stacked, "__us", SUMMARY_PROBS, by=["column_name"])
+        basic = basic.join(exact.select("column_name", "q"), "column_name", "inner")
+    qv = F.col("q")
+    return basic.select(
+        "column_name",
+        _second_floor_ntz(F.col("mn")).alias("min"),
+        _second_floor_ntz(qv[0]).alias("q1"),
+        _second_floor_ntz(qv[1]).alias("median"),
+        _second_floor_ntz(F.col("avg")).alias("mean"),
+        _second_floor_ntz(qv[2]).alias("q3"),
+        _second_floor_ntz(F.col("mx")).alias("max"),
+        F.col("missing").cast("long").alias("missing"))
 
 
 def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:

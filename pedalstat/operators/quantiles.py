@@ -7,11 +7,11 @@ bounded memory instead:
 1. ``percentile_approx`` brackets each target rank within a known rank error;
 2. one pass counts the rows below each bracket, and only the rows inside a
    bracket (a few per ten thousand of the column) are kept;
-3. the kept rows are ranked per target and the exact neighbours of the
-   interpolation position are read off.
+3. the kept rows are ranked per group and target, and the exact neighbours
+   of the interpolation position are read off.
 
-Global figures flow between steps as scalar subqueries, so the whole plan
-stays lazy and distributed.
+The per-group figures are a small table joined back to the rows (broadcast
+after a size check), so each step is one distributed pass.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalstat.operators.relational import attach_group_table
+
 # Rank accuracy requested from percentile_approx (relative error 1/accuracy).
 APPROX_ACCURACY = 100_000
 # Bracket half-width in units of that rank error.
@@ -28,45 +30,68 @@ BRACKET_ERRORS = 4.0
 
 
 def one_row(df: DataFrame) -> Column:
-    """A one-row DataFrame as a struct-valued scalar subquery column."""
+    """A one-row DataFrame as a struct-valued scalar subquery column.
+
+    Use it for a figure referenced once; each reference runs the subquery.
+    """
     return df.select(F.struct(*df.columns).alias("__row")).scalar()
 
 
 def exact_quantiles_by_rank(df: DataFrame, value: str, probs: Sequence[float],
+                            by: Sequence[str] = (),
                             accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Interpolated quantiles (position 1 + (n-1)p) of a numeric column, exactly.
 
-    Returns one row: ``n`` and ``q``, the array of quantiles in the order of
-    ``probs`` (NULLs when the column has no values). Convert timestamps to
-    microseconds first.
+    Returns one row per group of ``by`` (one row without groups): the keys,
+    ``n`` and ``q``, the array of quantiles in the order of ``probs`` (NULLs
+    when a group has no values). Convert timestamps to microseconds first.
     """
     probs = [float(p) for p in probs]
     k = len(probs)
-    x = df.where(F.col(value).isNotNull()).select(F.col(value).alias("__x"))
+    by = list(by)
+    x = df.select(*by, F.col(value).alias("__x"))
+    groups = x.groupBy(*by).agg(F.count(F.lit(1)).alias("__rows")).drop("__rows") if by else None
+    x = x.where(F.col("__x").isNotNull())
     margin = BRACKET_ERRORS / accuracy
-    stats = one_row(x.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("__x", F.array(*[F.lit(max(0.0, p - margin)) for p in probs]),
-                            accuracy).alias("lo"),
-        F.percentile_approx("__x", F.array(*[F.lit(min(1.0, p + margin)) for p in probs]),
-                            accuracy).alias("hi"),
-        F.min("__x").alias("mn"), F.max("__x").alias("mx")))
-    lo = F.array(*[stats["mn"] if p - margin <= 0 else stats["lo"][i] for i, p in enumerate(probs)])
-    hi = F.array(*[stats["mx"] if p + margin >= 1 else stats["hi"][i] for i, p in enumerate(probs)])
-    below = one_row(x.agg(*[F.count_if(F.col("__x") < lo[i]).alias(f"b{i}") for i in range(k)]))
-    below_arr = F.array(*[below[f"b{i}"] for i in range(k)])
-    inside = x.select("__x", F.explode(F.array_compact(F.array(*[
-        F.when((F.col("__x") >= lo[i]) & (F.col("__x") <= hi[i]), F.lit(i)) for i in range(k)]))).alias("i"))
-    ranked = inside.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("i").orderBy("__x")) + F.get(below_arr, F.col("i")))
-    n = stats["n"]
-    pos = F.lit(1.0) + (n - 1).cast("double") * F.get(F.array(*[F.lit(p) for p in probs]), F.col("i"))
-    r_lo, r_hi = F.floor(pos), F.ceil(pos)
-    picked = ranked.groupBy("i").agg(
-        F.max(F.when(F.col("rank") == r_lo, F.col("__x"))).alias("v_lo"),
-        F.max(F.when(F.col("rank") == r_hi, F.col("__x"))).alias("v_hi"),
-        F.first(pos - r_lo).alias("frac"))
-    values = picked.select("i", (F.col("v_lo").cast("double") + F.col("frac")
-                                 * (F.col("v_hi").cast("double") - F.col("v_lo").cast("double"))).alias("v"))
-    gathered = values.agg(F.map_from_entries(F.collect_list(F.struct("i", "v"))).alias("m"))
-    return gathered.select(n.alias("n"), F.array(*[F.col("m")[i] for i in range(k)]).alias("q"))
+    aggs = [F.count(F.lit(1)).alias("__n"),
+            F.percentile_approx("__x", F.array(*[F.lit(max(0.0, p - margin)) for p in probs]),
+                                accuracy).alias("__lo_a"),
+            F.percentile_approx("__x", F.array(*[F.lit(min(1.0, p + margin)) for p in probs]),
+                                accuracy).alias("__hi_a"),
+            F.min("__x").alias("__mn"), F.max("__x").alias("__mx")]
+    stats = x.groupBy(*by).agg(*aggs) if by else x.agg(*aggs)
+    stats = stats.select(
+        *by, "__n",
+        F.array(*[F.col("__mn") if p - margin <= 0 else F.col("__lo_a")[i]
+                  for i, p in enumerate(probs)]).alias("__lo"),
+        F.array(*[F.col("__mx") if p + margin >= 1 else F.col("__hi_a")[i]
+                  for i, p in enumerate(probs)]).alias("__hi"))
+    tagged = attach_group_table(x, stats, by)
+    lo, hi = F.col("__lo"), F.col("__hi")
+    below_aggs = [F.count_if(F.col("__x") < lo[i]).alias(f"__b{i}") for i in range(k)]
+    below = tagged.groupBy(*by).agg(*below_aggs) if by else tagged.agg(*below_aggs)
+    below = below.select(*by, F.array(*[F.col(f"__b{i}") for i in range(k)]).alias("__below"))
+    inside = tagged.select(*by, "__x", "__n", F.explode(F.array_compact(F.array(*[
+        F.when((F.col("__x") >= lo[i]) & (F.col("__x") <= hi[i]), F.lit(i)) for i in range(k)])))
+        .alias("__i"))
+    ranked = attach_group_table(inside, below, by).withColumn(
+        "__rank", F.row_number().over(Window.partitionBy(*by, "__i").orderBy("__x"))
+        + F.get(F.col("__below"), F.col("__i")))
+    pos = F.lit(1.0) + (F.col("__n") - 1).cast("double") * F.get(
+        F.array(*[F.lit(p) for p in probs]), F.col("__i"))
+    picked = ranked.groupBy(*by, "__i").agg(
+        F.max(F.when(F.col("__rank") == F.floor(pos), F.col("__x"))).alias("__v_lo"),
+        F.max(F.when(F.col("__rank") == F.ceil(pos), F.col("__x"))).alias("__v_hi"),
+        F.first(pos - F.floor(pos)).alias("__frac"))
+    values = picked.select(*by, "__i", (F.col("__v_lo").cast("double") + F.col("__frac")
+                                        * (F.col("__v_hi").cast("double")
+                                           - F.col("__v_lo").cast("double"))).alias("__v"))
+    entries = F.map_from_entries(F.collect_list(F.struct("__i", "__v"))).alias("__m")
+    gathered = values.groupBy(*by).agg(entries) if by else values.agg(entries)
+    counts = stats.select(*by, "__n")
+    if by:
+        out = groups.join(counts, by, "left").join(gathered, by, "left")
+    else:
+        out = attach_group_table(gathered, counts, by)
+    return out.select(*by, F.coalesce(F.col("__n"), F.lit(0)).alias("n"),
+                      F.array(*[F.col("__m")[i] for i in range(k)]).alias("q"))

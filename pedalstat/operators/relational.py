@@ -1,8 +1,10 @@
 """Joins, de-duplication and keyed reductions.
 
-Small lookup tables are broadcast only after their size is checked; above
-the limit the same join runs as a shuffle join, which adaptive execution
-can still convert or split when a key is skewed.
+Lookup joins carry no broadcast hint: the planner broadcasts a side only
+when its size statistics are under ``spark.sql.autoBroadcastJoinThreshold``
+and otherwise plans a shuffle join, and adaptive execution re-checks with
+the measured sizes at runtime and splits skewed partitions. Only global
+aggregates, which have exactly one row, are broadcast explicitly.
 """
 
 from __future__ import annotations
@@ -12,19 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup table is broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+def attach_group_table(df: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Attach per-group figures (one row per key of ``by``) to every row of the group.
 
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger tables are returned
-    unmarked, so the join falls back to a shuffle join.
+    With no keys the table is a global aggregate of exactly one row, which is
+    broadcast to every task. With keys it is an equi-join; adaptive execution
+    broadcasts the figures at runtime when their measured size is small.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if not by:
+        return df.crossJoin(F.broadcast(table))
+    return df.join(table, list(by), "inner")
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame,
@@ -38,13 +37,11 @@ def null_safe_condition(left: DataFrame, right: DataFrame,
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                   how: str = "left", broadcast_rows: int | None = None) -> DataFrame:
+                   how: str = "left") -> DataFrame:
     """Join on the shared ``keys`` with NULL matching NULL; right keys are dropped."""
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__r_{k}")
-    if broadcast_rows is not None:
-        renamed = checked_broadcast(renamed, broadcast_rows)
     cond = null_safe_condition(left, renamed, [(k, f"__r_{k}") for k in keys])
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"__r_{k}" for k in keys])
@@ -54,43 +51,39 @@ STATION_ROLES = ("origin", "dest")
 
 
 def apply_station_fixes(trips: DataFrame, fixes: DataFrame,
-                        roles: Sequence[str] = STATION_ROLES,
-                        broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        roles: Sequence[str] = STATION_ROLES) -> DataFrame:
     """Overwrite station id, position and address wherever the name has a fix.
 
     A trip whose ``<role>_name`` equals a fix's ``station_name`` exactly takes
     the fix's id, latitude, longitude and address for that role, even where
     the export already holds values. Other rows and columns are unchanged.
+    ``station_name`` must be unique in ``fixes``.
     """
-    fixes = checked_broadcast(fixes.dropDuplicates(["station_name"]), broadcast_rows)
     out = trips
-    columns = trips.columns
+    f_all = fixes.select(
+        F.col("station_name").alias("__fix_name"),
+        F.col("station_id").alias("__fix_id"),
+        F.col("lat").alias("__fix_lat"),
+        F.col("lon").alias("__fix_lon"),
+        F.col("address").alias("__fix_address"),
+        F.lit(True).alias("__fix_hit"),
+    )
+    fix_cols = ["__fix_name", "__fix_id", "__fix_lat", "__fix_lon", "__fix_address", "__fix_hit"]
     for role in roles:
-        f = fixes.select(
-            F.col("station_name").alias("__fix_name"),
-            F.col("station_id").alias("__fix_id"),
-            F.col("lat").alias("__fix_lat"),
-            F.col("lon").alias("__fix_lon"),
-            F.col("address").alias("__fix_address"),
-            F.lit(True).alias("__fix_hit"),
-        )
-        out = out.join(f, out[f"{role}_name"] == f["__fix_name"], "left")
+        out = out.join(f_all, out[f"{role}_name"] == f_all["__fix_name"], "left")
         hit = F.col("__fix_hit").isNotNull()
-        replaced = {
+        out = out.withColumns({
             f"{role}_station_id": F.when(hit, F.col("__fix_id")).otherwise(F.col(f"{role}_station_id")),
             f"{role}_lat": F.when(hit, F.col("__fix_lat")).otherwise(F.col(f"{role}_lat")),
             f"{role}_lon": F.when(hit, F.col("__fix_lon")).otherwise(F.col(f"{role}_lon")),
             f"{role}_address": F.when(hit, F.col("__fix_address")).otherwise(F.col(f"{role}_address")),
-        }
-        out = out.select(*[replaced.get(c, F.col(c)).alias(c) for c in columns])
+        }).drop(*fix_cols)
     return out
 
 
-def exclude_dates(df: DataFrame, date_col: str, calendar: DataFrame, calendar_col: str,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def exclude_dates(df: DataFrame, date_col: str, calendar: DataFrame, calendar_col: str) -> DataFrame:
     """Drop rows whose date is listed in ``calendar``; a NULL date is kept."""
-    cal = checked_broadcast(calendar.select(F.col(calendar_col).alias("__cal_date")).distinct(),
-                            broadcast_rows)
+    cal = calendar.select(F.col(calendar_col).alias("__cal_date")).distinct()
     return df.join(cal, df[date_col] == cal["__cal_date"], "left_anti")
 
 

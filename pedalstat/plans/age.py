@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pedalstat.operators.aggregates import exact_percentiles, pearson
 from pedalstat.operators.binning import band_index, histogram, kernel_density
 from pedalstat.operators.inference import anova_from_moments, group_moments, tukey_hsd
-from pedalstat.operators.quantiles import one_row
+from pedalstat.operators.relational import attach_group_table
 from pedalstat.operators.resampling import bootstrap_correlation, percentile_interval
 from pedalstat.plans.cleaning import clean_trips
 from pedalstat.plans.registry import latest_age
@@ -55,22 +55,27 @@ def age_decile_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("position"), F.col("break_value").cast("int"))
 
 
-def banded_trips(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:
-    """Trips with a duration and their decile band bounds (NULL when in no band)."""
+def banded_trips(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Trips with a duration and their decile band bounds (NULL when in no band).
+
+    The breaks are a one-row table (at most 11 values) broadcast to every task.
+    """
     with_age = trips_with_age(spark, data_dir)
-    breaks = one_row(decile_breaks(with_age))["breaks"]
+    breaks_row = decile_breaks(with_age)
+    breaks = F.col("breaks")
     idx = band_index(F.col("age"), breaks, len(DECILES))
-    banded = with_age.where(F.col("duration_min").isNotNull()).select(
-        "*", F.when(idx.isNotNull(), breaks[idx - 1]).alias("band_lower"),
+    banded = attach_group_table(with_age.where(F.col("duration_min").isNotNull()), breaks_row, []).select(
+        *with_age.columns, F.when(idx.isNotNull(), breaks[idx - 1]).alias("band_lower"),
         F.when(idx.isNotNull(), breaks[idx]).alias("band_upper"))
-    return banded, breaks
+    return banded, breaks_row
 
 
 def age_band_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with a duration per decile band (empty bands 0), plus trips in no band."""
-    banded, breaks = banded_trips(spark, data_dir)
+    banded, breaks_row = banded_trips(spark, data_dir)
     counts = banded.groupBy("band_lower", "band_upper").agg(F.count(F.lit(1)).alias("trips"))
-    bands = counts.sparkSession.range(1).select(
+    breaks = F.col("breaks")
+    bands = breaks_row.select(
         F.explode(F.arrays_zip(F.slice(breaks, 1, F.size(breaks) - 1).alias("band_lower"),
                                F.slice(breaks, 2, F.size(breaks)).alias("band_upper"))).alias("b"))
     bands = bands.select("b.band_lower", "b.band_upper").unionByName(

@@ -29,18 +29,18 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
 
 def derive_trip_columns(trips: DataFrame) -> DataFrame:
     """Add duration_min, start_date and weekday and put columns in table order."""
-    return trips.select(*[
-        {"start_date": F.to_date("start_ts").alias("start_date"),
-         "weekday": weekday_number("start_ts").alias("weekday"),
-         "duration_min": duration_minutes("duration_raw").alias("duration_min")}.get(c, F.col(c))
-        for c in CLEAN_TRIP_COLUMNS])
+    derived = {"start_date": F.to_date("start_ts").alias("start_date"),
+               "weekday": weekday_number("start_ts").alias("weekday"),
+               "duration_min": duration_minutes("duration_raw").alias("duration_min")}
+    return trips.select(*[derived[c] if c in derived else F.col(c) for c in CLEAN_TRIP_COLUMNS])
 
 
 def clean_trips_from(trips: DataFrame, fixes: DataFrame) -> DataFrame:
     """The cleaned trip table from raw export rows and station fixes.
 
-    Station fixes are applied row by row with a broadcast lookup before the
-    de-duplicating shuffle, so the shuffle is the only data exchange.
+    Station fixes are applied row by row with a lookup join (broadcast by
+    the planner, the table being tiny) before the de-duplicating shuffle,
+    so that shuffle is the only exchange of trip rows.
     """
     fixed = apply_station_fixes(trips, fixes)
     return derive_trip_columns(distinct_trips(fixed))
@@ -70,12 +70,12 @@ def station_patch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct trips each station fix rewrites, per role, zero rows kept.
 
     had_null_id counts those whose raw station id for that role is NULL.
-    Trips are first cut to those whose name matches a fix (a broadcast semi
-    join), so only those are de-duplicated.
+    Trips are first cut to those whose name matches a fix (a join with the
+    tiny fixes table), so only those are de-duplicated.
     """
     trips = read_bike_trips(spark, data_dir)
     fixes = read_station_fixes(spark, data_dir)
-    names = F.broadcast(fixes.select("station_name").distinct())
+    names = fixes.select("station_name").distinct()
     parts = []
     for role in ("origin", "dest"):
         hit = trips.join(names, trips[f"{role}_name"] == names["station_name"], "inner").select(

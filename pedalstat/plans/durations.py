@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pedalstat.operators.aggregates import exact_percentiles
 from pedalstat.operators.binning import boxplot_stats, histogram
 from pedalstat.operators.inference import welch_from_moments, welch_moments
-from pedalstat.operators.quantiles import one_row
 from pedalstat.operators.sampling import sample_exact
 from pedalstat.plans.cleaning import clean_trips
 
@@ -42,9 +41,8 @@ def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_of(values: DataFrame) -> DataFrame:
     """Trips above the upper fence p75 + 1.5 IQR; the fence is a scalar subquery."""
-    q = one_row(quartiles_of(values))
-    fence = q["p75"] + F.lit(1.5) * q["iqr"]
-    return values.where(F.col("duration_min") > fence).select("trip_id", "duration_min")
+    fence = quartiles_of(values).select((F.col("p75") + F.lit(1.5) * F.col("iqr")).alias("fence"))
+    return values.where(F.col("duration_min") > fence.scalar()).select("trip_id", "duration_min")
 
 
 def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,6 @@ STATUS_PATH = "$.rows[0].elements[0].status"
 SLOW_MINUTES = 15.0
 NULL_PROPORTION = 0.2
 
-# Routes are bounded by the number of station pairs; broadcast below this.
-ROUTE_TABLE_ROWS = 1_000_000
-
 
 def lookup_distances(lookups: DataFrame) -> DataFrame:
     """Route keys, element status and metres parsed from each stored reply."""
@@ -59,13 +56,12 @@ def route_distance_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct directed route ridden (NULL equals NULL), its trips and distance.
 
     Routes are aggregated first, so each is resolved once however many trips
-    it has; the lookup side is bounded by station pairs and broadcast after
-    a size check.
+    it has; the lookup side is bounded by the number of station pairs.
     """
     routes = ridden_trips(spark, data_dir).groupBy(*ROUTE_KEYS).agg(
         F.count(F.lit(1)).alias("trips"))
     best = best_route_distance(read_route_lookups(spark, data_dir))
-    out = null_safe_join(routes, best, ROUTE_KEYS, "left", broadcast_rows=ROUTE_TABLE_ROWS)
+    out = null_safe_join(routes, best, ROUTE_KEYS, "left")
     return out.select(*ROUTE_KEYS, "trips", "distance_m")
 
 
@@ -78,7 +74,7 @@ def pending_route_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def speeds_of(trips: DataFrame, lookups: DataFrame) -> DataFrame:
     """Trips with their route distance and average speed in km/h."""
     best = best_route_distance(lookups)
-    joined = null_safe_join(trips, best, ROUTE_KEYS, "left", broadcast_rows=ROUTE_TABLE_ROWS)
+    joined = null_safe_join(trips, best, ROUTE_KEYS, "left")
     return joined.withColumn("speed_kmh", speed_kmh("distance_m", "duration_min"))
 
 

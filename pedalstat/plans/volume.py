@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 
 from pedalstat.functions.columns import date_from_parts
 from pedalstat.operators.inference import mean_interval, welch_from_moments, welch_moments
-from pedalstat.operators.relational import checked_broadcast, exclude_dates
+from pedalstat.operators.relational import exclude_dates
 from pedalstat.plans.cleaning import clean_trips, distinct_trips
 from pedalstat.sources.tables import read_bike_trips, read_public_holidays
 
 TRIP_YEAR = 2018
 EVENT_DATE = dt.date(2018, 5, 17)
 
-# Holiday calendars are a few dozen rows per year; broadcast them below this.
-CALENDAR_ROWS = 100_000
-
 
 def trip_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips with their start date: (trip_id, start_date)."""
@@ -72,20 +69,19 @@ def weekday_seasonality_no_holidays(spark: SparkSession, data_dir: str) -> DataF
     """Weekday volume intervals with public holidays left out."""
     daily = daily_trip_counts(spark, data_dir)
     cal = holiday_calendar(spark, data_dir)
-    return weekday_volume(exclude_dates(daily, "start_date", cal, "holiday_date", CALENDAR_ROWS))
+    return weekday_volume(exclude_dates(daily, "start_date", cal, "holiday_date"))
 
 
 def trips_excluding_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips not starting on a public holiday (a NULL start date is kept)."""
     cal = holiday_calendar(spark, data_dir)
-    return exclude_dates(trip_starts(spark, data_dir), "start_date", cal, "holiday_date", CALENDAR_ROWS)
+    return exclude_dates(trip_starts(spark, data_dir), "start_date", cal, "holiday_date")
 
 
 def holiday_volume_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch two-sided t-test of daily trip volume on holidays (x) against other days (y)."""
     daily = daily_trip_counts(spark, data_dir)
-    cal = checked_broadcast(holiday_calendar(spark, data_dir).withColumn("__hol", F.lit(True)),
-                            CALENDAR_ROWS)
+    cal = holiday_calendar(spark, data_dir).withColumn("__hol", F.lit(True))
     tagged = daily.join(cal, daily["start_date"] == cal["holiday_date"], "left")
     is_hol = F.col("__hol").isNotNull()
     stats = welch_moments(tagged, "trips", is_hol, ~is_hol)
