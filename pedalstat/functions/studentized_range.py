@@ -13,20 +13,25 @@ UDF over the few rows of a pairwise table, never over raw data.
 
 from __future__ import annotations
 
-import functools
 import math
+import sys
 
 import numpy as np
+from pyspark import cloudpickle
+
+# Executor-side Python in this module is shipped with the task itself, so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _Z_NODES, _Z_WEIGHTS = np.polynomial.legendre.leggauss(240)
 _S_NODES, _S_WEIGHTS = np.polynomial.legendre.leggauss(160)
-_ERFC = np.frompyfunc(math.erfc, 1, 1)
 _Z_LIMIT = 8.5
 _INFINITE_DF = 1e9
 
 
 def _norm_cdf(x: np.ndarray) -> np.ndarray:
-    return 0.5 * _ERFC(-np.asarray(x, dtype=float) / math.sqrt(2.0)).astype(float)
+    erfc = np.frompyfunc(math.erfc, 1, 1)
+    return 0.5 * erfc(-np.asarray(x, dtype=float) / math.sqrt(2.0)).astype(float)
 
 
 def _range_cdf(w: np.ndarray, k: int) -> np.ndarray:
@@ -54,7 +59,6 @@ def _scale_nodes(df: float) -> tuple[np.ndarray, np.ndarray]:
     return s, weights / weights.sum()
 
 
-@functools.lru_cache(maxsize=4096)
 def ptukey(q: float, k: int, df: float) -> float:
     """P(Q < q) for the studentized range with k groups and df degrees of freedom."""
     if q is None or math.isnan(q):
@@ -69,9 +73,18 @@ def ptukey(q: float, k: int, df: float) -> float:
     return float(min(1.0, max(0.0, np.sum(weights * _range_cdf(q * s, k)))))
 
 
-@functools.lru_cache(maxsize=256)
+_QUANTILES: dict = {}
+
+
 def qtukey(p: float, k: int, df: float, iterations: int = 60) -> float:
-    """The p-quantile of the studentized range, by bisection on ptukey."""
+    """The p-quantile of the studentized range, by bisection on ptukey (memoised)."""
+    memo = (p, k, df, iterations)
+    if memo not in _QUANTILES:
+        _QUANTILES[memo] = _qtukey_search(p, k, df, iterations)
+    return _QUANTILES[memo]
+
+
+def _qtukey_search(p: float, k: int, df: float, iterations: int) -> float:
     lo, hi = 0.0, 2.0
     while ptukey(hi, k, df) < p:
         lo, hi = hi, hi * 2.0

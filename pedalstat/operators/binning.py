@@ -8,16 +8,22 @@ the counts. Bounds travel as one-row or one-row-per-group tables.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalstat.functions.columns import col_of
 
+# Executor-side Python in this module is shipped with the task itself, so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def band_index(x: str | Column, breaks: Column, max_breaks: int) -> Column:
     """Index i of the right-closed band (b_{i-1}, b_i] holding x, or NULL.
@@ -122,46 +128,54 @@ def boxplot_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         *by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
-def _kde_group(points: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = {c: pdf[c].iloc[0] for c in pdf.columns if c != "__v"}
-        v = pdf["__v"].to_numpy(dtype=float)
-        v = v[np.isfinite(v)]
-        m = v.size
-        if m == 0:
-            return pd.DataFrame(columns=[*keys, "point", "x", "density"])
-        s = float(np.std(v, ddof=1)) if m > 1 else float("nan")
-        q1, q3 = np.quantile(v, [0.25, 0.75]) if m > 0 else (np.nan, np.nan)
-        bw = 0.9 * min(s, (q3 - q1) / 1.34) * m ** -0.2 if m > 1 else float("nan")
-        lo, hi = float(v.min()), float(v.max())
-        grid = lo + (hi - lo) * np.arange(points) / (points - 1)
-        if not (bw > 0 and math.isfinite(bw)):
-            dens = np.full(points, np.nan)
-        else:
-            dens = np.empty(points)
-            for start in range(0, points, 64):
-                z = (grid[start:start + 64, None] - v[None, :]) / bw
-                dens[start:start + 64] = np.exp(-0.5 * z * z).sum(axis=1)
-            dens = dens / (m * bw * math.sqrt(2.0 * math.pi))
-        out = pd.DataFrame({"point": np.arange(1, points + 1, dtype="int32"), "x": grid,
-                            "density": dens})
-        for c, val in keys.items():
-            out.insert(0, c, val)
-        return out[[*keys, "point", "x", "density"]]
-    return fit
+def _kde_arrays(points: int):
+    @F.pandas_udf(T.StructType([T.StructField("x", T.ArrayType(T.DoubleType())),
+                                T.StructField("density", T.ArrayType(T.DoubleType()))]))
+    def kde(values: pd.Series) -> pd.DataFrame:
+        xs, ds = [], []
+        for arr in values:
+            v = np.asarray(arr, dtype=float)
+            v = v[np.isfinite(v)]
+            m = v.size
+            if m == 0:
+                xs.append(None)
+                ds.append(None)
+                continue
+            lo, hi = float(v.min()), float(v.max())
+            grid = lo + (hi - lo) * np.arange(points) / (points - 1)
+            s = float(np.std(v, ddof=1)) if m > 1 else float("nan")
+            q1, q3 = np.quantile(v, [0.25, 0.75])
+            bw = 0.9 * min(s, (q3 - q1) / 1.34) * m ** -0.2 if m > 1 else float("nan")
+            if not (bw > 0 and math.isfinite(bw)):
+                dens = np.full(points, np.nan)
+            else:
+                # equal values share one kernel term, weighted by their count
+                uniq, counts = np.unique(v, return_counts=True)
+                dens = np.empty(points)
+                for start in range(0, points, 128):
+                    z = (grid[start:start + 128, None] - uniq[None, :]) / bw
+                    dens[start:start + 128] = (np.exp(-0.5 * z * z) * counts).sum(axis=1)
+                dens = dens / (m * bw * math.sqrt(2.0 * math.pi))
+            xs.append(grid.tolist())
+            ds.append([None if not math.isfinite(d) else float(d) for d in dens])
+        return pd.DataFrame({"x": xs, "density": ds})
+    return kde
 
 
 def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 512) -> DataFrame:
     """Gaussian kernel density per group at ``points`` evenly spaced points.
 
     Bandwidth 0.9 * min(sd, IQR/1.34) * m^(-1/5), evaluated exactly (no
-    binning). Runs one pandas function per group, so groups must be of
-    bounded size, such as a fixed number of bootstrap replicates; the
-    distributed data are never gathered into one group.
+    binning) from the minimum to the maximum value. Each group's values are
+    gathered into one array, so groups must be of bounded size, such as a
+    fixed number of bootstrap replicates; the arrays are then evaluated many
+    groups per Arrow batch in a vectorised pandas UDF.
     """
-    schema = T.StructType([*(df.schema[c] for c in by),
-                           T.StructField("point", T.IntegerType()),
-                           T.StructField("x", T.DoubleType()),
-                           T.StructField("density", T.DoubleType())])
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
-    return vals.groupBy(*by).applyInPandas(_kde_group(points), schema)
+    vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+    arrays = vals.groupBy(*by).agg(F.collect_list(F.col(value).cast("double")).alias("__v"))
+    dens = arrays.select(*by, _kde_arrays(points)(F.col("__v")).alias("__k"))
+    exploded = dens.select(*by, F.posexplode(F.arrays_zip(F.col("__k.x").alias("x"),
+                                                          F.col("__k.density").alias("density")))
+                           .alias("__p", "__e"))
+    return exploded.select(*by, (F.col("__p") + 1).cast("int").alias("point"),
+                           F.col("__e.x").alias("x"), F.col("__e.density").alias("density"))

@@ -8,15 +8,22 @@ and quantiles come from :mod:`pedalstat.functions.distributions`.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalstat.functions import distributions as D
 from pedalstat.functions.columns import col_of, effect_size_h
+from pedalstat.functions.studentized_range import ptukey, qtukey
+
+# Executor-side Python in this module is shipped with the task itself, so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def mean_interval(df: DataFrame, by: Sequence[str], value: str,
@@ -175,8 +182,6 @@ def anova_from_moments(moments: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.DoubleType())
 def _ptukey_upper(q: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
-    from pedalstat.functions.studentized_range import ptukey
-
     out = []
     for qi, ki, di in zip(q, k, df):
         if pd.isna(qi) or pd.isna(ki) or pd.isna(di) or ki < 2 or di <= 0:
@@ -188,8 +193,6 @@ def _ptukey_upper(q: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
 
 @F.pandas_udf(T.DoubleType())
 def _qtukey(p: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
-    from pedalstat.functions.studentized_range import qtukey
-
     out = []
     for pi, ki, di in zip(p, k, df):
         if pd.isna(pi) or pd.isna(ki) or pd.isna(di) or ki < 2 or di <= 0:

@@ -2,24 +2,34 @@
 
 Replicates use Poisson(1) resampling weights (Hanley and MacGibbon, 2006):
 each row enters replicate b with a weight drawn from Poisson(1) by hashing
-(seed, row key, b). No row index, sort or shuffle of raw rows is needed, so a
-group holding a large share of the table is resampled by every task that
-holds its rows and reduced with partial aggregation. The weights depend only
-on the seed and the row key, never on partitioning. As the group grows the
+(seed, group, row key, b). No global row index or sort is needed: rows are
+clustered into bounded chunks per group, each task turns its chunks into
+weighted sums for every replicate (vectorised with NumPy, in blocks), and
+Spark adds the chunk sums per group and replicate. A group holding a large
+share of the table is split over many tasks. The weights depend only on
+the seed, group and row key, never on partitioning. As a group grows the
 Poisson bootstrap distribution converges to the multinomial one.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pedalstat.functions.columns import uniform_hash
 from pedalstat.functions.distributions import normal_quantile
 
+# Executor-side Python in this module is shipped with the task itself, so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # P(X <= k) for X ~ Poisson(1), k = 0, 1, ..., until it rounds to 1.
 POISSON1_CDF = []
 _acc, _term, _k = 0.0, math.exp(-1.0), 0
@@ -30,54 +40,120 @@ while _acc < 1.0 and _k < 40:
     _term /= _k
 
 
-def poisson1_weight(u: Column) -> Column:
-    """Poisson(1) draw from a uniform number by inverting its distribution function."""
-    total = F.lit(0)
-    for c in POISSON1_CDF:
-        total = total + (u >= F.lit(c)).cast("int")
-    return total
-
-
-def bootstrap_weights(df: DataFrame, key: str, replicates: int, seed: int,
-                      salt: Sequence[str] = ()) -> DataFrame:
-    """Explode each row into ``replicates`` rows with a Poisson(1) weight.
-
-    Zero weights are kept, so every replicate of every group has rows and
-    appears in the aggregate; they add nothing to the weighted sums.
-    """
-    rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    out = df.select("*", rep)
-    u = uniform_hash(*[F.col(c) for c in salt], F.col(key), F.col("replicate"), seed=seed)
-    return out.withColumn("__w", poisson1_weight(u))
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_SUMS = ["W", "Sx", "Sy", "Sxx", "Syy", "Sxy"]
+# Rows per block of the (rows x replicates) weight matrix inside a task.
+BLOCK_ROWS = 1024
+
+
+def _mix64(z: np.ndarray) -> np.ndarray:
+    """A 64-bit finaliser (splitmix64): consecutive inputs give unrelated outputs."""
+    z = z ^ (z >> np.uint64(30))
+    z = z * np.uint64(0xBF58476D1CE4E5B9)
+    z = z ^ (z >> np.uint64(27))
+    z = z * np.uint64(0x94D049BB133111EB)
+    return z ^ (z >> np.uint64(31))
+
+
+def poisson1_weights(salt: np.ndarray, key: np.ndarray, replicates: int, seed: int) -> np.ndarray:
+    """Poisson(1) weights, shape (rows, replicates), from hashing (seed, salt, key, replicate)."""
+    with np.errstate(over="ignore"):
+        base = _mix64(salt.astype(np.uint64) ^ _mix64(key.astype(np.uint64)
+                                                      + _mix64(np.uint64(seed) + _GOLDEN)))
+        reps = np.arange(1, replicates + 1, dtype=np.uint64)
+        h = _mix64(base[:, None] + reps[None, :] * _GOLDEN)
+    u = (h >> np.uint64(11)).astype(np.float64) * (2.0 ** -53)
+    return np.searchsorted(np.asarray(POISSON1_CDF), u, side="right").astype(np.float64)
+
+
+def _block_sums(w: np.ndarray, x: np.ndarray, y: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Weighted sums (6, segments, replicates) over contiguous row segments."""
+    wx, wy = w * x[:, None], w * y[:, None]
+    parts = [w, wx, wy, wx * x[:, None], wy * y[:, None], wx * y[:, None]]
+    return np.stack([np.add.reduceat(a, starts, axis=0) for a in parts])
+
+
+def _replicate_sums(keys: list[str], key: str, replicates: int, seed: int):
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            codes = pdf.groupby(keys, sort=False).ngroup().to_numpy()
+            order = np.argsort(codes, kind="stable")
+            codes = codes[order]
+            x = pdf["__x"].to_numpy(dtype=float)[order]
+            y = pdf["__y"].to_numpy(dtype=float)[order]
+            ids = pdf[key].to_numpy()[order]
+            salt = pdf["__salt"].to_numpy()[order]
+            starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+            bounds = np.r_[starts, len(codes)]
+            groups = len(starts)
+            acc = np.zeros((6, groups, replicates))
+            i = 0
+            while i < groups:
+                j = i + 1
+                while j < groups and bounds[j + 1] - bounds[i] <= BLOCK_ROWS:
+                    j += 1
+                r0, r1 = bounds[i], bounds[j]
+                if r1 - r0 <= BLOCK_ROWS:
+                    w = poisson1_weights(salt[r0:r1], ids[r0:r1], replicates, seed)
+                    acc[:, i:j] += _block_sums(w, x[r0:r1], y[r0:r1], bounds[i:j] - r0)
+                else:
+                    for p0 in range(r0, r1, BLOCK_ROWS):
+                        p1 = min(r1, p0 + BLOCK_ROWS)
+                        w = poisson1_weights(salt[p0:p1], ids[p0:p1], replicates, seed)
+                        acc[:, i] += _block_sums(w, x[p0:p1], y[p0:p1], np.array([0]))[:, 0]
+                i = j
+            first = pdf.iloc[order[starts]]
+            out = {k: np.repeat(first[k].to_numpy(), replicates) for k in keys}
+            out["replicate"] = np.tile(np.arange(1, replicates + 1, dtype=np.int32), groups)
+            for n, name in enumerate(_SUMS):
+                out[name] = acc[n].reshape(-1)
+            yield pd.DataFrame(out)
+    return run
+
+
+# Rows per resampling chunk: a group larger than this is split into chunks
+# that different tasks resample, and their partial sums are added.
+CHUNK_ROWS = 200_000
 
 
 def bootstrap_correlation(df: DataFrame, by: Sequence[str], key: str, x: str, y: str,
-                          replicates: int = 1000, seed: int = 0) -> DataFrame:
+                          replicates: int = 1000, seed: int = 0,
+                          chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Bootstrap replicates of the Pearson correlation of x and y per group.
 
-    Values are centred on the group means (a small per-group table joined
-    back) before the weighted sums, for numerical stability. A replicate is
-    NULL when its resample is constant in x or y or has fewer than two rows.
-    Returns (by..., replicate, statistic) with every replicate present.
+    Rows are clustered by (group, chunk), where a group's chunk count is
+    ceil(n / chunk_rows) and rows go to chunks by a hash of their key; each
+    task turns its chunks into weighted sums for every replicate, and the
+    chunk sums are added per group and replicate. Values are centred on the
+    group means for numerical stability. A replicate is NULL when its
+    resample is constant in x or y or has fewer than two rows. ``key`` must
+    be unique.
     """
-    base = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    centers = base.groupBy(*by).agg(F.avg(x).alias("__mx"), F.avg(y).alias("__my"))
-    centred = base.join(centers, list(by)).select(
-        *by, key, (F.col(x) - F.col("__mx")).alias("__x"), (F.col(y) - F.col("__my")).alias("__y"))
-    weighted = bootstrap_weights(centred, key, replicates, seed, salt=by)
-    w = F.col("__w").cast("double")
-    sums = weighted.groupBy(*by, "replicate").agg(
-        F.sum(w).alias("W"), F.sum(w * F.col("__x")).alias("Sx"), F.sum(w * F.col("__y")).alias("Sy"),
-        F.sum(w * F.col("__x") * F.col("__x")).alias("Sxx"),
-        F.sum(w * F.col("__y") * F.col("__y")).alias("Syy"),
-        F.sum(w * F.col("__x") * F.col("__y")).alias("Sxy"))
+    by = list(by)
+    base = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*by, key, x, y)
+    groups = base.groupBy(*by).agg(F.avg(x).alias("__mx"), F.avg(y).alias("__my"),
+                                   F.count(F.lit(1)).alias("__n"))
+    groups = groups.withColumn("__chunks", F.ceil(F.col("__n") / F.lit(float(chunk_rows))).cast("long"))
+    centred = base.join(groups, by).select(
+        *by, key, (F.col(x) - F.col("__mx")).alias("__x"), (F.col(y) - F.col("__my")).alias("__y"),
+        F.pmod(F.xxhash64(F.col(key)), F.col("__chunks")).alias("__chunk"))
+    keys = [*by, "__chunk"]
+    clustered = (centred.withColumn("__salt", F.xxhash64(*[F.col(c) for c in by]))
+                 .repartition(*[F.col(c) for c in keys]).sortWithinPartitions(*keys))
+    schema = T.StructType([*(centred.schema[c] for c in keys),
+                           T.StructField("replicate", T.IntegerType()),
+                           *(T.StructField(n, T.DoubleType()) for n in _SUMS)])
+    partial = clustered.mapInPandas(_replicate_sums(keys, key, replicates, seed), schema)
+    total = partial.groupBy(*by, "replicate").agg(*[F.sum(c).alias(c) for c in _SUMS])
     cxx = F.col("Sxx") - F.col("Sx") * F.col("Sx") / F.col("W")
     cyy = F.col("Syy") - F.col("Sy") * F.col("Sy") / F.col("W")
     cxy = F.col("Sxy") - F.col("Sx") * F.col("Sy") / F.col("W")
     tol = 1e-12
     ok = (F.col("W") >= 2) & (cxx > tol * F.col("Sxx")) & (cyy > tol * F.col("Syy"))
     r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy))))
-    return sums.select(*by, F.col("replicate").cast("int").alias("replicate"), r.alias("statistic"))
+    return total.select(*by, F.col("replicate").cast("int").alias("replicate"), r.alias("statistic"))
 
 
 def percentile_interval(replicates: DataFrame, by: Sequence[str], stat: str = "statistic",
@@ -88,38 +164,30 @@ def percentile_interval(replicates: DataFrame, by: Sequence[str], stat: str = "s
     q, j = floor((R+1)q); the bound interpolates between order statistics j
     and j+1 on the normal-quantile scale of rank/(R+1), uses order statistic
     j itself when (R+1)q is whole, and the extreme order statistic when j is
-    0 or R. The window per group holds its replicates only, a fixed number.
+    0 or R. Each group's replicates (a fixed number, not its data rows) are
+    gathered into one sorted array.
     """
     finite = replicates.where(F.col(stat).isNotNull() & ~F.isnan(F.col(stat))
                               & (F.abs(F.col(stat)) != F.lit(float("inf"))))
-    ranked = finite.withColumn("__rank", F.row_number().over(Window.partitionBy(*by).orderBy(stat)))
-    tails = [(1.0 - confidence) / 2.0, 1.0 - (1.0 - confidence) / 2.0]
-    counts = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("replicates"))
-    needed = counts.select(*by, "replicates", *[
-        F.floor((F.col("replicates") + 1).cast("double") * F.lit(q)).cast("long").alias(f"__j{i}")
-        for i, q in enumerate(tails)])
-    joined = ranked.join(needed, list(by))
-    picks = []
-    for i in range(2):
-        j = F.col(f"__j{i}")
-        picks += [F.max(F.when(F.col("__rank") == j, F.col(stat))).alias(f"__a{i}"),
-                  F.max(F.when(F.col("__rank") == j + 1, F.col(stat))).alias(f"__b{i}"),
-                  F.max(F.when(F.col("__rank") == 1, F.col(stat))).alias(f"__min{i}"),
-                  F.max(F.when(F.col("__rank") == F.col("replicates"), F.col(stat))).alias(f"__max{i}")]
-    agg = joined.groupBy(*by, "replicates", "__j0", "__j1").agg(*picks)
+    groups = replicates.select(*by).distinct()
+    sorted_ = finite.groupBy(*by).agg(F.array_sort(F.collect_list(stat)).alias("__t"))
+    agg = groups.join(sorted_, list(by), "left").select(
+        *by, F.coalesce(F.size("__t"), F.lit(0)).alias("__r"), "__t")
+    r = F.col("__r")
+    rp1 = (r + 1).cast("double")
     outs = []
-    for i, q in enumerate(tails):
-        j = F.col(f"__j{i}")
-        rp1 = (F.col("replicates") + 1).cast("double")
-        exact = (rp1 * F.lit(q)) == j.cast("double")
+    for name, q in (("ci_low", (1.0 - confidence) / 2.0), ("ci_high", 1.0 - (1.0 - confidence) / 2.0)):
+        j = F.floor(rp1 * F.lit(q)).cast("int")
+        t_j = F.get(F.col("__t"), j - 1)
+        t_j1 = F.get(F.col("__t"), j)
         zq = normal_quantile(F.lit(q))
         zj = normal_quantile(j.cast("double") / rp1)
         zj1 = normal_quantile((j + 1).cast("double") / rp1)
-        interp = F.col(f"__a{i}") + (zq - zj) / (zj1 - zj) * (F.col(f"__b{i}") - F.col(f"__a{i}"))
-        bound = (F.when(F.col("replicates") == 0, F.lit(None).cast("double"))
-                 .when(j <= 0, F.col(f"__min{i}"))
-                 .when(j >= F.col("replicates"), F.col(f"__max{i}"))
-                 .when(exact, F.col(f"__a{i}"))
+        interp = t_j + (zq - zj) / (zj1 - zj) * (t_j1 - t_j)
+        bound = (F.when(r == 0, F.lit(None).cast("double"))
+                 .when(j <= 0, F.get(F.col("__t"), 0))
+                 .when(j >= r, F.get(F.col("__t"), r - 1))
+                 .when(rp1 * F.lit(q) == j.cast("double"), t_j)
                  .otherwise(interp))
-        outs.append(bound.alias(["ci_low", "ci_high"][i]))
-    return agg.select(*by, F.col("replicates").cast("int").alias("replicates"), *outs)
+        outs.append(bound.alias(name))
+    return agg.select(*by, r.cast("int").alias("replicates"), *outs)

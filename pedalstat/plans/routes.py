@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,10 @@ from pedalstat.operators.relational import null_safe_join
 from pedalstat.plans.cleaning import clean_trips
 from pedalstat.sources.tables import ROUTE_LOOKUPS_SCHEMA, read_route_lookups
 
+# Executor-side Python in this module is shipped with the task itself, so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROUTE_KEYS = ["origin_station_id", "origin_lon", "origin_lat",
               "dest_station_id", "dest_lon", "dest_lat"]
 STATION_PAIR = ["origin_station_id", "dest_station_id"]
