@@ -18,7 +18,6 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,50 +65,89 @@ def poisson1_weights(salt: np.ndarray, key: np.ndarray, replicates: int, seed: i
     return np.searchsorted(np.asarray(POISSON1_CDF), u, side="right").astype(np.float64)
 
 
-def _block_sums(w: np.ndarray, x: np.ndarray, y: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Weighted sums (6, segments, replicates) over contiguous row segments."""
-    wx, wy = w * x[:, None], w * y[:, None]
-    parts = [w, wx, wy, wx * x[:, None], wy * y[:, None], wx * y[:, None]]
-    return np.stack([np.add.reduceat(a, starts, axis=0) for a in parts])
+def _segment_sums(w: np.ndarray, x: np.ndarray, y: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Weighted sums (segments, 6, replicates) over contiguous row segments.
+
+    ``bounds`` holds the segment edges; each segment's six sums for all
+    replicates are one small matrix product of its features and weights.
+    """
+    feats = np.stack([np.ones_like(x), x, y, x * x, y * y, x * y])
+    out = np.empty((len(bounds) - 1, 6, w.shape[1]))
+    for g in range(len(bounds) - 1):
+        a, b = bounds[g], bounds[g + 1]
+        out[g] = feats[:, a:b] @ w[a:b]
+    return out
 
 
 def _replicate_sums(keys: list[str], key: str, replicates: int, seed: int):
+    """Per task: one row per (group, chunk) with arrays of the six weighted sums.
+
+    Rows arrive sorted by (group, chunk), so groups are contiguous; a group
+    split across Arrow batches is carried over and emitted once.
+    """
+    import pyarrow as pa
+
+    def batch_sums(batch):
+        cols = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        n = batch.num_rows
+        change = np.zeros(n, dtype=bool)
+        change[0] = True
+        for k in keys:
+            change[1:] |= cols[k][1:] != cols[k][:-1]
+        starts = np.flatnonzero(change)
+        bounds = np.r_[starts, n]
+        x, y = cols["__x"].astype(float), cols["__y"].astype(float)
+        ids, salt = cols[key], cols["__salt"]
+        groups = len(starts)
+        acc = np.zeros((groups, 6, replicates))
+        i = 0
+        while i < groups:
+            j = i + 1
+            while j < groups and bounds[j + 1] - bounds[i] <= BLOCK_ROWS:
+                j += 1
+            r0, r1 = bounds[i], bounds[j]
+            for p0 in range(r0, r1, BLOCK_ROWS):
+                p1 = min(r1, p0 + BLOCK_ROWS)
+                w = poisson1_weights(salt[p0:p1], ids[p0:p1], replicates, seed)
+                if j == i + 1:
+                    acc[i] += _segment_sums(w, x[p0:p1], y[p0:p1], np.array([0, p1 - p0]))[0]
+                else:
+                    acc[i:j] += _segment_sums(w, x[p0:p1], y[p0:p1], bounds[i:j + 1] - p0)
+            i = j
+        labels = [tuple(cols[k][s].item() for k in keys) for s in starts]
+        key_arrays = {k: batch.column(k).take(pa.array(starts)) for k in keys}
+        return labels, key_arrays, acc
+
+    def emit(key_arrays, acc, schema):
+        g = acc.shape[0]
+        offsets = pa.array(np.arange(g + 1, dtype=np.int32) * replicates)
+        arrays = [key_arrays[k] for k in keys]
+        for n in range(6):
+            arrays.append(pa.ListArray.from_arrays(offsets, pa.array(acc[:, n, :].reshape(-1))))
+        return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
     def run(batches):
-        for pdf in batches:
-            if pdf.empty:
+        pending = None
+        schema = None
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            codes = pdf.groupby(keys, sort=False).ngroup().to_numpy()
-            order = np.argsort(codes, kind="stable")
-            codes = codes[order]
-            x = pdf["__x"].to_numpy(dtype=float)[order]
-            y = pdf["__y"].to_numpy(dtype=float)[order]
-            ids = pdf[key].to_numpy()[order]
-            salt = pdf["__salt"].to_numpy()[order]
-            starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
-            bounds = np.r_[starts, len(codes)]
-            groups = len(starts)
-            acc = np.zeros((6, groups, replicates))
-            i = 0
-            while i < groups:
-                j = i + 1
-                while j < groups and bounds[j + 1] - bounds[i] <= BLOCK_ROWS:
-                    j += 1
-                r0, r1 = bounds[i], bounds[j]
-                if r1 - r0 <= BLOCK_ROWS:
-                    w = poisson1_weights(salt[r0:r1], ids[r0:r1], replicates, seed)
-                    acc[:, i:j] += _block_sums(w, x[r0:r1], y[r0:r1], bounds[i:j] - r0)
+            if schema is None:
+                schema = pa.schema([*(batch.schema.field(k) for k in keys),
+                                    *(pa.field(name, pa.list_(pa.float64())) for name in _SUMS)])
+            labels, key_arrays, acc = batch_sums(batch)
+            if pending is not None:
+                if pending[0] == labels[0]:
+                    acc[0] += pending[2]
                 else:
-                    for p0 in range(r0, r1, BLOCK_ROWS):
-                        p1 = min(r1, p0 + BLOCK_ROWS)
-                        w = poisson1_weights(salt[p0:p1], ids[p0:p1], replicates, seed)
-                        acc[:, i] += _block_sums(w, x[p0:p1], y[p0:p1], np.array([0]))[:, 0]
-                i = j
-            first = pdf.iloc[order[starts]]
-            out = {k: np.repeat(first[k].to_numpy(), replicates) for k in keys}
-            out["replicate"] = np.tile(np.arange(1, replicates + 1, dtype=np.int32), groups)
-            for n, name in enumerate(_SUMS):
-                out[name] = acc[n].reshape(-1)
-            yield pd.DataFrame(out)
+                    yield emit(pending[1], pending[2][None], schema)
+            last = {k: v.slice(len(labels) - 1, 1) for k, v in key_arrays.items()}
+            pending = (labels[-1], last, acc[-1])
+            if len(labels) > 1:
+                yield emit({k: v.slice(0, len(labels) - 1) for k, v in key_arrays.items()},
+                           acc[:-1], schema)
+        if pending is not None:
+            yield emit(pending[1], pending[2][None], schema)
     return run
 
 
@@ -138,15 +176,21 @@ def bootstrap_correlation(df: DataFrame, by: Sequence[str], key: str, x: str, y:
     groups = groups.withColumn("__chunks", F.ceil(F.col("__n") / F.lit(float(chunk_rows))).cast("long"))
     centred = base.join(groups, by).select(
         *by, key, (F.col(x) - F.col("__mx")).alias("__x"), (F.col(y) - F.col("__my")).alias("__y"),
-        F.pmod(F.xxhash64(F.col(key)), F.col("__chunks")).alias("__chunk"))
-    keys = [*by, "__chunk"]
+        "__chunks", F.pmod(F.xxhash64(F.col(key)), F.col("__chunks")).alias("__chunk"))
+    keys = [*by, "__chunks", "__chunk"]
     clustered = (centred.withColumn("__salt", F.xxhash64(*[F.col(c) for c in by]))
                  .repartition(*[F.col(c) for c in keys]).sortWithinPartitions(*keys))
     schema = T.StructType([*(centred.schema[c] for c in keys),
-                           T.StructField("replicate", T.IntegerType()),
-                           *(T.StructField(n, T.DoubleType()) for n in _SUMS)])
-    partial = clustered.mapInPandas(_replicate_sums(keys, key, replicates, seed), schema)
-    total = partial.groupBy(*by, "replicate").agg(*[F.sum(c).alias(c) for c in _SUMS])
+                           *(T.StructField(n, T.ArrayType(T.DoubleType())) for n in _SUMS)])
+    partial = clustered.mapInArrow(_replicate_sums(keys, key, replicates, seed), schema)
+    per_rep = partial.select(*by, "__chunks", F.posexplode(F.arrays_zip(*_SUMS)).alias("__pos", "__s"))
+    per_rep = per_rep.select(*by, "__chunks", (F.col("__pos") + 1).alias("replicate"),
+                             *[F.col(f"__s.{n}").alias(n) for n in _SUMS])
+    # a group in one chunk is complete already; only split groups are summed
+    whole = per_rep.where(F.col("__chunks") == 1).drop("__chunks")
+    split = (per_rep.where(F.col("__chunks") > 1).groupBy(*by, "replicate")
+             .agg(*[F.sum(n).alias(n) for n in _SUMS]))
+    total = whole.unionByName(split)
     cxx = F.col("Sxx") - F.col("Sx") * F.col("Sx") / F.col("W")
     cyy = F.col("Syy") - F.col("Sy") * F.col("Sy") / F.col("W")
     cxy = F.col("Sxy") - F.col("Sx") * F.col("Sy") / F.col("W")
