@@ -1,14 +1,17 @@
 """Seeded bootstrap resampling, distributed and reproducible.
 
-Replicates use Poisson(1) resampling weights (Hanley and MacGibbon, 2006):
-each row enters replicate b with a weight drawn from Poisson(1) by hashing
-(seed, group, row key, b). No global row index or sort is needed: rows are
-clustered into bounded chunks per group, each task turns its chunks into
-weighted sums for every replicate (vectorised with NumPy, in blocks), and
-Spark adds the chunk sums per group and replicate. A group holding a large
-share of the table is split over many tasks. The weights depend only on
-the seed, group and row key, never on partitioning. As a group grows the
-Poisson bootstrap distribution converges to the multinomial one.
+Each replicate of a group draws exactly n of the group's n rows uniformly
+with replacement. Rows are clustered into chunks of bounded size per group;
+within a chunk, the draws falling into it are generated as uniform row
+indices and turned into weighted sums with one matrix product per block of
+replicates. When a group spans several chunks, each replicate's n draws are
+split among the chunks by a binary tree of binomial draws whose random
+streams are keyed by (seed, group, tree node), so every task derives the
+same split for the nodes it shares with other chunks: the result is an exact
+multinomial resample without any task seeing the whole group. Random
+streams depend only on the seed, the group, the chunk and the rows' keys,
+never on partitioning. Spark then adds the per-chunk sums per group and
+replicate.
 """
 
 from __future__ import annotations
@@ -29,145 +32,135 @@ from pedalstat.functions.distributions import normal_quantile
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# P(X <= k) for X ~ Poisson(1), k = 0, 1, ..., until it rounds to 1.
-POISSON1_CDF = []
-_acc, _term, _k = 0.0, math.exp(-1.0), 0
-while _acc < 1.0 and _k < 40:
-    _acc += _term
-    POISSON1_CDF.append(min(_acc, 1.0))
-    _k += 1
-    _term /= _k
-
-
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SUMS = ["W", "Sx", "Sy", "Sxx", "Syy", "Sxy"]
-# Rows per block of the (rows x replicates) weight matrix inside a task.
-BLOCK_ROWS = 1024
-
-
-def _mix64(z: np.ndarray) -> np.ndarray:
-    """A 64-bit finaliser (splitmix64): consecutive inputs give unrelated outputs."""
-    z = z ^ (z >> np.uint64(30))
-    z = z * np.uint64(0xBF58476D1CE4E5B9)
-    z = z ^ (z >> np.uint64(27))
-    z = z * np.uint64(0x94D049BB133111EB)
-    return z ^ (z >> np.uint64(31))
+# Rows per resampling chunk: a group larger than this is split into chunks
+# that different tasks resample, and their partial sums are added.
+CHUNK_ROWS = 1_000_000
+# Bound on (replicates x rows) held at once while counting draws.
+BLOCK_CELLS = 4_000_000
+# Groups per Arrow batch handed back to Spark.
+EMIT_GROUPS = 256
 
 
-def poisson1_weights(salt: np.ndarray, key: np.ndarray, replicates: int, seed: int) -> np.ndarray:
-    """Poisson(1) weights, shape (rows, replicates), from hashing (seed, salt, key, replicate)."""
-    with np.errstate(over="ignore"):
-        base = _mix64(salt.astype(np.uint64) ^ _mix64(key.astype(np.uint64)
-                                                      + _mix64(np.uint64(seed) + _GOLDEN)))
-        reps = np.arange(1, replicates + 1, dtype=np.uint64)
-        h = _mix64(base[:, None] + reps[None, :] * _GOLDEN)
-    u = (h >> np.uint64(11)).astype(np.float64) * (2.0 ** -53)
-    return np.searchsorted(np.asarray(POISSON1_CDF), u, side="right").astype(np.float64)
+def _stream(seed: int, salt: int, *path: int) -> np.random.Generator:
+    """A random stream keyed by the seed, the group and a path of integers."""
+    words = [int(seed) & 0xFFFFFFFF, (int(salt) >> 32) & 0xFFFFFFFF, int(salt) & 0xFFFFFFFF]
+    return np.random.Generator(np.random.PCG64(np.random.SeedSequence(words + [int(v) for v in path])))
 
 
-def _segment_sums(w: np.ndarray, x: np.ndarray, y: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Weighted sums (segments, 6, replicates) over contiguous row segments.
+def chunk_draws(n: int, sizes: np.ndarray, chunk: int, replicates: int, seed: int, salt: int) -> np.ndarray:
+    """Draws per replicate that land in ``chunk`` when n draws spread over chunks of ``sizes``.
 
-    ``bounds`` holds the segment edges; each segment's six sums for all
-    replicates are one small matrix product of its features and weights.
+    Descends a binary tree over the chunks; at each node the node's draws
+    are split between its halves with a binomial keyed by the node, so all
+    chunks agree. Returns an int array of length ``replicates``.
     """
-    feats = np.stack([np.ones_like(x), x, y, x * x, y * y, x * y])
-    out = np.empty((len(bounds) - 1, 6, w.shape[1]))
-    for g in range(len(bounds) - 1):
-        a, b = bounds[g], bounds[g + 1]
-        out[g] = feats[:, a:b] @ w[a:b]
+    d = np.full(replicates, n, dtype=np.int64)
+    lo, hi = 0, len(sizes)
+    while hi - lo > 1:
+        mid = (lo + hi) // 2
+        left, total = float(sizes[lo:mid].sum()), float(sizes[lo:hi].sum())
+        take = _stream(seed, salt, 1, lo, hi).binomial(d, left / total)
+        if chunk < mid:
+            d, hi = take, mid
+        else:
+            d, lo = d - take, mid
+    return d
+
+
+def chunk_sums(x: np.ndarray, y: np.ndarray, draws: np.ndarray, seed: int, salt: int,
+               chunk: int) -> np.ndarray:
+    """Sums (6, replicates) over the rows drawn from one chunk, ``draws[b]`` for replicate b."""
+    m, replicates = len(x), len(draws)
+    feats = np.stack([np.ones_like(x), x, y, x * x, y * y, x * y], axis=1)
+    out = np.zeros((6, replicates))
+    step = max(1, BLOCK_CELLS // max(m, 1))
+    for b0 in range(0, replicates, step):
+        b1 = min(replicates, b0 + step)
+        d = draws[b0:b1]
+        total = int(d.sum())
+        if total == 0:
+            continue
+        idx = _stream(seed, salt, 2, chunk, b0).integers(0, m, size=total)
+        rep = np.repeat(np.arange(b1 - b0), d)
+        counts = np.bincount(rep * m + idx, minlength=(b1 - b0) * m).reshape(b1 - b0, m)
+        out[:, b0:b1] = (counts @ feats).T
     return out
 
 
-def _replicate_sums(keys: list[str], key: str, replicates: int, seed: int):
-    """Per task: one row per (group, chunk) with arrays of the six weighted sums.
+def _replicate_sums(keys: list[str], replicates: int, seed: int, sizes: dict):
+    """Per task: one row per (group, chunk) with arrays of the six sums over its draws.
 
-    Rows arrive sorted by (group, chunk), so groups are contiguous; a group
-    split across Arrow batches is carried over and emitted once.
+    Rows arrive sorted by (group, chunk, key), so a chunk is contiguous and
+    is gathered across Arrow batches before it is resampled.
     """
     import pyarrow as pa
 
-    def batch_sums(batch):
-        cols = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
-        n = batch.num_rows
-        change = np.zeros(n, dtype=bool)
-        change[0] = True
-        for k in keys:
-            change[1:] |= cols[k][1:] != cols[k][:-1]
-        starts = np.flatnonzero(change)
-        bounds = np.r_[starts, n]
-        x, y = cols["__x"].astype(float), cols["__y"].astype(float)
-        ids, salt = cols[key], cols["__salt"]
-        groups = len(starts)
-        acc = np.zeros((groups, 6, replicates))
-        i = 0
-        while i < groups:
-            j = i + 1
-            while j < groups and bounds[j + 1] - bounds[i] <= BLOCK_ROWS:
-                j += 1
-            r0, r1 = bounds[i], bounds[j]
-            for p0 in range(r0, r1, BLOCK_ROWS):
-                p1 = min(r1, p0 + BLOCK_ROWS)
-                w = poisson1_weights(salt[p0:p1], ids[p0:p1], replicates, seed)
-                if j == i + 1:
-                    acc[i] += _segment_sums(w, x[p0:p1], y[p0:p1], np.array([0, p1 - p0]))[0]
-                else:
-                    acc[i:j] += _segment_sums(w, x[p0:p1], y[p0:p1], bounds[i:j + 1] - p0)
-            i = j
-        labels = [tuple(cols[k][s].item() for k in keys) for s in starts]
-        key_arrays = {k: batch.column(k).take(pa.array(starts)) for k in keys}
-        return labels, key_arrays, acc
-
-    def emit(key_arrays, acc, schema):
-        g = acc.shape[0]
+    def finish(label, parts):
+        x = np.concatenate([p[0] for p in parts])
+        y = np.concatenate([p[1] for p in parts])
+        salt, n, chunks, chunk = label[-4], label[-3], label[-2], label[-1]
+        if chunks == 1:
+            draws = np.full(replicates, len(x), dtype=np.int64)
+        else:
+            draws = chunk_draws(n, np.asarray(sizes[label[:-4] + (salt,)]), chunk, replicates, seed, salt)
+        return label, chunk_sums(x, y, draws, seed, salt, chunk)
+
+    def emit(done, schema):
+        g = len(done)
         offsets = pa.array(np.arange(g + 1, dtype=np.int32) * replicates)
-        arrays = [key_arrays[k] for k in keys]
-        for n in range(6):
-            arrays.append(pa.ListArray.from_arrays(offsets, pa.array(acc[:, n, :].reshape(-1))))
+        arrays = [pa.array([lab[i] for lab, _ in done], type=schema.field(i).type)
+                  for i in range(len(keys))]
+        stacked = np.stack([acc for _, acc in done])
+        arrays += [pa.ListArray.from_arrays(offsets, pa.array(stacked[:, k, :].reshape(-1)))
+                   for k in range(6)]
         return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     def run(batches):
-        pending = None
-        schema = None
+        label, parts, schema, done = None, [], None, []
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             if schema is None:
                 schema = pa.schema([*(batch.schema.field(k) for k in keys),
                                     *(pa.field(name, pa.list_(pa.float64())) for name in _SUMS)])
-            labels, key_arrays, acc = batch_sums(batch)
-            if pending is not None:
-                if pending[0] == labels[0]:
-                    acc[0] += pending[2]
-                else:
-                    yield emit(pending[1], pending[2][None], schema)
-            last = {k: v.slice(len(labels) - 1, 1) for k, v in key_arrays.items()}
-            pending = (labels[-1], last, acc[-1])
-            if len(labels) > 1:
-                yield emit({k: v.slice(0, len(labels) - 1) for k, v in key_arrays.items()},
-                           acc[:-1], schema)
-        if pending is not None:
-            yield emit(pending[1], pending[2][None], schema)
+            cols = {k: batch.column(k).to_numpy(zero_copy_only=False) for k in keys}
+            x = batch.column("__x").to_numpy(zero_copy_only=False).astype(float)
+            y = batch.column("__y").to_numpy(zero_copy_only=False).astype(float)
+            n = batch.num_rows
+            change = np.zeros(n, dtype=bool)
+            change[0] = True
+            for k in keys:
+                change[1:] |= cols[k][1:] != cols[k][:-1]
+            starts = np.r_[np.flatnonzero(change), n]
+            for a, b in zip(starts[:-1], starts[1:]):
+                here = tuple(cols[k][a].item() for k in keys)
+                if label is not None and here != label:
+                    done.append(finish(label, parts))
+                    parts = []
+                    if len(done) >= EMIT_GROUPS:
+                        yield emit(done, schema)
+                        done = []
+                label = here
+                parts.append((x[a:b], y[a:b]))
+        if label is not None:
+            done.append(finish(label, parts))
+        if done:
+            yield emit(done, schema)
     return run
 
 
-# Rows per resampling chunk: a group larger than this is split into chunks
-# that different tasks resample, and their partial sums are added.
-CHUNK_ROWS = 200_000
-
-
 def bootstrap_correlation(df: DataFrame, by: Sequence[str], key: str, x: str, y: str,
                           replicates: int = 1000, seed: int = 0,
                           chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Bootstrap replicates of the Pearson correlation of x and y per group.
 
-    Rows are clustered by (group, chunk), where a group's chunk count is
-    ceil(n / chunk_rows) and rows go to chunks by a hash of their key; each
-    task turns its chunks into weighted sums for every replicate, and the
-    chunk sums are added per group and replicate. Values are centred on the
-    group means for numerical stability. A replicate is NULL when its
-    resample is constant in x or y or has fewer than two rows. ``key`` must
-    be unique.
+    Every replicate resamples exactly n rows of the group (n its rows with
+    both values) with replacement. A group's chunk count is
+    ceil(n / chunk_rows) and rows go to chunks by a hash of ``key``, which
+    must be unique. Values are centred on the group means for numerical
+    stability. A replicate is NULL when its resample is constant in x or y.
+    Returns (by..., replicate, statistic), ``replicates`` rows per group.
     """
     by = list(by)
     base = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*by, key, x, y)
@@ -176,13 +169,23 @@ def bootstrap_correlation(df: DataFrame, by: Sequence[str], key: str, x: str, y:
     groups = groups.withColumn("__chunks", F.ceil(F.col("__n") / F.lit(float(chunk_rows))).cast("long"))
     centred = base.join(groups, by).select(
         *by, key, (F.col(x) - F.col("__mx")).alias("__x"), (F.col(y) - F.col("__my")).alias("__y"),
-        "__chunks", F.pmod(F.xxhash64(F.col(key)), F.col("__chunks")).alias("__chunk"))
-    keys = [*by, "__chunks", "__chunk"]
-    clustered = (centred.withColumn("__salt", F.xxhash64(*[F.col(c) for c in by]))
-                 .repartition(*[F.col(c) for c in keys]).sortWithinPartitions(*keys))
+        F.xxhash64(*[F.col(c) for c in by]).alias("__salt"), "__n", "__chunks",
+        F.pmod(F.xxhash64(F.col(key)), F.col("__chunks")).alias("__chunk"))
+    keys = [*by, "__salt", "__n", "__chunks", "__chunk"]
+    # Chunk sizes of groups spread over several chunks: one small row per
+    # chunk, shipped to the tasks so each can split the draws among chunks.
+    split_sizes = (centred.where(F.col("__chunks") > 1)
+                   .groupBy(*by, "__salt", "__chunk").agg(F.count(F.lit(1)).alias("__m")))
+    sizes: dict = {}
+    for row in split_sizes.collect():
+        label = tuple(row[c] for c in by) + (row["__salt"],)
+        sizes.setdefault(label, {})[row["__chunk"]] = row["__m"]
+    sizes = {k: [v.get(i, 0) for i in range(max(v) + 1)] for k, v in sizes.items()}
+    clustered = (centred.repartition(*[F.col(c) for c in keys[:len(by)]], F.col("__chunk"))
+                 .sortWithinPartitions(*keys, key))
     schema = T.StructType([*(centred.schema[c] for c in keys),
                            *(T.StructField(n, T.ArrayType(T.DoubleType())) for n in _SUMS)])
-    partial = clustered.mapInArrow(_replicate_sums(keys, key, replicates, seed), schema)
+    partial = clustered.mapInArrow(_replicate_sums(keys, replicates, seed, sizes), schema)
     per_rep = partial.select(*by, "__chunks", F.posexplode(F.arrays_zip(*_SUMS)).alias("__pos", "__s"))
     per_rep = per_rep.select(*by, "__chunks", (F.col("__pos") + 1).alias("replicate"),
                              *[F.col(f"__s.{n}").alias(n) for n in _SUMS])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pedalstat.operators.resampling import bootstrap_correlation, percentile_interval
+from pedalstat.operators.resampling import bootstrap_correlation, chunk_draws, chunk_sums, percentile_interval
 from pedalstat.operators.sampling import sample_exact
 
 
@@ -42,6 +42,39 @@ def test_bootstrap_is_reproducible_and_complete(spark):
                            pa.statistic.fillna(9).values)
 
 
+def test_chunk_draws_split_exactly_n():
+    sizes = np.array([40, 37, 41, 39, 40, 3])
+    n = int(sizes.sum())
+    per_chunk = np.stack([chunk_draws(n, sizes, c, 500, 7, 12345) for c in range(len(sizes))])
+    assert (per_chunk.sum(axis=0) == n).all()
+    assert abs(per_chunk.mean(axis=1) - n * sizes / n).max() < 3
+    again = chunk_draws(n, sizes, 2, 500, 7, 12345)
+    assert (again == per_chunk[2]).all()
+
+
+def test_chunk_sums_count_every_draw():
+    x = np.array([1.0, 2.0, 3.0])
+    y = np.array([0.5, -1.0, 2.0])
+    draws = np.array([3, 3, 0, 7])
+    out = chunk_sums(x, y, draws, seed=1, salt=2, chunk=0)
+    assert (out[0] == draws).all()
+    # every drawn value is one of the rows, so sums lie within n * [min, max]
+    assert (out[1] <= draws * 3.0 + 1e-12).all() and (out[1] >= draws * 1.0 - 1e-12).all()
+
+
+def test_multi_chunk_bootstrap_matches_single_chunk(spark):
+    df, age, dur = _route_rows(spark)
+    one = bootstrap_correlation(df, ["o", "d"], "trip_id", "x", "y", 1000, 0).toPandas()
+    many = bootstrap_correlation(df, ["o", "d"], "trip_id", "x", "y", 1000, 0, chunk_rows=64).toPandas()
+    a, b = one[one.o == 1].statistic, many[many.o == 1].statistic
+    assert len(b) == 1000 and b.between(-1, 1).all()
+    assert abs(a.mean() - b.mean()) < 0.01 and abs(a.std() / b.std() - 1) < 0.1
+    again = bootstrap_correlation(df.repartition(5), ["o", "d"], "trip_id", "x", "y", 1000, 0,
+                                  chunk_rows=64).toPandas()
+    assert np.allclose(many.sort_values(["o", "replicate"]).statistic.fillna(9).values,
+                       again.sort_values(["o", "replicate"]).statistic.fillna(9).values)
+
+
 def _boot_ci(values, conf=0.95):
     t = np.sort(np.asarray([v for v in values if v is not None and math.isfinite(v)]))
     r = len(t)
