@@ -56,8 +56,9 @@ def apply_station_fixes(trips: DataFrame, fixes: DataFrame,
 
     A trip whose ``<role>_name`` equals a fix's ``station_name`` exactly takes
     the fix's id, latitude, longitude and address for that role, even where
-    the export already holds values. Other rows and columns are unchanged.
-    ``station_name`` must be unique in ``fixes``.
+    the export already holds values. Other rows and columns are unchanged;
+    columns absent from ``trips`` are skipped. ``station_name`` must be
+    unique in ``fixes``.
     """
     out = trips
     f_all = fixes.select(
@@ -70,14 +71,15 @@ def apply_station_fixes(trips: DataFrame, fixes: DataFrame,
     )
     fix_cols = ["__fix_name", "__fix_id", "__fix_lat", "__fix_lon", "__fix_address", "__fix_hit"]
     for role in roles:
+        fixable = {f"{role}_station_id": "__fix_id", f"{role}_lat": "__fix_lat",
+                   f"{role}_lon": "__fix_lon", f"{role}_address": "__fix_address"}
+        present = {c: f for c, f in fixable.items() if c in trips.columns}
+        if f"{role}_name" not in trips.columns or not present:
+            continue
         out = out.join(f_all, out[f"{role}_name"] == f_all["__fix_name"], "left")
         hit = F.col("__fix_hit").isNotNull()
-        out = out.withColumns({
-            f"{role}_station_id": F.when(hit, F.col("__fix_id")).otherwise(F.col(f"{role}_station_id")),
-            f"{role}_lat": F.when(hit, F.col("__fix_lat")).otherwise(F.col(f"{role}_lat")),
-            f"{role}_lon": F.when(hit, F.col("__fix_lon")).otherwise(F.col(f"{role}_lon")),
-            f"{role}_address": F.when(hit, F.col("__fix_address")).otherwise(F.col(f"{role}_address")),
-        }).drop(*fix_cols)
+        out = out.withColumns({c: F.when(hit, F.col(f)).otherwise(F.col(c)) for c, f in present.items()})
+        out = out.drop(*fix_cols)
     return out
 
 

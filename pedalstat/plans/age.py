@@ -28,8 +28,8 @@ def trips_with_age(spark: SparkSession, data_dir: str) -> DataFrame:
     join cannot fan out; it is an equi-join on the rider id that adaptive
     execution can split when one rider holds many trips.
     """
-    trips = clean_trips(spark, data_dir).select(
-        "trip_id", "user_id", "duration_min", "origin_station_id", "dest_station_id")
+    trips = clean_trips(spark, data_dir, ["trip_id", "user_id", "duration_min", "origin_station_id",
+                                          "dest_station_id"])
     ages = latest_age(read_riders(spark, data_dir)).where(
         F.col("age").isNotNull() & (F.col("age") <= MAX_AGE))
     joined = trips.join(ages, trips["user_id"] == ages["rider_id"], "inner")

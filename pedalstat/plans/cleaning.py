@@ -27,32 +27,52 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     return trips.distinct()
 
 
-def derive_trip_columns(trips: DataFrame) -> DataFrame:
+# Raw columns each cleaned column is computed from.
+_SOURCES = {"start_date": ["start_ts"], "weekday": ["start_ts"], "duration_min": ["duration_raw"]}
+for _role in ("origin", "dest"):
+    for _c in ("station_id", "lon", "lat", "address"):
+        _SOURCES[f"{_role}_{_c}"] = [f"{_role}_{_c}", f"{_role}_name"]
+
+
+def derive_trip_columns(trips: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Add duration_min, start_date and weekday and put columns in table order."""
     derived = {"start_date": F.to_date("start_ts").alias("start_date"),
                "weekday": weekday_number("start_ts").alias("weekday"),
                "duration_min": duration_minutes("duration_raw").alias("duration_min")}
-    return trips.select(*[derived[c] if c in derived else F.col(c) for c in CLEAN_TRIP_COLUMNS])
+    wanted = columns or CLEAN_TRIP_COLUMNS
+    return trips.select(*[derived[c] if c in derived else F.col(c) for c in wanted])
 
 
-def clean_trips_from(trips: DataFrame, fixes: DataFrame) -> DataFrame:
+def clean_trips_from(trips: DataFrame, fixes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The cleaned trip table from raw export rows and station fixes.
 
-    Station fixes are applied row by row with a lookup join (broadcast by
-    the planner, the table being tiny) before the de-duplicating shuffle,
-    so that shuffle is the only exchange of trip rows.
+    With ``columns``, only the raw columns those need (and trip_id) are
+    carried: copies of a trip are identical, so de-duplicating that
+    projection still gives one row per trip, and the shuffle moves only
+    those columns. Station fixes are applied row by row with a lookup join
+    (broadcast by the planner, the table being tiny) before the
+    de-duplicating shuffle, so that shuffle is the only exchange of trip rows.
     """
+    if columns:
+        raw = ["trip_id"]
+        for c in columns:
+            for src in _SOURCES.get(c, [c]):
+                if src not in raw:
+                    raw.append(src)
+        trips = trips.select(*raw)
     fixed = apply_station_fixes(trips, fixes)
-    return derive_trip_columns(distinct_trips(fixed))
+    return derive_trip_columns(distinct_trips(fixed), columns)
 
 
-def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_trips(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """One typed, de-duplicated, station-corrected row per trip.
 
     Adds duration_min (first HH:MM:SS of the raw text, day prefix ignored),
     start_date and weekday (1 = Sunday). No row is dropped for NULLs.
+    ``columns`` restricts the output (and the work) to those columns.
     """
-    return clean_trips_from(read_bike_trips(spark, data_dir), read_station_fixes(spark, data_dir))
+    return clean_trips_from(read_bike_trips(spark, data_dir), read_station_fixes(spark, data_dir),
+                            columns)
 
 
 def write_clean_trips(spark: SparkSession, data_dir: str, out_path: str,
@@ -151,7 +171,8 @@ def trip_quarantine_reason(df: DataFrame) -> F.Column:
 
 def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned trip with quarantined flag and the first reason it is unusable."""
-    trips = clean_trips(spark, data_dir)
+    trips = clean_trips(spark, data_dir, ["trip_id", "duration_min", "origin_station_id",
+                                          "dest_station_id", "start_ts", "end_ts"])
     reason = trip_quarantine_reason(trips)
     return trips.select("trip_id", reason.isNotNull().alias("quarantined"), reason.alias("reason"))
 

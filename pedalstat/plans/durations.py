@@ -18,8 +18,8 @@ SAMPLE_SEED = 0
 
 def durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips reduced to (trip_id, weekday, duration_min)."""
-    return clean_trips(spark, data_dir).select("trip_id", "weekday", "user_gender",
-                                               "origin_station_id", "duration_min")
+    return clean_trips(spark, data_dir, ["trip_id", "weekday", "user_gender", "origin_station_id",
+                                         "duration_min"])
 
 
 def quartiles_of(values: DataFrame, column: str = "duration_min") -> DataFrame:

@@ -60,18 +60,20 @@ def trip_columns_with_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_summary_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min, quartiles, mean, max and missing per numeric column of the cleaned trips."""
-    return summary_numeric(clean_trips(spark, data_dir), NUMERIC_TRIP_COLUMNS)
+    return summary_numeric(clean_trips(spark, data_dir, ["trip_id", *NUMERIC_TRIP_COLUMNS]),
+                           NUMERIC_TRIP_COLUMNS)
 
 
 def trip_summary_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest, exact quartiles, mean, latest and missing per time column of cleaned trips."""
-    return summary_temporal(clean_trips(spark, data_dir), TEMPORAL_TRIP_COLUMNS)
+    return summary_temporal(clean_trips(spark, data_dir, ["trip_id", *TEMPORAL_TRIP_COLUMNS]),
+                            TEMPORAL_TRIP_COLUMNS)
 
 
 def approx_trip_summary_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """As trip_summary_temporal with approximate quartiles (rank error 1e-4)."""
-    return summary_temporal(clean_trips(spark, data_dir), TEMPORAL_TRIP_COLUMNS,
-                            approximate=True, accuracy=10_000)
+    return summary_temporal(clean_trips(spark, data_dir, ["trip_id", *TEMPORAL_TRIP_COLUMNS]),
+                            TEMPORAL_TRIP_COLUMNS, approximate=True, accuracy=10_000)
 
 
 def trip_summary_categorical(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def best_route_distance(lookups: DataFrame) -> DataFrame:
 
 def ridden_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips that end at a different station name than they start."""
-    return clean_trips(spark, data_dir).where(F.col("origin_name") != F.col("dest_name"))
+    cols = ["trip_id", "user_id", *ROUTE_KEYS, "origin_name", "dest_name", "duration_min"]
+    return clean_trips(spark, data_dir, cols).where(F.col("origin_name") != F.col("dest_name"))
 
 
 def route_distance_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def route_mean_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station pair (both known): trips with a duration and those over 15 minutes."""
-    trips = clean_trips(spark, data_dir).where(
+    trips = clean_trips(spark, data_dir, ["trip_id", *STATION_PAIR, "duration_min"]).where(
         F.col("origin_station_id").isNotNull() & F.col("dest_station_id").isNotNull())
     return trips.groupBy(*STATION_PAIR).agg(
         F.count("duration_min").alias("n"),
@@ -140,7 +141,7 @@ def route_test_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route: trips, trips with a duration, trips over 15 minutes and duration quartiles."""
-    trips = clean_trips(spark, data_dir).where(
+    trips = clean_trips(spark, data_dir, ["trip_id", *STATION_PAIR, "duration_min"]).where(
         F.col("origin_station_id").isNotNull() & F.col("dest_station_id").isNotNull())
     agg = trips.groupBy(*STATION_PAIR).agg(
         F.count(F.lit(1)).alias("trips"), F.count("duration_min").alias("with_duration"),

@@ -98,7 +98,7 @@ def station_daily(trips: DataFrame) -> DataFrame:
 
 def station_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips touching each station per day, from the cleaned trips."""
-    trips = clean_trips(spark, data_dir).select("start_date", "origin_station_id", "dest_station_id")
+    trips = clean_trips(spark, data_dir, ["start_date", "origin_station_id", "dest_station_id"])
     return station_daily(trips)
 
 
