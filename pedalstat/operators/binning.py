@@ -134,7 +134,7 @@ def _kde_arrays(points: int):
     def kde(values: pd.Series) -> pd.DataFrame:
         xs, ds = [], []
         for arr in values:
-            v = np.asarray(arr, dtype=float)
+            v = np.asarray(arr if arr is not None else [], dtype=float)
             v = v[np.isfinite(v)]
             m = v.size
             if m == 0:
@@ -173,7 +173,12 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 5
     """
     vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     arrays = vals.groupBy(*by).agg(F.collect_list(F.col(value).cast("double")).alias("__v"))
-    dens = arrays.select(*by, _kde_arrays(points)(F.col("__v")).alias("__k"))
+    return kernel_density_arrays(arrays, "__v", by, points)
+
+
+def kernel_density_arrays(arrays: DataFrame, values: str, by: Sequence[str], points: int = 512) -> DataFrame:
+    """As :func:`kernel_density`, from one array of values per group (NULLs ignored)."""
+    dens = arrays.select(*by, _kde_arrays(points)(F.col(values)).alias("__k"))
     exploded = dens.select(*by, F.posexplode(F.arrays_zip(F.col("__k.x").alias("x"),
                                                           F.col("__k.density").alias("density")))
                            .alias("__p", "__e"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalstat.functions.distributions import normal_quantile
+from pedalstat.session import checkpoint_root
 
 # Executor-side Python in this module is shipped with the task itself, so
 # workers need not have the package installed.
@@ -88,6 +89,18 @@ def chunk_sums(x: np.ndarray, y: np.ndarray, draws: np.ndarray, seed: int, salt:
     return out
 
 
+def correlation_from_sums(acc: np.ndarray) -> np.ndarray:
+    """Correlations (replicates,) from sums (6, replicates) of centred values; NaN if undefined."""
+    w, sx, sy, sxx, syy, sxy = acc
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cxx = sxx - sx * sx / w
+        cyy = syy - sy * sy / w
+        cxy = sxy - sx * sy / w
+        ok = (w >= 2) & (cxx > 1e-12 * sxx) & (cyy > 1e-12 * syy)
+        r = np.clip(cxy / np.sqrt(cxx * cyy), -1.0, 1.0)
+    return np.where(ok, r, np.nan)
+
+
 def _replicate_sums(keys: list[str], replicates: int, seed: int, sizes: dict):
     """Per task: one row per (group, chunk) with arrays of the six sums over its draws.
 
@@ -107,13 +120,20 @@ def _replicate_sums(keys: list[str], replicates: int, seed: int, sizes: dict):
         return label, chunk_sums(x, y, draws, seed, salt, chunk)
 
     def emit(done, schema):
-        g = len(done)
-        offsets = pa.array(np.arange(g + 1, dtype=np.int32) * replicates)
+        # whole groups (one chunk) carry only their correlations; split
+        # groups carry only their sums, to be added over chunks
+        whole = np.array([lab[-2] == 1 for lab, _ in done])
         arrays = [pa.array([lab[i] for lab, _ in done], type=schema.field(i).type)
                   for i in range(len(keys))]
         stacked = np.stack([acc for _, acc in done])
-        arrays += [pa.ListArray.from_arrays(offsets, pa.array(stacked[:, k, :].reshape(-1)))
-                   for k in range(6)]
+        sum_offsets = pa.array(np.r_[0, np.cumsum(np.where(whole, 0, replicates))].astype(np.int32))
+        for k in range(6):
+            flat = stacked[~whole, k, :].reshape(-1)
+            arrays.append(pa.ListArray.from_arrays(sum_offsets, pa.array(flat), mask=pa.array(whole)))
+        r = np.stack([correlation_from_sums(acc) for _, acc in done])[whole].reshape(-1)
+        stat_offsets = pa.array(np.r_[0, np.cumsum(np.where(whole, replicates, 0))].astype(np.int32))
+        arrays.append(pa.ListArray.from_arrays(stat_offsets, pa.array(r, mask=np.isnan(r)),
+                                               mask=pa.array(~whole)))
         return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     def run(batches):
@@ -123,7 +143,8 @@ def _replicate_sums(keys: list[str], replicates: int, seed: int, sizes: dict):
                 continue
             if schema is None:
                 schema = pa.schema([*(batch.schema.field(k) for k in keys),
-                                    *(pa.field(name, pa.list_(pa.float64())) for name in _SUMS)])
+                                    *(pa.field(name, pa.list_(pa.float64())) for name in _SUMS),
+                                    pa.field("statistics", pa.list_(pa.float64()))])
             cols = {k: batch.column(k).to_numpy(zero_copy_only=False) for k in keys}
             x = batch.column("__x").to_numpy(zero_copy_only=False).astype(float)
             y = batch.column("__y").to_numpy(zero_copy_only=False).astype(float)
@@ -150,20 +171,35 @@ def _replicate_sums(keys: list[str], replicates: int, seed: int, sizes: dict):
     return run
 
 
-def bootstrap_correlation(df: DataFrame, by: Sequence[str], key: str, x: str, y: str,
-                          replicates: int = 1000, seed: int = 0,
-                          chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Bootstrap replicates of the Pearson correlation of x and y per group.
-
-    Every replicate resamples exactly n rows of the group (n its rows with
-    both values) with replacement. A group's chunk count is
-    ceil(n / chunk_rows) and rows go to chunks by a hash of ``key``, which
-    must be unique. Values are centred on the group means for numerical
-    stability. A replicate is NULL when its resample is constant in x or y.
-    Returns (by..., replicate, statistic), ``replicates`` rows per group.
+def _correlation(w, sx, sy, sxx, syy, sxy):
+    """Pearson correlation from weighted sums of centred values; NULL if a side is constant."""
+    cxx = sxx - sx * sx / w
+    cyy = syy - sy * sy / w
+    cxy = sxy - sx * sy / w
+    tol = 1e-12
+    ok = (w >= 2) & (cxx > tol * sxx) & (cyy > tol * syy)
+    return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy))))
+
+
+def bootstrap_correlation_arrays(df: DataFrame, by: Sequence[str], key: str, x: str, y: str,
+                                 replicates: int = 1000, seed: int = 0,
+                                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Bootstrap replicates of the Pearson correlation of x and y, one array per group.
+
+    Returns (by..., statistics) where ``statistics`` holds the replicates in
+    order 1..R (NULL for a constant resample). Every replicate resamples
+    exactly n rows of the group (n its rows with both values) with
+    replacement. A group's chunk count is ceil(n / chunk_rows) and rows go
+    to chunks by a hash of ``key``, which must be unique. Values are centred
+    on the group means for numerical stability.
     """
     by = list(by)
+    # The input is materialised once in the checkpoint folder: the group
+    # figures, the chunk sizes and the resampling all read it, and a lost
+    # executor later re-runs only the resampling, not the upstream job.
     base = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*by, key, x, y)
+    checkpoint_root(base.sparkSession)
+    base = base.checkpoint(eager=True)
     groups = base.groupBy(*by).agg(F.avg(x).alias("__mx"), F.avg(y).alias("__my"),
                                    F.count(F.lit(1)).alias("__n"))
     groups = groups.withColumn("__chunks", F.ceil(F.col("__n") / F.lit(float(chunk_rows))).cast("long"))
@@ -184,42 +220,48 @@ def bootstrap_correlation(df: DataFrame, by: Sequence[str], key: str, x: str, y:
     clustered = (centred.repartition(*[F.col(c) for c in keys[:len(by)]], F.col("__chunk"))
                  .sortWithinPartitions(*keys, key))
     schema = T.StructType([*(centred.schema[c] for c in keys),
-                           *(T.StructField(n, T.ArrayType(T.DoubleType())) for n in _SUMS)])
+                           *(T.StructField(n, T.ArrayType(T.DoubleType())) for n in _SUMS),
+                           T.StructField("statistics", T.ArrayType(T.DoubleType()))])
     partial = clustered.mapInArrow(_replicate_sums(keys, replicates, seed, sizes), schema)
-    per_rep = partial.select(*by, "__chunks", F.posexplode(F.arrays_zip(*_SUMS)).alias("__pos", "__s"))
-    per_rep = per_rep.select(*by, "__chunks", (F.col("__pos") + 1).alias("replicate"),
-                             *[F.col(f"__s.{n}").alias(n) for n in _SUMS])
-    # a group in one chunk is complete already; only split groups are summed
-    whole = per_rep.where(F.col("__chunks") == 1).drop("__chunks")
-    split = (per_rep.where(F.col("__chunks") > 1).groupBy(*by, "replicate")
-             .agg(*[F.sum(n).alias(n) for n in _SUMS]))
-    total = whole.unionByName(split)
-    cxx = F.col("Sxx") - F.col("Sx") * F.col("Sx") / F.col("W")
-    cyy = F.col("Syy") - F.col("Sy") * F.col("Sy") / F.col("W")
-    cxy = F.col("Sxy") - F.col("Sx") * F.col("Sy") / F.col("W")
-    tol = 1e-12
-    ok = (F.col("W") >= 2) & (cxx > tol * F.col("Sxx")) & (cyy > tol * F.col("Syy"))
-    r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy))))
-    return total.select(*by, F.col("replicate").cast("int").alias("replicate"), r.alias("statistic"))
+    # A group in one chunk is complete in its task, which computed its
+    # correlations already. Only split groups are summed over chunks.
+    whole = partial.where(F.col("__chunks") == 1).select(*by, "statistics")
+    per_rep = partial.where(F.col("__chunks") > 1).select(
+        *by, F.posexplode(F.arrays_zip(*_SUMS)).alias("__pos", "__s"))
+    summed = per_rep.groupBy(*by, "__pos").agg(*[F.sum(f"__s.{n}").alias(n) for n in _SUMS])
+    split = (summed.select(*by, F.struct("__pos", _correlation(*[F.col(n) for n in _SUMS]).alias("r"))
+                           .alias("__e"))
+             .groupBy(*by).agg(F.array_sort(F.collect_list("__e")).alias("__es"))
+             .select(*by, F.transform("__es", lambda e: e["r"]).alias("statistics")))
+    return whole.unionByName(split)
 
 
-def percentile_interval(replicates: DataFrame, by: Sequence[str], stat: str = "statistic",
-                        confidence: float = 0.95) -> DataFrame:
-    """Bootstrap percentile interval per group from its replicates.
+def bootstrap_correlation(df: DataFrame, by: Sequence[str], key: str, x: str, y: str,
+                          replicates: int = 1000, seed: int = 0,
+                          chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Bootstrap replicates of the Pearson correlation as rows (by..., replicate, statistic).
+
+    See :func:`bootstrap_correlation_arrays`; ``replicates`` rows per group.
+    """
+    arrays = bootstrap_correlation_arrays(df, by, key, x, y, replicates, seed, chunk_rows)
+    return arrays.select(*by, F.posexplode("statistics").alias("__pos", "statistic")).select(
+        *by, (F.col("__pos") + 1).cast("int").alias("replicate"), "statistic")
+
+
+def interval_from_arrays(arrays: DataFrame, by: Sequence[str], values: str = "statistics",
+                         confidence: float = 0.95) -> DataFrame:
+    """Bootstrap percentile interval per group from an array of its replicates.
 
     Non-finite and NULL replicates are dropped, R counts the rest. For tail
     q, j = floor((R+1)q); the bound interpolates between order statistics j
     and j+1 on the normal-quantile scale of rank/(R+1), uses order statistic
     j itself when (R+1)q is whole, and the extreme order statistic when j is
-    0 or R. Each group's replicates (a fixed number, not its data rows) are
-    gathered into one sorted array.
+    0 or R. The arrays hold a fixed number of replicates per group.
     """
-    finite = replicates.where(F.col(stat).isNotNull() & ~F.isnan(F.col(stat))
-                              & (F.abs(F.col(stat)) != F.lit(float("inf"))))
-    groups = replicates.select(*by).distinct()
-    sorted_ = finite.groupBy(*by).agg(F.array_sort(F.collect_list(stat)).alias("__t"))
-    agg = groups.join(sorted_, list(by), "left").select(
-        *by, F.coalesce(F.size("__t"), F.lit(0)).alias("__r"), "__t")
+    finite = F.filter(F.col(values), lambda v: v.isNotNull() & ~F.isnan(v)
+                      & (F.abs(v) != F.lit(float("inf"))))
+    agg = arrays.select(*by, F.array_sort(finite).alias("__t")).select(
+        *by, F.size("__t").alias("__r"), "__t")
     r = F.col("__r")
     rp1 = (r + 1).cast("double")
     outs = []
@@ -238,3 +280,14 @@ def percentile_interval(replicates: DataFrame, by: Sequence[str], stat: str = "s
                  .otherwise(interp))
         outs.append(bound.alias(name))
     return agg.select(*by, r.cast("int").alias("replicates"), *outs)
+
+
+def percentile_interval(replicates: DataFrame, by: Sequence[str], stat: str = "statistic",
+                        confidence: float = 0.95) -> DataFrame:
+    """Bootstrap percentile interval per group from replicate rows (see interval_from_arrays).
+
+    Each group's replicates (a fixed number, not its data rows) are gathered
+    into one array.
+    """
+    arrays = replicates.groupBy(*by).agg(F.collect_list(F.col(stat)).alias("__v"))
+    return interval_from_arrays(arrays, by, "__v", confidence)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstat.operators.aggregates import exact_percentiles, pearson
-from pedalstat.operators.binning import band_index, histogram, kernel_density
+from pedalstat.operators.binning import band_index, histogram, kernel_density_arrays
 from pedalstat.operators.inference import anova_from_moments, group_moments, tukey_hsd
 from pedalstat.operators.relational import attach_group_table
-from pedalstat.operators.resampling import bootstrap_correlation, percentile_interval
+from pedalstat.operators.resampling import bootstrap_correlation_arrays, interval_from_arrays
 from pedalstat.plans.cleaning import clean_trips
 from pedalstat.plans.registry import latest_age
 from pedalstat.sources.tables import read_riders
@@ -123,21 +123,27 @@ def route_age_duration_correlation(spark: SparkSession, data_dir: str) -> DataFr
                                     pearson(F.col("age").cast("double"), "duration_min").alias("r"))
 
 
-def route_correlation_bootstrap(spark: SparkSession, data_dir: str,
-                                replicates: int = REPLICATES, seed: int = BOOTSTRAP_SEED) -> DataFrame:
-    """Per route with n >= 2: ``replicates`` seeded bootstrap correlations of age and duration."""
+def route_replicate_arrays(spark: SparkSession, data_dir: str, replicates: int = REPLICATES,
+                           seed: int = BOOTSTRAP_SEED) -> DataFrame:
+    """Per route with n >= 2: the array of its seeded bootstrap correlations."""
     rows = route_rows(spark, data_dir)
     sizes = rows.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2)
     eligible = rows.join(sizes.select(*ROUTE), ROUTE, "left_semi")
-    reps = bootstrap_correlation(eligible.withColumn("age_d", F.col("age").cast("double")),
-                                 ROUTE, "trip_id", "age_d", "duration_min", replicates, seed)
-    return reps.select(*ROUTE, "replicate", "statistic")
+    return bootstrap_correlation_arrays(eligible.withColumn("age_d", F.col("age").cast("double")),
+                                        ROUTE, "trip_id", "age_d", "duration_min", replicates, seed)
+
+
+def route_correlation_bootstrap(spark: SparkSession, data_dir: str,
+                                replicates: int = REPLICATES, seed: int = BOOTSTRAP_SEED) -> DataFrame:
+    """Per route with n >= 2: ``replicates`` seeded bootstrap correlations of age and duration."""
+    arrays = route_replicate_arrays(spark, data_dir, replicates, seed)
+    return arrays.select(*ROUTE, F.posexplode("statistics").alias("__pos", "statistic")).select(
+        *ROUTE, (F.col("__pos") + 1).cast("int").alias("replicate"), "statistic")
 
 
 def route_correlation_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route: r, usable replicates and the 95% bootstrap percentile interval."""
-    reps = route_correlation_bootstrap(spark, data_dir)
-    ci = percentile_interval(reps, ROUTE)
+    ci = interval_from_arrays(route_replicate_arrays(spark, data_dir), ROUTE)
     r = route_age_duration_correlation(spark, data_dir)
     return ci.join(r, ROUTE, "inner").select(*ROUTE, "r", "replicates", "ci_low", "ci_high")
 
@@ -156,8 +162,7 @@ def bootstrap_replicate_density(spark: SparkSession, data_dir: str, points: int
     Each route's group holds its replicates only (a fixed 1,000 values), not
     its trips.
     """
-    reps = route_correlation_bootstrap(spark, data_dir)
-    return kernel_density(reps, "statistic", ROUTE, points)
+    return kernel_density_arrays(route_replicate_arrays(spark, data_dir), "statistics", ROUTE, points)
 
 
 _TRIPS_WITH_AGE_CTE = """

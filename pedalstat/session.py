@@ -50,14 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     created and registered on the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = current
     if not root:
         root = tempfile.mkdtemp(prefix="pedalstat-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not current:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
