@@ -123,6 +123,37 @@ def station_weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame
     return weekday_volume(station_daily_counts(spark, data_dir), by=("station_id",))
 
 
+def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and arrivals per station and hour of day, over the cleaned trips.
+
+    Departures count trips by origin station and hour of start; arrivals by
+    destination station and hour of end (trips without an end time are not
+    arrivals). The intraday shape behind dock capacity planning.
+    """
+    trips = clean_trips(spark, data_dir, ["trip_id", "start_ts", "end_ts", "origin_station_id",
+                                          "dest_station_id"])
+    out = trips.select(F.inline(F.array(
+        F.struct(F.col("origin_station_id").alias("station_id"), F.hour("start_ts").alias("hour"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("dest_station_id").alias("station_id"), F.hour("end_ts").alias("hour"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr")))))
+    return (out.where(F.col("station_id").isNotNull() & F.col("hour").isNotNull())
+            .groupBy("station_id", "hour")
+            .agg(F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals")))
+
+
+def rider_trip_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many riders took k trips in each month: (month, trips, riders).
+
+    Separates commuters from occasional riders. Trips per rider are reduced
+    on the map side, so a very active rider is one row before the shuffle.
+    """
+    trips = distinct_trips(read_bike_trips(spark, data_dir).select("trip_id", "user_id", "start_ts"))
+    per_rider = trips.groupBy(F.month("start_ts").alias("month"), "user_id").agg(
+        F.count(F.lit(1)).alias("trips"))
+    return per_rider.groupBy("month", "trips").agg(F.count(F.lit(1)).alias("riders"))
+
+
 def daily_distinct_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct riders per start date."""
     trips = read_bike_trips(spark, data_dir)
@@ -168,6 +199,13 @@ FROM (SELECT DISTINCT trip_id, CAST(start_ts AS DATE) AS start_date FROM bike_tr
 WHERE NOT EXISTS (SELECT 1 FROM cal WHERE cal.holiday_date = t.start_date)
 """
 
+RIDER_TRIP_FREQUENCY_SQL = """
+SELECT month, trips, COUNT(*) AS riders FROM (
+  SELECT CAST(month(start_ts) AS INTEGER) AS month, user_id, COUNT(*) AS trips
+  FROM (SELECT DISTINCT trip_id, user_id, start_ts FROM bike_trips) GROUP BY 1, 2)
+GROUP BY month, trips
+"""
+
 DAILY_DISTINCT_RIDERS_SQL = """
 SELECT CAST(start_ts AS DATE) AS start_date, COUNT(DISTINCT user_id) AS riders
 FROM bike_trips GROUP BY 1
@@ -186,3 +224,13 @@ SELECT station_id, start_date, COUNT(*) AS trips FROM (
   SELECT trip_id, start_date, dest_station_id AS station_id FROM c WHERE dest_station_id IS NOT NULL)
 GROUP BY station_id, start_date
 """
+
+
+STATION_HOURLY_PROFILE_SQL = "WITH c AS (" + _clean_trips_sql() + """)
+SELECT station_id, hour, SUM(dep) AS departures, SUM(arr) AS arrivals FROM (
+  SELECT origin_station_id AS station_id, CAST(hour(start_ts) AS INTEGER) AS hour, 1 AS dep, 0 AS arr FROM c
+  UNION ALL
+  SELECT dest_station_id, CAST(hour(end_ts) AS INTEGER), 0, 1 FROM c)
+WHERE station_id IS NOT NULL AND hour IS NOT NULL
+GROUP BY station_id, hour
+"""

@@ -33,6 +33,8 @@ CASES = {
     "trips_excluding_holidays": (volume.trips_excluding_holidays, volume.TRIPS_EXCLUDING_HOLIDAYS_SQL),
     "daily_distinct_riders": (volume.daily_distinct_riders, volume.DAILY_DISTINCT_RIDERS_SQL),
     "station_daily_counts": (volume.station_daily_counts, volume.STATION_DAILY_COUNTS_SQL),
+    "station_hourly_profile": (volume.station_hourly_profile, volume.STATION_HOURLY_PROFILE_SQL),
+    "rider_trip_frequency": (volume.rider_trip_frequency, volume.RIDER_TRIP_FREQUENCY_SQL),
     "duration_quantiles": (durations.duration_quantiles, durations.DURATION_QUANTILES_SQL),
     "duration_outliers": (durations.duration_outliers, durations.DURATION_OUTLIERS_SQL),
     "duration_histogram": (durations.duration_histogram, durations.DURATION_HISTOGRAM_SQL),
