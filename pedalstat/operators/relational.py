@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 def attach_group_table(df: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -104,3 +104,21 @@ def last_per_key(df: DataFrame, key: str | Sequence[str], value: str,
 def distinct_count_rows(df: DataFrame, cols: Sequence[str]) -> Column:
     """Number of distinct value combinations, NULL counted as a value."""
     return F.count_distinct(F.struct(*[F.col(c) for c in cols]))
+
+
+def encode_categories(df: DataFrame, column: str, name: str | None = None,
+                      descending: bool = False) -> DataFrame:
+    """Add the 1-based rank of each value among a categorical column's sorted levels.
+
+    NULL gets no level. With ``descending`` the order of levels is reversed.
+    The level table has one row per distinct value and is joined back.
+    """
+    levels = df.select(column).where(F.col(column).isNotNull()).distinct()
+    order = F.col(column).desc() if descending else F.col(column).asc()
+    ranked = levels.select(column, F.dense_rank().over(Window.orderBy(order)).alias(name or f"{column}_level"))
+    return df.join(ranked, column, "left")
+
+
+def slice_row(df: DataFrame, order_cols: Sequence[str], i: int) -> DataFrame:
+    """The i-th row (1-based) in the order of ``order_cols``, which should be unique."""
+    return df.orderBy(*order_cols).offset(i - 1).limit(1)

@@ -1,0 +1,57 @@
+"""Text-file sources: CSV exports, per-year CSV files, JSON record arrays, inline tables.
+
+Readers take any Spark path (local, HDFS, object store) and an explicit
+schema; inference is only a fallback when no schema is given, since it costs
+an extra pass over the data.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                   null_text: str = "NA") -> DataFrame:
+    """A CSV file or folder with a header; empty fields and ``null_text`` are missing.
+
+    A quoted empty string would otherwise survive as '', so empty strings are
+    turned into NULL after the read.
+    """
+    reader = spark.read.option("header", "true").option("nullValue", null_text)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    df = reader.csv(path)
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in strings}) if strings else df
+
+
+def read_yearly_csv(spark: SparkSession, paths_by_year: Mapping[int, str],
+                    schema: T.StructType | None = None, year_column: str = "file_year",
+                    null_text: str = "NA") -> DataFrame:
+    """One CSV read per year, tagged with the year and stacked by column name in year order.
+
+    Files are read separately because a single multi-path CSV read matches
+    columns by position; columns missing from a year become NULL.
+    """
+    parts = [read_csv_table(spark, path, schema, null_text).withColumn(year_column, F.lit(int(year)))
+             for year, path in sorted(paths_by_year.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A JSON document holding an array of objects, one row per object."""
+    reader = spark.read.option("multiLine", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def inline_table(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str) -> DataFrame:
+    """A small table from literal rows, such as a hand-maintained correction list."""
+    return spark.createDataFrame(list(rows), schema)
