@@ -18,11 +18,11 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,12 +69,15 @@ def chunk_draws(n: int, sizes: np.ndarray, chunk: int, replicates: int, seed: in
     return d
 
 
-def chunk_sums(x: np.ndarray, y: np.ndarray, draws: np.ndarray, seed: int, salt: int,
-               chunk: int) -> np.ndarray:
-    """Sums (6, replicates) over the rows drawn from one chunk, ``draws[b]`` for replicate b."""
-    m, replicates = len(x), len(draws)
-    feats = np.stack([np.ones_like(x), x, y, x * x, y * y, x * y], axis=1)
-    out = np.zeros((6, replicates))
+def correlation_features(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Rows' features (m, 6) whose sums give a correlation: 1, x, y, x^2, y^2, xy."""
+    return np.stack([np.ones_like(x), x, y, x * x, y * y, x * y], axis=1)
+
+
+def chunk_sums(feats: np.ndarray, draws: np.ndarray, seed: int, salt: int, chunk: int) -> np.ndarray:
+    """Sums (features, replicates) of the rows drawn from one chunk, ``draws[b]`` for replicate b."""
+    m, replicates = feats.shape[0], len(draws)
+    out = np.zeros((feats.shape[1], replicates))
     step = max(1, BLOCK_CELLS // max(m, 1))
     for b0 in range(0, replicates, step):
         b1 = min(replicates, b0 + step)
@@ -101,61 +104,73 @@ def correlation_from_sums(acc: np.ndarray) -> np.ndarray:
     return np.where(ok, r, np.nan)
 
 
-def _replicate_sums(keys: list[str], replicates: int, seed: int, sizes: dict):
-    """Per task: one row per (group, chunk) with arrays of the six sums over its draws.
+def _replicate_sums(keys: list[str], value_cols: list[str], sum_names: list[str], replicates: int,
+                    seed: int, sizes: dict, features, statistic):
+    """Per task: one row per (group, chunk) with the replicate sums of its draws.
 
-    Rows arrive sorted by (group, chunk, key), so a chunk is contiguous and
-    is gathered across Arrow batches before it is resampled.
+    ``features`` maps the chunk's value columns to a feature matrix whose
+    column sums are wanted; ``statistic``, if given, maps the sums of a
+    whole group (one chunk) to its replicate statistics, which are then
+    emitted instead of the sums. Rows arrive sorted by (group, chunk, key),
+    so a chunk is contiguous and is gathered across Arrow batches before it
+    is resampled.
     """
     import pyarrow as pa
 
     def finish(label, parts):
-        x = np.concatenate([p[0] for p in parts])
-        y = np.concatenate([p[1] for p in parts])
+        vals = [np.concatenate([p[i] for p in parts]) for i in range(len(value_cols))]
         salt, n, chunks, chunk = label[-4], label[-3], label[-2], label[-1]
         if chunks == 1:
-            draws = np.full(replicates, len(x), dtype=np.int64)
+            draws = np.full(replicates, len(vals[0]), dtype=np.int64)
         else:
             draws = chunk_draws(n, np.asarray(sizes[label[:-4] + (salt,)]), chunk, replicates, seed, salt)
-        return label, chunk_sums(x, y, draws, seed, salt, chunk)
+        return label, chunk_sums(features(*vals), draws, seed, salt, chunk)
 
     def emit(done, schema):
-        # whole groups (one chunk) carry only their correlations; split
-        # groups carry only their sums, to be added over chunks
-        whole = np.array([lab[-2] == 1 for lab, _ in done])
+        # with a statistic, whole groups (one chunk) carry only their
+        # statistics and split groups only their sums, added over chunks
+        if statistic is None:
+            whole = np.zeros(len(done), dtype=bool)
+        else:
+            whole = np.array([lab[-2] == 1 for lab, _ in done])
         arrays = [pa.array([lab[i] for lab, _ in done], type=schema.field(i).type)
                   for i in range(len(keys))]
         stacked = np.stack([acc for _, acc in done])
         sum_offsets = pa.array(np.r_[0, np.cumsum(np.where(whole, 0, replicates))].astype(np.int32))
-        for k in range(6):
+        for k in range(stacked.shape[1]):
             flat = stacked[~whole, k, :].reshape(-1)
             arrays.append(pa.ListArray.from_arrays(sum_offsets, pa.array(flat), mask=pa.array(whole)))
-        r = np.stack([correlation_from_sums(acc) for _, acc in done])[whole].reshape(-1)
+        if statistic is None:
+            r = np.zeros(0)
+        else:
+            r = np.stack([statistic(acc) for _, acc in done])[whole].reshape(-1)
         stat_offsets = pa.array(np.r_[0, np.cumsum(np.where(whole, replicates, 0))].astype(np.int32))
         arrays.append(pa.ListArray.from_arrays(stat_offsets, pa.array(r, mask=np.isnan(r)),
                                                mask=pa.array(~whole)))
         return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     def run(batches):
-        label, parts, schema, done = None, [], None, []
+        label, parts, done, schema = None, [], [], None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             if schema is None:
                 schema = pa.schema([*(batch.schema.field(k) for k in keys),
-                                    *(pa.field(name, pa.list_(pa.float64())) for name in _SUMS),
+                                    *(pa.field(name, pa.list_(pa.float64())) for name in sum_names),
                                     pa.field("statistics", pa.list_(pa.float64()))])
-            cols = {k: batch.column(k).to_numpy(zero_copy_only=False) for k in keys}
-            x = batch.column("__x").to_numpy(zero_copy_only=False).astype(float)
-            y = batch.column("__y").to_numpy(zero_copy_only=False).astype(float)
+            # (group hash, size, chunk count, chunk) identify a chunk; they
+            # are never NULL, unlike the group keys themselves
+            marks = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys[-4:]]
+            vals = [batch.column(v).to_numpy(zero_copy_only=False).astype(float) for v in value_cols]
             n = batch.num_rows
             change = np.zeros(n, dtype=bool)
             change[0] = True
-            for k in keys:
-                change[1:] |= cols[k][1:] != cols[k][:-1]
+            for m in marks:
+                change[1:] |= m[1:] != m[:-1]
             starts = np.r_[np.flatnonzero(change), n]
-            for a, b in zip(starts[:-1], starts[1:]):
-                here = tuple(cols[k][a].item() for k in keys)
+            firsts = pa.array(starts[:-1])
+            labels = list(zip(*[batch.column(k).take(firsts).to_pylist() for k in keys]))
+            for (a, b), here in zip(zip(starts[:-1], starts[1:]), labels):
                 if label is not None and here != label:
                     done.append(finish(label, parts))
                     parts = []
@@ -163,7 +178,7 @@ def _replicate_sums(keys: list[str], replicates: int, seed: int, sizes: dict):
                         yield emit(done, schema)
                         done = []
                 label = here
-                parts.append((x[a:b], y[a:b]))
+                parts.append([v[a:b] for v in vals])
         if label is not None:
             done.append(finish(label, parts))
         if done:
@@ -171,6 +186,48 @@ def _replicate_sums(keys: list[str], replicates: int, seed: int, sizes: dict):
     return run
 
 
+def _resample(base: DataFrame, by: list[str], key: str, value_cols: list[str], sum_names: list[str],
+              features, statistic, replicates: int, seed: int, chunk_rows: int,
+              split: bool | None = None) -> DataFrame:
+    """Cluster rows into (group, chunk), resample each chunk, return its sums or statistics.
+
+    ``base`` holds by, key and value columns with no NULLs, and may already
+    carry the group size as ``__n``. Returns one row per (group, chunk): by,
+    __chunks, the sum arrays and ``statistics``.
+    """
+    if "__n" not in base.columns:
+        base = base.join(base.groupBy(*by).agg(F.count(F.lit(1)).alias("__n")), by)
+    rows = base.withColumn("__chunks", F.ceil(F.col("__n") / F.lit(float(chunk_rows))).cast("long")).select(
+        *by, key, *value_cols, F.xxhash64(*[F.col(c) for c in by]).alias("__salt"), "__n", "__chunks",
+        F.pmod(F.xxhash64(F.col(key)), F.col("__chunks")).alias("__chunk"))
+    if split is not None:
+        rows = rows.where(F.col("__chunks") > 1) if split else rows.where(F.col("__chunks") == 1)
+    keys = [*by, "__salt", "__n", "__chunks", "__chunk"]
+    # Chunk sizes of groups spread over several chunks: one small row per
+    # chunk, shipped to the tasks so each can split the draws among chunks.
+    split_sizes = (rows.where(F.col("__chunks") > 1)
+                   .groupBy(*by, "__salt", "__chunk").agg(F.count(F.lit(1)).alias("__m")))
+    sizes: dict = {}
+    for row in split_sizes.collect():
+        label = tuple(row[c] for c in by) + (row["__salt"],)
+        sizes.setdefault(label, {})[row["__chunk"]] = row["__m"]
+    sizes = {k: [v.get(i, 0) for i in range(max(v) + 1)] for k, v in sizes.items()}
+    clustered = (rows.repartition(*[F.col(c) for c in by], F.col("__chunk"))
+                 .sortWithinPartitions(*keys, key))
+    schema = T.StructType([*(rows.schema[c] for c in keys),
+                           *(T.StructField(n, T.ArrayType(T.DoubleType())) for n in sum_names),
+                           T.StructField("statistics", T.ArrayType(T.DoubleType()))])
+    fn = _replicate_sums(keys, value_cols, sum_names, replicates, seed, sizes, features, statistic)
+    return clustered.mapInArrow(fn, schema)
+
+
+def _sum_over_chunks(partial: DataFrame, by: list[str], sum_names: list[str]) -> DataFrame:
+    """Per (group, replicate): the sums added over the group's chunks."""
+    per_rep = partial.select(*by, F.posexplode(F.arrays_zip(*sum_names)).alias("__pos", "__s"))
+    return per_rep.groupBy(*by, (F.col("__pos") + 1).alias("replicate")).agg(
+        *[F.sum(f"__s.{n}").alias(n) for n in sum_names])
+
+
 def _correlation(w, sx, sy, sxx, syy, sxy):
     """Pearson correlation from weighted sums of centred values; NULL if a side is constant."""
     cxx = sxx - sx * sx / w
@@ -200,42 +257,56 @@ def bootstrap_correlation_arrays(df: DataFrame, by: Sequence[str], key: str, x:
     base = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*by, key, x, y)
     checkpoint_root(base.sparkSession)
     base = base.checkpoint(eager=True)
-    groups = base.groupBy(*by).agg(F.avg(x).alias("__mx"), F.avg(y).alias("__my"),
-                                   F.count(F.lit(1)).alias("__n"))
-    groups = groups.withColumn("__chunks", F.ceil(F.col("__n") / F.lit(float(chunk_rows))).cast("long"))
-    centred = base.join(groups, by).select(
-        *by, key, (F.col(x) - F.col("__mx")).alias("__x"), (F.col(y) - F.col("__my")).alias("__y"),
-        F.xxhash64(*[F.col(c) for c in by]).alias("__salt"), "__n", "__chunks",
-        F.pmod(F.xxhash64(F.col(key)), F.col("__chunks")).alias("__chunk"))
-    keys = [*by, "__salt", "__n", "__chunks", "__chunk"]
-    # Chunk sizes of groups spread over several chunks: one small row per
-    # chunk, shipped to the tasks so each can split the draws among chunks.
-    split_sizes = (centred.where(F.col("__chunks") > 1)
-                   .groupBy(*by, "__salt", "__chunk").agg(F.count(F.lit(1)).alias("__m")))
-    sizes: dict = {}
-    for row in split_sizes.collect():
-        label = tuple(row[c] for c in by) + (row["__salt"],)
-        sizes.setdefault(label, {})[row["__chunk"]] = row["__m"]
-    sizes = {k: [v.get(i, 0) for i in range(max(v) + 1)] for k, v in sizes.items()}
-    clustered = (centred.repartition(*[F.col(c) for c in keys[:len(by)]], F.col("__chunk"))
-                 .sortWithinPartitions(*keys, key))
-    schema = T.StructType([*(centred.schema[c] for c in keys),
-                           *(T.StructField(n, T.ArrayType(T.DoubleType())) for n in _SUMS),
-                           T.StructField("statistics", T.ArrayType(T.DoubleType()))])
-    partial = clustered.mapInArrow(_replicate_sums(keys, replicates, seed, sizes), schema)
-    # A group in one chunk is complete in its task, which computed its
-    # correlations already. Only split groups are summed over chunks.
-    whole = partial.where(F.col("__chunks") == 1).select(*by, "statistics")
-    per_rep = partial.where(F.col("__chunks") > 1).select(
-        *by, F.posexplode(F.arrays_zip(*_SUMS)).alias("__pos", "__s"))
-    summed = per_rep.groupBy(*by, "__pos").agg(*[F.sum(f"__s.{n}").alias(n) for n in _SUMS])
-    split = (summed.select(*by, F.struct("__pos", _correlation(*[F.col(n) for n in _SUMS]).alias("r"))
+    means = base.groupBy(*by).agg(F.avg(x).alias("__mx"), F.avg(y).alias("__my"),
+                                  F.count(F.lit(1)).alias("__n"))
+    centred = base.join(means, by).select(
+        *by, key, (F.col(x) - F.col("__mx")).alias("__x"), (F.col(y) - F.col("__my")).alias("__y"), "__n")
+    # A group in one chunk is complete in its task, which computes its
+    # correlations directly. Only split groups are summed over chunks.
+    def part(split):
+        return _resample(centred, by, key, ["__x", "__y"], _SUMS, correlation_features,
+                         correlation_from_sums, replicates, seed, chunk_rows, split)
+    whole = part(False).select(*by, "statistics")
+    summed = _sum_over_chunks(part(True), by, _SUMS)
+    split = (summed.select(*by, F.struct("replicate", _correlation(*[F.col(n) for n in _SUMS]).alias("r"))
                            .alias("__e"))
              .groupBy(*by).agg(F.array_sort(F.collect_list("__e")).alias("__es"))
              .select(*by, F.transform("__es", lambda e: e["r"]).alias("statistics")))
     return whole.unionByName(split)
 
 
+def bootstrap_statistic(df: DataFrame, by: Sequence[str], key: str, features: dict[str, Column],
+                        statistic: Callable[[dict[str, Column]], Column], replicates: int = 1000,
+                        seed: int = 0, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Bootstrap any statistic computable from sums of per-row features.
+
+    ``features`` names numeric Column expressions (rows where one is NULL
+    are left out). Each replicate resamples exactly n rows per group, as in
+    :func:`bootstrap_correlation_arrays`. ``statistic`` receives a dict with
+    ``n`` (the resample size) and ``sum_<name>`` for every feature, as
+    Columns, and returns the statistic's Column, for example
+    ``lambda s: s["sum_x"] / s["n"]`` for a mean. Returns (by..., replicate,
+    statistic).
+    """
+    by = list(by)
+    names = list(features)
+    cols = [f"__f{i}" for i in range(len(names))]
+    base = df.select(*by, key, *[features[n].cast("double").alias(c) for n, c in zip(names, cols)])
+    for c in cols:
+        base = base.where(F.col(c).isNotNull())
+    sum_names = ["n", *[f"sum_{n}" for n in names]]
+
+    def feats(*vals):
+        return np.stack([np.ones_like(vals[0]), *vals], axis=1)
+
+    partial = _resample(base, by, key, cols, [f"__s{i}" for i in range(len(sum_names))], feats, None,
+                        replicates, seed, chunk_rows)
+    summed = _sum_over_chunks(partial, by, [f"__s{i}" for i in range(len(sum_names))])
+    env = {name: F.col(f"__s{i}") for i, name in enumerate(sum_names)}
+    return summed.select(*by, F.col("replicate").cast("int").alias("replicate"),
+                         statistic(env).alias("statistic"))
+
+
 def bootstrap_correlation(df: DataFrame, by: Sequence[str], key: str, x: str, y: str,
                           replicates: int = 1000, seed: int = 0,
                           chunk_rows: int = CHUNK_ROWS) -> DataFrame:

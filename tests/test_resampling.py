@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pedalstat.operators.resampling import bootstrap_correlation, chunk_draws, chunk_sums, percentile_interval
+from pedalstat.operators.resampling import (
+    bootstrap_correlation,
+    chunk_draws,
+    chunk_sums,
+    correlation_features,
+    percentile_interval,
+)
 from pedalstat.operators.sampling import sample_exact
 
 
@@ -56,7 +62,7 @@ def test_chunk_sums_count_every_draw():
     x = np.array([1.0, 2.0, 3.0])
     y = np.array([0.5, -1.0, 2.0])
     draws = np.array([3, 3, 0, 7])
-    out = chunk_sums(x, y, draws, seed=1, salt=2, chunk=0)
+    out = chunk_sums(correlation_features(x, y), draws, seed=1, salt=2, chunk=0)
     assert (out[0] == draws).all()
     # every drawn value is one of the rows, so sums lie within n * [min, max]
     assert (out[1] <= draws * 3.0 + 1e-12).all() and (out[1] >= draws * 1.0 - 1e-12).all()
@@ -122,3 +128,22 @@ def test_sample_exact_size_and_stability(spark):
     shares = s1.groupBy("weekday").count().toPandas().set_index("weekday")["count"] / 1200
     se = math.sqrt((1 / 7) * (6 / 7) / 1200)
     assert (abs(shares - 1 / 7) <= 4 * se).all()
+
+
+def test_bootstrap_custom_statistic_mean(spark):
+    from pedalstat.operators.resampling import bootstrap_statistic
+
+    rng = np.random.default_rng(8)
+    vals = rng.exponential(10, size=400)
+    rows = [("a", i, float(v)) for i, v in enumerate(vals)] + [("b", 1000, 3.0), ("b", 1001, None)]
+    df = spark.createDataFrame(rows, "g string, k long, v double")
+    out = bootstrap_statistic(df, ["g"], "k", {"v": F.col("v")}, lambda s: s["sum_v"] / s["n"], 500, 2)
+    pdf = out.toPandas()
+    assert (pdf.groupby("g").size() == 500).all()
+    a = pdf[pdf.g == "a"].statistic
+    assert abs(a.mean() - vals.mean()) < 0.1 * vals.std() / math.sqrt(400) * 10
+    assert abs(a.std() / (vals.std(ddof=1) / math.sqrt(400)) - 1) < 0.15
+    assert (pdf[pdf.g == "b"].statistic == 3.0).all()
+    split = bootstrap_statistic(df, ["g"], "k", {"v": F.col("v")}, lambda s: s["n"], 50, 2, chunk_rows=64)
+    # every replicate of a group split over chunks still draws exactly n rows
+    assert set(split.where(F.col("g") == "a").toPandas().statistic) == {400.0}
