@@ -212,7 +212,11 @@ def _resample(base: DataFrame, by: list[str], key: str, value_cols: list[str], s
         label = tuple(row[c] for c in by) + (row["__salt"],)
         sizes.setdefault(label, {})[row["__chunk"]] = row["__m"]
     sizes = {k: [v.get(i, 0) for i in range(max(v) + 1)] for k, v in sizes.items()}
-    clustered = (rows.repartition(*[F.col(c) for c in by], F.col("__chunk"))
+    # The rows are narrow but the resampling is CPU-heavy, so the shuffle
+    # keeps its full partition count (an explicit count is not coalesced by
+    # adaptive execution) and every core gets a share of the chunks.
+    parts = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = (rows.repartition(parts, *[F.col(c) for c in by], F.col("__chunk"))
                  .sortWithinPartitions(*keys, key))
     schema = T.StructType([*(rows.schema[c] for c in keys),
                            *(T.StructField(n, T.ArrayType(T.DoubleType())) for n in sum_names),
