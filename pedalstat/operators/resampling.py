@@ -232,6 +232,12 @@ def _sum_over_chunks(partial: DataFrame, by: list[str], sum_names: list[str]) ->
         *[F.sum(f"__s.{n}").alias(n) for n in sum_names])
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder, cutting its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _correlation(w, sx, sy, sxx, syy, sxy):
     """Pearson correlation from weighted sums of centred values; NULL if a side is constant."""
     cxx = sxx - sx * sx / w
@@ -244,7 +250,7 @@ def _correlation(w, sx, sy, sxx, syy, sxy):
 
 def bootstrap_correlation_arrays(df: DataFrame, by: Sequence[str], key: str, x: str, y: str,
                                  replicates: int = 1000, seed: int = 0,
-                                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                                 chunk_rows: int = CHUNK_ROWS, materialize: bool = True) -> DataFrame:
     """Bootstrap replicates of the Pearson correlation of x and y, one array per group.
 
     Returns (by..., statistics) where ``statistics`` holds the replicates in
@@ -252,15 +258,17 @@ def bootstrap_correlation_arrays(df: DataFrame, by: Sequence[str], key: str, x:
     exactly n rows of the group (n its rows with both values) with
     replacement. A group's chunk count is ceil(n / chunk_rows) and rows go
     to chunks by a hash of ``key``, which must be unique. Values are centred
-    on the group means for numerical stability.
+    on the group means for numerical stability. The input is materialised
+    once in the checkpoint folder unless ``materialize`` is false (when the
+    caller has done so already).
     """
     by = list(by)
-    # The input is materialised once in the checkpoint folder: the group
-    # figures, the chunk sizes and the resampling all read it, and a lost
-    # executor later re-runs only the resampling, not the upstream job.
+    # The group figures, the chunk sizes and the resampling all read the
+    # input, and a lost executor later re-runs only the resampling, not the
+    # upstream job.
     base = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*by, key, x, y)
-    checkpoint_root(base.sparkSession)
-    base = base.checkpoint(eager=True)
+    if materialize:
+        base = materialized(base)
     means = base.groupBy(*by).agg(F.avg(x).alias("__mx"), F.avg(y).alias("__my"),
                                   F.count(F.lit(1)).alias("__n"))
     centred = base.join(means, by).select(

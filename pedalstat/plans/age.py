@@ -9,7 +9,7 @@ from pedalstat.operators.aggregates import exact_percentiles, pearson
 from pedalstat.operators.binning import band_index, histogram, kernel_density_arrays
 from pedalstat.operators.inference import anova_from_moments, group_moments, tukey_hsd
 from pedalstat.operators.relational import attach_group_table
-from pedalstat.operators.resampling import bootstrap_correlation_arrays, interval_from_arrays
+from pedalstat.operators.resampling import bootstrap_correlation_arrays, interval_from_arrays, materialized
 from pedalstat.plans.cleaning import clean_trips
 from pedalstat.plans.registry import latest_age
 from pedalstat.sources.tables import read_riders
@@ -60,7 +60,8 @@ def banded_trips(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
     The breaks are a one-row table (at most 11 values) broadcast to every task.
     """
-    with_age = trips_with_age(spark, data_dir)
+    # read twice (for the breaks and for the bands), so materialised once
+    with_age = materialized(trips_with_age(spark, data_dir))
     breaks_row = decile_breaks(with_age)
     breaks = F.col("breaks")
     idx = band_index(F.col("age"), breaks, len(DECILES))
@@ -124,13 +125,18 @@ def route_age_duration_correlation(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def route_replicate_arrays(spark: SparkSession, data_dir: str, replicates: int = REPLICATES,
-                           seed: int = BOOTSTRAP_SEED) -> DataFrame:
-    """Per route with n >= 2: the array of its seeded bootstrap correlations."""
-    rows = route_rows(spark, data_dir)
+                           seed: int = BOOTSTRAP_SEED, rows: DataFrame | None = None) -> DataFrame:
+    """Per route with n >= 2: the array of its seeded bootstrap correlations.
+
+    ``rows`` may pass route rows that are already materialised.
+    """
+    given = rows is not None
+    rows = rows if given else route_rows(spark, data_dir)
     sizes = rows.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2)
     eligible = rows.join(sizes.select(*ROUTE), ROUTE, "left_semi")
     return bootstrap_correlation_arrays(eligible.withColumn("age_d", F.col("age").cast("double")),
-                                        ROUTE, "trip_id", "age_d", "duration_min", replicates, seed)
+                                        ROUTE, "trip_id", "age_d", "duration_min", replicates, seed,
+                                        materialize=not given)
 
 
 def route_correlation_bootstrap(spark: SparkSession, data_dir: str,
@@ -143,8 +149,9 @@ def route_correlation_bootstrap(spark: SparkSession, data_dir: str,
 
 def route_correlation_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route: r, usable replicates and the 95% bootstrap percentile interval."""
-    ci = interval_from_arrays(route_replicate_arrays(spark, data_dir), ROUTE)
-    r = route_age_duration_correlation(spark, data_dir)
+    rows = materialized(route_rows(spark, data_dir))
+    ci = interval_from_arrays(route_replicate_arrays(spark, data_dir, rows=rows), ROUTE)
+    r = rows.groupBy(*ROUTE).agg(pearson(F.col("age").cast("double"), "duration_min").alias("r"))
     return ci.join(r, ROUTE, "inner").select(*ROUTE, "r", "replicates", "ci_low", "ci_high")
 
 
