@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalstat.functions.columns import duration_minutes, duration_outcome, weekday_number
 from pedalstat.operators.relational import apply_station_fixes
+from pedalstat.session import new_work_dir
 from pedalstat.sources.tables import TRIP_COLUMNS, read_bike_trips, read_station_fixes
 
 CLEAN_TRIP_COLUMNS = [
@@ -76,7 +77,7 @@ def clean_trips(spark: SparkSession, data_dir: str, columns: list[str] | None =
 
 
 def write_clean_trips(spark: SparkSession, data_dir: str, out_path: str,
-                      mode: str = "overwrite") -> None:
+                      mode: str = "errorifexists") -> None:
     """Write the cleaned trip table as Parquet, partitioned by start month.
 
     Downstream jobs then read only the months and columns they need.
@@ -178,17 +179,17 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_trip_quarantine(spark: SparkSession, data_dir: str, usable_path: str,
-                          quarantine_path: str, mode: str = "overwrite") -> None:
+                          quarantine_path: str, mode: str = "errorifexists") -> None:
     """Write usable cleaned trips and, separately, quarantined trips with their reason.
 
-    The tagged table is written once to a staging folder under the usable
-    path's parent and both outputs are read from it, so the cleaning runs
-    once and an executor loss re-runs only the lost tasks of a stage.
+    The tagged table is written once to a fresh folder under the session's
+    checkpoint root and both outputs are read from it, so the cleaning runs
+    once. Existing output paths are refused unless ``mode`` says otherwise.
     """
     trips = clean_trips(spark, data_dir)
     tagged = trips.withColumn("reason", trip_quarantine_reason(trips))
-    staging = usable_path.rstrip("/") + "__tagged"
-    tagged.write.mode("overwrite").parquet(staging)
+    staging = new_work_dir(spark, "trip_quarantine")
+    tagged.write.parquet(staging)
     staged = spark.read.parquet(staging)
     staged.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(usable_path)
     staged.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pedalstat.functions.columns import date_format_name, parse_date_formats
 from pedalstat.operators.binning import fixed_band_lower
 from pedalstat.operators.relational import last_per_key
+from pedalstat.session import new_work_dir
 from pedalstat.sources.tables import read_bike_trips, read_riders
 
 REGISTRY_COLUMNS = ["rider_id", "sex", "age", "signup_date", "file_year", "line_no"]
@@ -40,7 +41,7 @@ def load_rider_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_rider_registry(spark: SparkSession, data_dir: str, out_path: str,
-                         mode: str = "overwrite") -> None:
+                         mode: str = "errorifexists") -> None:
     """Write the parsed registry, partitioned by yearly file."""
     load_rider_registry(spark, data_dir).write.mode(mode).partitionBy("file_year").parquet(out_path)
 
@@ -94,12 +95,12 @@ def quarantine_rider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_rider_quarantine(spark: SparkSession, data_dir: str, clean_path: str,
-                           quarantine_path: str, mode: str = "overwrite") -> None:
+                           quarantine_path: str, mode: str = "errorifexists") -> None:
     """Write clean registry lines and, separately, quarantined lines with their reason."""
     reg = load_rider_registry(spark, data_dir).dropDuplicates(["file_year", "line_no"])
     tagged = reg.withColumn("reason", rider_quarantine_reason())
-    staging = clean_path.rstrip("/") + "__tagged"
-    tagged.write.mode("overwrite").parquet(staging)
+    staging = new_work_dir(spark, "rider_quarantine")
+    tagged.write.parquet(staging)
     staged = spark.read.parquet(staging)
     staged.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(clean_path)
     staged.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)
