@@ -101,11 +101,6 @@ def last_per_key(df: DataFrame, key: str | Sequence[str], value: str,
     return df.groupBy(*keys).agg(F.max_by(F.col(value), order).alias(alias or value))
 
 
-def distinct_count_rows(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Number of distinct value combinations, NULL counted as a value."""
-    return F.count_distinct(F.struct(*[F.col(c) for c in cols]))
-
-
 def encode_categories(df: DataFrame, column: str, name: str | None = None,
                       descending: bool = False) -> DataFrame:
     """Add the 1-based rank of each value among a categorical column's sorted levels.

@@ -16,7 +16,6 @@ replicate.
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Callable, Sequence
 

@@ -13,6 +13,7 @@ from pedalstat.operators.profile import (
     missing_patterns,
     summary_numeric,
     summary_temporal,
+    value_counts,
 )
 from pedalstat.operators.relational import apply_station_fixes
 from pedalstat.plans.cleaning import clean_trips, distinct_trips
@@ -79,7 +80,7 @@ def approx_trip_summary_temporal(spark: SparkSession, data_dir: str) -> DataFram
 def trip_summary_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips per gender level (NULL a level of its own)."""
     trips = distinct_trips(read_bike_trips(spark, data_dir).select("trip_id", "user_gender"))
-    return trips.groupBy(F.col("user_gender").alias("level")).agg(F.count(F.lit(1)).alias("trips"))
+    return value_counts(trips, "user_gender", "trips").withColumnRenamed("user_gender", "level")
 
 
 _DURATION_SQL = ("CASE WHEN regexp_extract(duration_raw, '[0-9]{2}:[0-9]{2}:[0-9]{2}') = '' THEN NULL "

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pedalstat.functions.columns import date_format_name, parse_date_formats
 from pedalstat.operators.binning import fixed_band_lower
+from pedalstat.operators.profile import conflicting_values
 from pedalstat.operators.relational import last_per_key
 from pedalstat.session import new_work_dir
 from pedalstat.sources.tables import read_bike_trips, read_riders
@@ -58,10 +59,8 @@ def rider_latest_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_rider_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Riders recorded with at least two distinct ages (NULL is a value of its own)."""
-    riders = read_riders(spark, data_dir)
-    return (riders.select("rider_id", "age").distinct()
-            .groupBy("rider_id").agg(F.count(F.lit(1)).alias("distinct_ages"))
-            .where(F.col("distinct_ages") > 1))
+    conflicts = conflicting_values(read_riders(spark, data_dir), "rider_id", "age")
+    return conflicts.withColumnRenamed("distinct_values", "distinct_ages")
 
 
 def orphan_rider_count(spark: SparkSession, data_dir: str) -> DataFrame:

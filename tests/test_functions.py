@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from pedalstat.functions.columns import (
     date_format_name,
@@ -74,3 +73,22 @@ def test_speed_zero_duration_is_null(spark):
     df = spark.createDataFrame([(3000, 15.0), (3000, 0.0), (None, 10.0)], "m long, d double")
     got = [r[0] for r in df.select(speed_kmh("m", "d")).collect()]
     assert got[0] == pytest.approx(12.0) and got[1] is None and got[2] is None
+
+
+def test_calendar_labels_and_text(spark):
+    from pedalstat.functions.columns import concat_text, month_label, weekday_label
+
+    df = spark.createDataFrame([(dt.datetime(2018, 5, 13, 10), 7, None)], "ts timestamp_ntz, a int, b string")
+    row = df.select(month_label("ts").alias("m"), weekday_label("ts").alias("w"),
+                    weekday_label("ts", ["do", "lu", "ma", "mi", "ju", "vi", "sa"]).alias("w2"),
+                    concat_text("a", "b").alias("t")).first()
+    assert (row.m, row.w, row.w2, row.t) == ("May", "Sunday", "do", "7NA")
+
+
+def test_stack_registry_files_by_name(spark):
+    from pedalstat.plans.registry import stack_registry_files
+
+    a = spark.createDataFrame([(1, 30, 2015)], "rider_id long, age int, file_year int")
+    b = spark.createDataFrame([(2016, "F", 2)], "file_year int, sex string, rider_id long")
+    rows = sorted(tuple(r) for r in stack_registry_files([a, b]).collect())
+    assert rows == [(1, 30, 2015, None), (2, None, 2016, "F")]

@@ -4,7 +4,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from pedalstat.operators.relational import encode_categories, slice_row
 from pedalstat.sources.files import inline_table, read_csv_table, read_json_records, read_yearly_csv
