@@ -44,6 +44,21 @@ def read_yearly_csv(spark: SparkSession, paths_by_year: Mapping[int, str],
     return out
 
 
+def read_yearly_tables(spark: SparkSession, paths_by_year: Mapping[int, str], schema: T.StructType,
+                       year_column: str = "file_year", fmt: str = "parquet") -> DataFrame:
+    """One read per yearly file in any Spark format, tagged with the year, stacked by name.
+
+    Each file is read with the declared schema; a year column already in the
+    schema is overwritten with the year the file stands for.
+    """
+    parts = [spark.read.schema(schema).format(fmt).load(path).withColumn(year_column, F.lit(int(year)))
+             for year, path in sorted(paths_by_year.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A JSON document holding an array of objects, one row per object."""
     reader = spark.read.option("multiLine", "true")

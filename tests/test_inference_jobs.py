@@ -162,3 +162,22 @@ def test_bootstrap_outputs_agree(spark, small_dir):
     dens = hist.groupby(["origin_station_id", "dest_station_id"]).apply(
         lambda g: (g.density * 0.008).sum(), include_groups=False)
     assert np.allclose(dens.reindex(finite.index), 1.0)
+
+
+def test_approximate_temporal_quartiles_within_rank_bound(spark, medium_dir):
+    from pedalstat.plans import quality
+
+    got = {r.column_name: r for r in quality.approx_trip_summary_temporal(spark, medium_dir).collect()}
+    exact = {r.column_name: r for r in quality.trip_summary_temporal(spark, medium_dir).collect()}
+    d = duck(medium_dir, f"SELECT start_ts, end_ts, exported_at, CAST(start_date AS TIMESTAMP) AS start_date "
+                         f"FROM ({CLEAN_TRIPS_SQL})")
+    for col in ["start_ts", "end_ts", "exported_at", "start_date"]:
+        vals = np.sort(d[col].dropna().astype("datetime64[s]").to_numpy())
+        n = len(vals)
+        for name in ("min", "max", "mean", "missing"):
+            assert got[col][name] == exact[col][name]
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            v = np.datetime64(got[col][name], "s")
+            lo, hi = np.searchsorted(vals, v, "left") + 1, np.searchsorted(vals, v, "right")
+            assert hi >= lo, (col, name)
+            assert lo - 0.001 * n <= p * n <= hi + 0.001 * n

@@ -4,9 +4,16 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 
 from pedalstat.operators.relational import encode_categories, slice_row
-from pedalstat.sources.files import inline_table, read_csv_table, read_json_records, read_yearly_csv
+from pedalstat.sources.files import (
+    inline_table,
+    read_csv_table,
+    read_json_records,
+    read_yearly_csv,
+    read_yearly_tables,
+)
 from pedalstat.sources.tables import PUBLIC_HOLIDAYS_SCHEMA, RIDERS_SCHEMA, read_public_holidays, read_riders
 
 
@@ -57,3 +64,16 @@ def test_inline_table_levels_and_slice(spark):
     rev = {r.i: r.g_level for r in encode_categories(df, "g", descending=True).collect()}
     assert rev[2] == 3 and rev[5] == 1
     assert slice_row(df, ["i"], 3).first().i == 3
+
+
+def test_yearly_parquet_files_give_the_registry(spark, small_dir):
+    riders = read_riders(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="run-")
+    paths = {}
+    for year in (2015, 2016, 2017, 2018):
+        path = os.path.join(folder, f"riders_{year}")
+        riders.where(F.col("file_year") == year).drop("file_year").write.parquet(path)
+        paths[year] = path
+    schema = RIDERS_SCHEMA
+    back = read_yearly_tables(spark, paths, schema).select(*riders.columns)
+    assert back.exceptAll(riders).count() == 0 and riders.exceptAll(back).count() == 0
