@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pedalstat.plans import age, durations, routes, volume
 from pedalstat.plans.cleaning import CLEAN_TRIPS_SQL
-from tests import stat_reference as R
+from tests import plain_stats as R
 from tests.duck import TABLES
 
 
