@@ -152,6 +152,22 @@ def route_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("q")[2].alias("q3"))
 
 
+def route_duration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and start month: trips with a duration and their duration quartiles.
+
+    Shows seasonal slowdowns on each route. Quartiles interpolate (position
+    1 + (n-1)p) and are exact; durations are whole seconds, so each group's
+    set of distinct values stays bounded.
+    """
+    trips = clean_trips(spark, data_dir, ["trip_id", *STATION_PAIR, "start_date", "duration_min"]).where(
+        F.col("origin_station_id").isNotNull() & F.col("dest_station_id").isNotNull()
+        & F.col("duration_min").isNotNull())
+    agg = trips.groupBy(*STATION_PAIR, F.month("start_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"), exact_percentiles("duration_min", (0.25, 0.5, 0.75)).alias("q"))
+    return agg.select(*STATION_PAIR, "month", "trips", F.col("q")[0].alias("q1"),
+                      F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+
+
 # A routing client maps a batch of routes (the six key columns) to reply
 # texts, one per route, in the same order.
 RoutingClient = Callable[[pd.DataFrame], pd.Series]
@@ -252,6 +268,15 @@ SELECT lookup_id, origin_station_id, origin_lon, origin_lat, dest_station_id, de
 FROM route_lookups
 """
 
+ROUTE_DURATION_BY_MONTH_SQL = """
+WITH c AS (""" + __import__("pedalstat.plans.cleaning", fromlist=["CLEAN_TRIPS_SQL"]).CLEAN_TRIPS_SQL + """)
+SELECT origin_station_id, dest_station_id, CAST(month(start_date) AS INTEGER) AS month, COUNT(*) AS trips,
+  quantile_cont(duration_min, 0.25) AS q1, quantile_cont(duration_min, 0.5) AS median,
+  quantile_cont(duration_min, 0.75) AS q3
+FROM c WHERE origin_station_id IS NOT NULL AND dest_station_id IS NOT NULL AND duration_min IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 ROUTE_DURATION_SUMMARY_SQL = _CLEAN_TRIPS_CTE + """
 SELECT origin_station_id, dest_station_id, COUNT(*) AS trips, COUNT(duration_min) AS with_duration,
   COUNT(*) FILTER (WHERE duration_min > 15) AS over_15,

@@ -54,14 +54,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     created and registered on the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # a remote (Spark Connect) session reads the folder from its conf only
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
     if not root:
         root = current
     if not root:
         root = tempfile.mkdtemp(prefix="pedalstat-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not current:
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and not current:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -47,6 +47,7 @@ CASES = {
     "rider_mean_speed": (routes.rider_mean_speed, routes.RIDER_MEAN_SPEED_SQL),
     "route_mean_speed": (routes.route_mean_speed, routes.ROUTE_MEAN_SPEED_SQL),
     "route_duration_summary": (routes.route_duration_summary, routes.ROUTE_DURATION_SUMMARY_SQL),
+    "route_duration_by_month": (routes.route_duration_by_month, routes.ROUTE_DURATION_BY_MONTH_SQL),
     "trips_with_age": (age.trips_with_age, age.TRIPS_WITH_AGE_SQL),
     "age_decile_breaks": (age.age_decile_breaks, age.AGE_DECILE_BREAKS_SQL),
     "age_band_trip_counts": (age.age_band_trip_counts, age.AGE_BAND_TRIP_COUNTS_SQL),
