@@ -151,10 +151,15 @@ def _kde_arrays(points: int):
             else:
                 # equal values share one kernel term, weighted by their count
                 uniq, counts = np.unique(v, return_counts=True)
+                weights = counts.astype(float)
                 dens = np.empty(points)
+                scale = -0.5 / (bw * bw)
                 for start in range(0, points, 128):
-                    z = (grid[start:start + 128, None] - uniq[None, :]) / bw
-                    dens[start:start + 128] = (np.exp(-0.5 * z * z) * counts).sum(axis=1)
+                    z = np.subtract.outer(grid[start:start + 128], uniq)
+                    np.square(z, out=z)
+                    z *= scale
+                    np.exp(z, out=z)
+                    dens[start:start + 128] = z @ weights
                 dens = dens / (m * bw * math.sqrt(2.0 * math.pi))
             xs.append(grid.tolist())
             ds.append([None if not math.isfinite(d) else float(d) for d in dens])
