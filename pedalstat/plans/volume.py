@@ -142,6 +142,28 @@ def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals")))
 
 
+def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day: departures, arrivals and net flow (arrivals minus departures).
+
+    Departures count cleaned trips by origin station and start date, arrivals
+    by destination station and the date of the trip's end; trips without an
+    end time are not arrivals. Stations that gain or lose bikes day after day
+    need rebalancing.
+    """
+    trips = clean_trips(spark, data_dir, ["trip_id", "start_date", "end_ts", "origin_station_id",
+                                          "dest_station_id"])
+    moves = trips.select(F.inline(F.array(
+        F.struct(F.col("origin_station_id").alias("station_id"), F.col("start_date").alias("day"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("dest_station_id").alias("station_id"), F.to_date("end_ts").alias("day"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr")))))
+    counts = (moves.where(F.col("station_id").isNotNull() & F.col("day").isNotNull())
+              .groupBy("station_id", "day")
+              .agg(F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals")))
+    return counts.select("station_id", "day", "departures", "arrivals",
+                         (F.col("arrivals") - F.col("departures")).alias("net_flow"))
+
+
 def rider_trip_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many riders took k trips in each month: (month, trips, riders).
 
@@ -234,3 +256,12 @@ SELECT station_id, hour, SUM(dep) AS departures, SUM(arr) AS arrivals FROM (
 WHERE station_id IS NOT NULL AND hour IS NOT NULL
 GROUP BY station_id, hour
 """
+
+STATION_NET_FLOW_SQL = "WITH c AS (" + _clean_trips_sql() + """)
+SELECT station_id, day, SUM(dep) AS departures, SUM(arr) AS arrivals, SUM(arr) - SUM(dep) AS net_flow FROM (
+  SELECT origin_station_id AS station_id, start_date AS day, 1 AS dep, 0 AS arr FROM c
+  UNION ALL
+  SELECT dest_station_id, CAST(end_ts AS DATE), 0, 1 FROM c)
+WHERE station_id IS NOT NULL AND day IS NOT NULL
+GROUP BY station_id, day
+"""

@@ -35,6 +35,7 @@ CASES = {
     "station_daily_counts": (volume.station_daily_counts, volume.STATION_DAILY_COUNTS_SQL),
     "station_hourly_profile": (volume.station_hourly_profile, volume.STATION_HOURLY_PROFILE_SQL),
     "rider_trip_frequency": (volume.rider_trip_frequency, volume.RIDER_TRIP_FREQUENCY_SQL),
+    "station_net_flow": (volume.station_net_flow, volume.STATION_NET_FLOW_SQL),
     "duration_quantiles": (durations.duration_quantiles, durations.DURATION_QUANTILES_SQL),
     "duration_outliers": (durations.duration_outliers, durations.DURATION_OUTLIERS_SQL),
     "duration_histogram": (durations.duration_histogram, durations.DURATION_HISTOGRAM_SQL),
