@@ -49,9 +49,10 @@ def build_session(master: str | None = None, app_name: str = "pedalstat",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (the cluster's shared location). Only
-    when the session has none, as in a local run, a fresh private folder is
-    created and registered on the session.
+    Read from ``spark.checkpoint.dir``, or else from the context's own
+    setting. Only a local session without either gets a fresh private folder.
+    On a cluster every executor would write to its own disk there, so a
+    missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -60,16 +61,21 @@ def checkpoint_root(spark: SparkSession) -> str:
         # a remote (Spark Connect) session reads the folder from its conf only
         context = None
     current = context.getCheckpointDir() if context is not None else None
+    root = root or current
     if not root:
-        root = current
-    if not root:
+        if context is None or not is_local_master(context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="pedalstat-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if context is not None and not current:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def is_local_master(master: str) -> bool:
+    """Whether all tasks run in the one process of the session (``local``, ``local[...]``)."""
+    return master == "local" or master.startswith("local[")
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job run."""
     import uuid

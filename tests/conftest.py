@@ -18,10 +18,8 @@ def spark():
 
     ckpt = tempfile.mkdtemp(prefix="pedalstat-test-ckpt-")
     session = build_session("local[*]", app_name="pedalstat-tests", shuffle_partitions=8,
-                            driver_memory="8g")
+                            driver_memory="8g", extra_conf={"spark.checkpoint.dir": ckpt})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", ckpt)
     yield session
 
 
