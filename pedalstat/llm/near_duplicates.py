@@ -33,8 +33,12 @@ from pedalstat.llm.words import TextBlock, blocks, mix, window_hashes
 COORDINATES = 32
 LEAST_SHARED = 16
 
+PARITY_BITS = 1_024
+#: Sets from this size on are sketched by a half, a quarter, ... of their shingles.
+FULLY_SKETCHED = 512
+
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
-_SKETCH = "doc_id long, row_key long, n_shingles long, node binary, signature array<long>"
+_SKETCH = "doc_id long, row_key long, n_shingles long, node binary, signature array<long>, parity array<long>"
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -57,24 +61,25 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     sketches = stored(texts.mapInArrow(lambda b: _sketch(b, width), _SKETCH), "sketches")
     nodes = stored(sketches.where("n_shingles > 0").groupBy("node").agg(
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size"),
-        F.first("signature").alias("signature")), "nodes")
+        F.first("signature").alias("signature"), F.first("parity").alias("parity")), "nodes")
     lists = stored(_rare_lists(nodes), "lists")
 
-    lowest = lists.groupBy("entry").agg(F.min_by(F.struct("node", "size", "signature"), "node").alias("low"))
+    lowest = lists.groupBy("entry").agg(
+        F.max_by(F.struct("node", "size", "signature", "parity"), F.struct("common", "node")).alias("low"))
     links = stored(_confirmed(_likely(lists.join(lowest, "entry"), percent), nodes, texts, width, percent), "links")
 
     placed = (lists.join(connected_components(links), "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     mixed = placed.groupBy("entry").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s")
     placed = placed.join(mixed.select("entry"), "entry")
-    others = placed.select(F.col("entry").alias("other_entry"), F.struct("node", "size", "signature").alias("low"),
+    others = placed.select(F.col("entry").alias("other_entry"), F.struct("node", "size", "signature", "parity").alias("low"),
                            F.col("root").alias("other_root"))
     across = placed.join(others, (F.col("entry") == F.col("other_entry")) & (F.col("root") != F.col("other_root"))
                          & (F.col("low.node") < F.col("node")) & _may_link(percent))
     links = links.unionByName(_confirmed(_likely(across, percent), nodes, texts, width, percent))
 
     roots = connected_components(links)
-    named = sketches.drop("signature").join(roots, "node", "left").withColumn(
+    named = sketches.drop("signature", "parity").join(roots, "node", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
     least = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least"))
@@ -130,7 +135,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("row_key"), pa.array([len(x) for x in sets], pa.int64()),
             pa.array([_node(x) for x in sets], pa.binary()),
-            pa.array(signatures, pa.list_(pa.int64()))], names=["doc_id", "row_key", "n_shingles", "node", "signature"])
+            pa.array(signatures, pa.list_(pa.int64())), pa.array([_parity(x) for x in sets], pa.list_(pa.int64()))],
+            names=["doc_id", "row_key", "n_shingles", "node", "signature", "parity"])
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -142,6 +148,17 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.int64) | np.arange(COORDINATES) << 32
 
 
+def _halvings(size):
+    """How many times the share of sketched shingles is halved for a set of this size."""
+    return max(0, int(size).bit_length() - FULLY_SKETCHED.bit_length() + 1)
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    sketched = shingles[shingles >> np.uint64(64 - 32) & np.uint64((1 << _halvings(len(shingles))) - 1) == 0]
+    flips = np.bincount((sketched & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def _rare_lists(nodes: DataFrame) -> DataFrame:
     """``(entry, node, size, signature)``: each set under the rarest of its coordinate values.
 
@@ -152,17 +169,29 @@ def _rare_lists(nodes: DataFrame) -> DataFrame:
     shared = (posts.join(lengths, "entry").groupBy("node")
               .agg(F.array_sort(F.collect_list(F.struct("n", "entry"))).alias("shared")))
     places = F.size("shared") - (LEAST_SHARED - 1)
-    return (shared.where(places > 0).withColumn("entry", F.explode(F.slice("shared", F.lit(1), places)))
-            .join(nodes, "node").select("entry.entry", "node", "size", "signature"))
+    common = F.aggregate("shared", F.lit(0).cast("long"), lambda total, x: total + x["n"])
+    return (shared.where(places > 0).withColumn("common", common)
+            .withColumn("entry", F.explode(F.slice("shared", F.lit(1), places)))
+            .join(nodes, "node").select("entry.entry", "node", "size", "signature", "parity", "common"))
 
 
 def _may_link(percent: int) -> Column:
-    """Whether sizes and signatures allow a link between a set and ``low``."""
+    """Whether sizes, parities and signatures allow a link between a set and ``low``."""
     x, y = F.col("size"), F.col("low.size")
+    # linked sets differ in at most this many shingles
+    differ = (x + y) * ((100 - percent) / (100 + percent))
+    share = F.pow(F.lit(2.0), -_halvings_of(x))
+    limit = differ * share + F.when(share < 1, 5 * F.sqrt(differ * share)).otherwise(0)
+    bits = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("low.parity")[k])) for k in range(PARITY_BITS // 64))
     return ((100 * F.least(x, y) >= percent * F.greatest(x, y))
+            & ((_halvings_of(x) != _halvings_of(y)) | (bits <= limit))
             & (F.size(F.array_intersect("signature", "low.signature")) >= LEAST_SHARED))
 
 
+def _halvings_of(size: Column) -> Column:
+    return F.greatest(F.lit(0), F.length(F.bin(size)) - (FULLY_SKETCHED.bit_length() - 1))
+
+
 def _likely(pairs: DataFrame, percent: int) -> DataFrame:
     return (pairs.where((F.col("low.node") != F.col("node")) & _may_link(percent))
             .select(F.col("low.node").alias("a"), F.col("node").alias("b")).distinct())

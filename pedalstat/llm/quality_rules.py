@@ -136,19 +136,23 @@ def cover(x: dict[str, np.ndarray], bad: np.ndarray, min_precision: float = 0.95
     """Sequential covering of the ``bad`` examples.
 
     A rule counts only if at least ``min_precision`` of what it covers among
-    the examples held back (every third one) is bad.
+    the examples held back (a third, drawn with a fixed seed) is bad.
     """
-    held = np.arange(len(bad)) % 3 == 2
+    held = np.random.default_rng(0).random(len(bad)) < 1 / 3
     left = np.ones(len(bad), dtype=bool)
     rules: list[Rule] = []
     while (left & bad & ~held).sum() >= min_covered:
-        rule = _prune(_grow(x, bad, left & ~held), x, bad, left & held)
-        covered = left & _covers(rule, x)
-        good, wrong = (covered & held & bad).sum(), (covered & held & ~bad).sum()
-        if not rule or good < min_covered or good < min_precision * (good + wrong):
+        best, most = None, 0
+        for feature in x:  # the best opening condition alone can lead to an unsure rule
+            rule = _prune(_grow(x, bad, left & ~held, feature), x, bad, left & held)
+            covered = left & held & _covers(rule, x)
+            right, wrong = (covered & bad).sum(), (covered & ~bad).sum()
+            if rule and right > most and right >= min_covered and right >= min_precision * (right + wrong):
+                best, most = rule, right
+        if best is None:
             break
-        rules.append(rule)
-        left &= ~covered
+        rules.append(best)
+        left &= ~_covers(best, x)
     return rules
 
 
@@ -159,13 +163,16 @@ def _covers(rule: Rule, x: dict[str, np.ndarray]) -> np.ndarray:
     return out
 
 
-def _grow(x: dict[str, np.ndarray], bad: np.ndarray, among: np.ndarray) -> Rule:
-    """Add the condition with the best information gain while good examples are still covered."""
+def _grow(x: dict[str, np.ndarray], bad: np.ndarray, among: np.ndarray, opening: str) -> Rule:
+    """Add the condition with the best information gain while good examples are still covered.
+
+    The first condition is on the feature ``opening``.
+    """
     rule: Rule = ()
     while (among & ~bad).any():
         p, n = (among & bad).sum(), (among & ~bad).sum()
         best, gain = None, 0.0
-        for feature, values in x.items():
+        for feature, values in x.items() if rule else [(opening, x[opening])]:
             for limit in np.unique(np.quantile(values[among], np.linspace(0.005, 0.995, 100))):
                 for above in (True, False):
                     condition = Condition(feature, above, float(limit))
