@@ -144,12 +144,14 @@ def speed_kmh(distance_m: str | Column, minutes: str | Column) -> Column:
 
 def json_long(text: str | Column, path: str) -> Column:
     """The integer at a JSON path; NULL when absent or the text is not JSON."""
-    return F.get_json_object(col_of(text), path).try_cast("long")
+    return json_text(text, path).try_cast("long")
 
 
 def json_text(text: str | Column, path: str) -> Column:
     """The text at a JSON path; NULL when absent or the text is not JSON."""
-    return F.get_json_object(col_of(text), path)
+    # the path is found even if more text follows; as the one element of an array, it isn't
+    alone = F.json_array_length(F.concat(F.lit("["), col_of(text), F.lit("]"))) == 1
+    return F.when(alone, F.get_json_object(col_of(text), path))
 
 
 def effect_size_h(p1: str | Column, p2: float | Column) -> Column:

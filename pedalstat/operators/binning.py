@@ -91,7 +91,7 @@ def histogram(df: DataFrame, value: str, width: float | None = None,
         F.greatest(bin_of(F.col("__x"), F.col("__w")), F.col("__k_lo")))
     counts = joined.groupBy(*by, k.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
     grid = rng.select(*by, "__w", "__lo", "__m",
-                      F.explode(F.sequence(F.col("__k_lo"), F.col("__k_hi"))).alias("bin"))
+                      F.explode(F.sequence(F.col("__k_lo"), F.greatest("__k_lo", "__k_hi"))).alias("bin"))
     out = grid.join(counts, [*by, "bin"], "left")
     center = F.when(F.col("__w") <= 0, F.col("__lo")).otherwise(F.col("bin") * F.col("__w"))
     cols = [*by, F.col("bin"), center.alias("bin_center"),

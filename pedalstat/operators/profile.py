@@ -84,6 +84,12 @@ def missing_patterns(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
             .groupBy(*by, "pattern").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def for_each_name(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """One row of ``df`` for each name, with NULLs where it has none, as for an empty table."""
+    every = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias(column))
+    return every.join(df, column, "left")
+
+
 def columns_with_missing(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Number of columns holding at least one NULL, per group."""
     flags = [F.max(F.col(c).isNull().cast("int")).alias(f"__m{i}") for i, c in enumerate(columns)]
@@ -143,8 +149,9 @@ def summary_temporal(df: DataFrame, columns: Sequence[str], approximate: bool =
         *([F.percentile_approx("__us", F.array(*[F.lit(p) for p in SUMMARY_PROBS]), accuracy)
            .alias("q")] if approximate else []))
     if not approximate:
-        exact = exact_quantiles_by_rank(stacked, "__us", SUMMARY_PROBS, by=["column_name"])
+        exact = exact_quantiles_by_rank(stacked, "__us", SUMMARY_PROBS, by=["column_name"], few_groups=True)
         basic = basic.join(exact.select("column_name", "q"), "column_name", "inner")
+    basic = for_each_name(basic, "column_name", columns).fillna(0, ["missing"])
     qv = F.col("q")
     return basic.select(
         "column_name",

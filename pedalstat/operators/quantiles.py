@@ -7,11 +7,13 @@ bounded memory instead:
 1. ``percentile_approx`` brackets each target rank within a known rank error;
 2. one pass counts the rows below each bracket, and only the rows inside a
    bracket (a few per ten thousand of the column) are kept;
-3. the kept rows are ranked per group and target, and the exact neighbours
-   of the interpolation position are read off.
+3. equal values in a bracket are counted as one, their running count gives
+   the ranks, and the exact neighbours of the interpolation position are read
+   off. A neighbour just outside the bracket is the nearest value on that
+   side, which pass 2 notes too.
 
-The per-group figures are a small table joined back to the rows (broadcast
-after a size check), so each step is one distributed pass.
+The per-group figures are a small table joined back to the rows, so each step
+is one distributed pass.
 """
 
 from __future__ import annotations
@@ -39,12 +41,14 @@ def one_row(df: DataFrame) -> Column:
 
 def exact_quantiles_by_rank(df: DataFrame, value: str, probs: Sequence[float],
                             by: Sequence[str] = (),
-                            accuracy: int = APPROX_ACCURACY) -> DataFrame:
+                            accuracy: int = APPROX_ACCURACY, few_groups: bool = False) -> DataFrame:
     """Interpolated quantiles (position 1 + (n-1)p) of a numeric column, exactly.
 
     Returns one row per group of ``by`` (one row without groups): the keys,
     ``n`` and ``q``, the array of quantiles in the order of ``probs`` (NULLs
     when a group has no values). Convert timestamps to microseconds first.
+    With ``few_groups`` the caller states that ``by`` has a fixed, small number
+    of groups, whose figures are then broadcast to the rows.
     """
     probs = [float(p) for p in probs]
     k = len(probs)
@@ -66,22 +70,33 @@ def exact_quantiles_by_rank(df: DataFrame, value: str, probs: Sequence[float],
                   for i, p in enumerate(probs)]).alias("__lo"),
         F.array(*[F.col("__mx") if p + margin >= 1 else F.col("__hi_a")[i]
                   for i, p in enumerate(probs)]).alias("__hi"))
+    if few_groups:
+        stats = F.broadcast(stats)
     tagged = attach_group_table(x, stats, by)
-    lo, hi = F.col("__lo"), F.col("__hi")
-    below_aggs = [F.count_if(F.col("__x") < lo[i]).alias(f"__b{i}") for i in range(k)]
-    below = tagged.groupBy(*by).agg(*below_aggs) if by else tagged.agg(*below_aggs)
-    below = below.select(*by, F.array(*[F.col(f"__b{i}") for i in range(k)]).alias("__below"))
-    inside = tagged.select(*by, "__x", "__n", F.explode(F.array_compact(F.array(*[
-        F.when((F.col("__x") >= lo[i]) & (F.col("__x") <= hi[i]), F.lit(i)) for i in range(k)])))
-        .alias("__i"))
-    ranked = attach_group_table(inside, below, by).withColumn(
-        "__rank", F.row_number().over(Window.partitionBy(*by, "__i").orderBy("__x"))
-        + F.get(F.col("__below"), F.col("__i")))
+    lo, hi, at = F.col("__lo"), F.col("__hi"), F.col("__x")
+    around = [F.struct(F.lit(i).alias("__i"), F.col(f"__b{i}").alias("below"), F.col(f"__u{i}").alias("upto"),
+                       F.col(f"__p{i}").alias("previous"), F.col(f"__s{i}").alias("next")) for i in range(k)]
+    outside = tagged.groupBy(*by, "__n").agg(*[
+        agg for i in range(k) for agg in (
+            F.count_if(at < lo[i]).alias(f"__b{i}"), F.count_if(at <= hi[i]).alias(f"__u{i}"),
+            F.max(F.when(at < lo[i], at)).alias(f"__p{i}"), F.min(F.when(at > hi[i], at)).alias(f"__s{i}"))])
+    outside = outside.select(*by, "__n", F.inline(F.array(*around)))
+    inside = tagged.select(*by, "__x", F.explode(F.array_compact(F.array(*[
+        F.when((at >= lo[i]) & (at <= hi[i]), F.lit(i)) for i in range(k)]))).alias("__i"))
+    order = Window.partitionBy(*by, "__i").orderBy("__x")
+    ranked = (inside.groupBy(*by, "__i", "__x").agg(F.count(F.lit(1)).alias("__c"))
+              .withColumn("__upto", F.sum("__c").over(order))
+              .join(outside, [*by, "__i"]))
     pos = F.lit(1.0) + (F.col("__n") - 1).cast("double") * F.get(
         F.array(*[F.lit(p) for p in probs]), F.col("__i"))
+
+    def at_rank(rank: Column) -> Column:
+        within = F.min(F.when(F.col("below") + F.col("__upto") >= rank, at))
+        return (F.when(F.first(rank <= F.col("below")), F.first("previous"))
+                .when(F.first(rank > F.col("upto")), F.first("next")).otherwise(within))
+
     picked = ranked.groupBy(*by, "__i").agg(
-        F.max(F.when(F.col("__rank") == F.floor(pos), F.col("__x"))).alias("__v_lo"),
-        F.max(F.when(F.col("__rank") == F.ceil(pos), F.col("__x"))).alias("__v_hi"),
+        at_rank(F.floor(pos)).alias("__v_lo"), at_rank(F.ceil(pos)).alias("__v_hi"),
         F.first(pos - F.floor(pos)).alias("__frac"))
     values = picked.select(*by, "__i", (F.col("__v_lo").cast("double") + F.col("__frac")
                                         * (F.col("__v_hi").cast("double")

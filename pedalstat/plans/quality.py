@@ -9,6 +9,7 @@ from pedalstat.functions.columns import duration_minutes
 from pedalstat.operators.profile import (
     columns_with_missing,
     completeness,
+    for_each_name,
     missing_counts,
     missing_patterns,
     summary_numeric,
@@ -56,7 +57,8 @@ def trip_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_columns_with_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of export columns holding any NULL, before and after station fixes."""
-    return columns_with_missing(staged_rows(spark, data_dir), TRIP_COLUMNS, by=["stage"])
+    counts = columns_with_missing(staged_rows(spark, data_dir), TRIP_COLUMNS, by=["stage"])
+    return for_each_name(counts, "stage", ["raw", "fixed"]).fillna(0)
 
 
 def trip_summary_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pedalstat.functions.columns import json_long, json_text, speed_kmh
 from pedalstat.operators.aggregates import exact_percentiles, harmonic_mean, weighted_harmonic_mean
 from pedalstat.operators.inference import binomial_test, proportion_power_curve
 from pedalstat.operators.relational import null_safe_join
-from pedalstat.plans.cleaning import clean_trips
+from pedalstat.plans.cleaning import CLEAN_TRIPS_SQL, clean_trips
 from pedalstat.sources.tables import ROUTE_LOOKUPS_SCHEMA, read_route_lookups
 
 # Executor-side Python in this module is shipped with the task itself, so
@@ -269,7 +269,7 @@ FROM route_lookups
 """
 
 ROUTE_DURATION_BY_MONTH_SQL = """
-WITH c AS (""" + __import__("pedalstat.plans.cleaning", fromlist=["CLEAN_TRIPS_SQL"]).CLEAN_TRIPS_SQL + """)
+WITH c AS (""" + CLEAN_TRIPS_SQL + """)
 SELECT origin_station_id, dest_station_id, CAST(month(start_date) AS INTEGER) AS month, COUNT(*) AS trips,
   quantile_cont(duration_min, 0.25) AS q1, quantile_cont(duration_min, 0.5) AS median,
   quantile_cont(duration_min, 0.75) AS q3
@@ -287,7 +287,7 @@ GROUP BY origin_station_id, dest_station_id
 """
 
 _RESOLUTION_SQL = """
-WITH c AS (""" + __import__("pedalstat.plans.cleaning", fromlist=["CLEAN_TRIPS_SQL"]).CLEAN_TRIPS_SQL + """),
+WITH c AS (""" + CLEAN_TRIPS_SQL + """),
 routes AS (SELECT origin_station_id, origin_lon, origin_lat, dest_station_id, dest_lon, dest_lat,
              COUNT(*) AS trips FROM c WHERE origin_name <> dest_name GROUP BY ALL),
 best AS (

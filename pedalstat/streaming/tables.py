@@ -23,12 +23,13 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
                 file_name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet stream over a folder of files with a declared schema.
 
-    With ``file_name`` only files of that name (a glob) in the folder are
-    read, for folders holding several tables.
+    With ``file_name`` only the table of that name in the folder is read, a
+    file or a folder of part files.
     """
     reader = spark.readStream.schema(schema)
     if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
+        # a pattern finds the table in either form; a plain path must be a folder
+        source = path_join(source, file_name + "*")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
