@@ -203,27 +203,19 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
     wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
               .join(nodes.select("node", "row_key"), "node"))
     held = texts.join(wanted, "row_key").select("node", "text")
-    sets = stored(held.mapInArrow(lambda b: _full_sets(b, width), "node binary, shingles binary")
+    sets = stored(held.mapInArrow(lambda b: _full_sets(b, width), "node binary, shingles array<long>")
                   .dropDuplicates(["node"]), "sets")
     both = (pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a")
             .join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b"))
-    return both.mapInArrow(lambda b: _similar(b, percent), "a binary, b binary")
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch, sets in _sets(batches, width):
         yield pa.RecordBatch.from_arrays([
-            batch.column("node"), pa.array([x.tobytes() for x in sets], pa.binary())], names=["node", "shingles"])
-
-
-def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        linked = []
-        for x, y in zip(batch.column("x"), batch.column("y")):
-            x, y = (np.frombuffer(z.as_buffer(), np.uint64) for z in (x, y))
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            batch.column("node"), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))],
+            names=["node", "shingles"])
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
