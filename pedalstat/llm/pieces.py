@@ -24,8 +24,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Unicode's white space. Python's own \s also takes the separators 0x1C to 0x1F.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Pieces that a Python worker remembers before it starts afresh; about 100 MB.
-REMEMBERED = 500_000
+#: Pieces that a Python worker remembers before it starts afresh; about 50 MB.
+REMEMBERED = 250_000
 #: Longer pieces are rare and are not remembered.
 MAX_REMEMBERED_CHARS = 64
 

@@ -36,7 +36,7 @@ DIFFERENCE_COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
 }
 #: Text in a chunk, on average; a chunk is handled in one piece.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).max
 
 _POSTS = "bucket int, chunk int, hashes binary, ids binary"
