@@ -9,10 +9,9 @@ place. Pieces repeat a lot, within a text and between texts.
 from __future__ import annotations
 
 import base64
-import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import regex
@@ -24,6 +23,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Unicode's white space. Python's own \s also takes the separators 0x1C to 0x1F.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: ``PATTERN`` for ASCII texts, where the standard module is several times faster.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
+#: Where a text can be cut in two: after this.
+LAST_OF_WORD = re.compile(f"[^{SPACE}](?=[{SPACE}])")
+#: Characters that are split at a time; a few that aren't ASCII then slow down only their part.
+PART_CHARS = 4_096
 #: Pieces that a Python worker remembers before it starts afresh; about 50 MB.
 REMEMBERED = 250_000
 #: Longer pieces are rare and are not remembered.
@@ -71,12 +76,38 @@ def rank_pieces(path: str) -> Remembered:
 
 
 @lru_cache(maxsize=2)
-def tokenizer_pieces(path: str) -> Remembered:
-    """Piece to packed ids, by a tokenizer's JSON file. Names of special tokens are ordinary text."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return _by_token(lambda token: tokenizer.encode(token, add_special_tokens=False).ids)
+def tokenizer_encoder(path: str) -> Callable[[str], bytes]:
+    """Text to packed ids, by a byte-level BPE tokenizer's JSON file. Names of special tokens are ordinary text.
+
+    The tokenizer's model gets each token of the split pattern once, with its
+    bytes spelt as the vocabulary spells them.
+    """
+    model, spelling = Tokenizer.from_file(path).model, byte_spelling()
+    ids = Remembered(lambda token: packed(
+        [t.id for t in model.tokenize(token.encode().decode("latin-1").translate(spelling))]))
+    split, split_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN, re.ASCII).findall
+    return lambda text: b"".join(
+        b"".join(map(ids.__getitem__, (split_ascii if part.isascii() else split)(part))) for part in parts(text))
+
+
+def parts(text: str) -> Iterator[str]:
+    """The text in parts of about ``PART_CHARS`` that end with a word."""
+    at = 0
+    while cut := LAST_OF_WORD.search(text, at + PART_CHARS):
+        yield text[at:cut.end()]
+        at = cut.end()
+    yield text[at:]
+
+
+def byte_spelling() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Visible Latin-1 characters stand for themselves, and those from 256 on for
+    the other bytes in order.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + k) for k, byte in enumerate(others)}
 
 
 def _by_token(encode: Callable[[str], list[int]]) -> Remembered:

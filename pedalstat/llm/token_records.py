@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalstat.llm.pieces import PIECE, tokenizer_pieces
+from pedalstat.llm.pieces import tokenizer_encoder
 from pedalstat.llm.runtime import read_table, ship_package, stored
 from pedalstat.llm.words import blocks
 from pedalstat.session import new_work_dir
@@ -62,7 +62,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     ship_package(docs.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, end = tokenizer_pieces(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        encode, end = tokenizer_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         part = TaskContext.get().partitionId()
         files, root = fs.FileSystem.from_uri(folder)
         name = f"{root}/{part:06d}-{uuid.uuid4().hex}"
@@ -71,7 +71,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
         with files.open_output_stream(f"{name}.records") as out:
             for batch in blocks(batches, "text"):
                 for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                    packed = b"".join(map(ids.__getitem__, PIECE.findall(text or ""))) + end
+                    packed = encode(text or "") + end
                     record = framed(doc, np.frombuffer(packed, "<u4"))
                     out.write(record)
                     offsets.append(offsets[-1] + len(record))
