@@ -60,22 +60,35 @@ class SegmentTree:
     def total(self) -> int:
         return self.tree[1]
 
-    def edit(self, text: str, start: int, stop: int, replacement: str, ids: dict) -> tuple[str, int]:
-        """Replace ``text[start:stop]``; returns the new text and how many characters were encoded."""
-        ends = self.ends
+    def edit(self, text: str, edits: list[tuple[int, int, str]], ids: dict) -> int:
+        """Count ``text`` after edits; returns how many characters were encoded for it.
+
+        An edit ``(start, stop, replacement)`` gives places in ``text``, which
+        has none of the edits yet. They are in order and don't overlap. The
+        work grows with the number of segments and of edits, not their product.
+        """
+        ends, last = np.array(self.ends), len(self.ends) - 1
         # a place on a border touches the segments on both sides of it
-        low = int(np.searchsorted(ends, start, "left"))
-        high = min(int(np.searchsorted(ends, stop, "right")), len(ends) - 1)
-        begin, end = ends[low - 1] if low else 0, ends[high]
-        part = text[begin:start] + replacement + text[stop:end]
-        count = sum(len(ids[piece]) for piece in chunked_pieces(part)) // 4
-        grown = len(replacement) - (stop - start)
-        # the first of the segments takes the whole part, and the others are left empty
-        for k in range(low, len(ends)):
-            ends[k] = max(ends[k], end) + grown
-        for k in range(low, high + 1):
-            self._set(k, count if k == low else 0)
-        return text[:start] + replacement + text[stop:], len(part)
+        lows = np.searchsorted(ends, [start for start, _, _ in edits], "left").tolist()
+        highs = np.minimum(np.searchsorted(ends, [stop for _, stop, _ in edits], "right"), last).tolist()
+        grown, encoded, k = np.zeros_like(ends), 0, 0
+        while k < len(edits):
+            low, high = lows[k], highs[k]
+            at, parts = self.ends[low - 1] if low else 0, []
+            while k < len(edits) and lows[k] <= high:  # edits that touch the same segments
+                start, stop, replacement = edits[k]
+                parts += text[at:start], replacement
+                grown[low] += len(replacement) - (stop - start)
+                at, high, k = stop, max(high, highs[k]), k + 1
+            part = "".join([*parts, text[at:self.ends[high]]])
+            encoded += len(part)
+            # the first of the segments takes the whole part, and the others are left empty
+            ends[low:high + 1] = ends[high]
+            self._set(low, sum(len(ids[piece]) for piece in chunked_pieces(part)) // 4)
+            for emptied in range(low + 1, high + 1):
+                self._set(emptied, 0)
+        self.ends = (ends + np.cumsum(grown)).tolist()
+        return encoded
 
     def _set(self, segment: int, count: int) -> None:
         node = segment + len(self.ends)
@@ -107,10 +120,8 @@ def recounted(text: Column, counts: Column, edits: Column, ranks: str) -> Column
         ids = rank_pieces(ranks)
         out = []
         for text, held, changes in zip(texts.to_pylist(), counts.to_pylist(), edits.to_pylist()):
-            tree, encoded, text = SegmentTree(held["ends"], held["tree"]), 0, text or ""
-            for change in sorted(changes or [], key=lambda e: -e["start"]):  # from the end, so that places stay valid
-                text, n = tree.edit(text, change["start"], change["stop"], change["replacement"], ids)
-                encoded += n
+            tree = SegmentTree(held["ends"], held["tree"])
+            encoded = tree.edit(text or "", sorted((e["start"], e["stop"], e["replacement"]) for e in changes or []), ids)
             out.append({"counts": {"ends": tree.ends, "tree": tree.tree}, "n_encoded": encoded})
         return pa.array(out, _RECOUNT)
 

@@ -177,12 +177,13 @@ def ranks():
     return byte_bpe.default_ranks()
 
 
-def test_chunks_and_edits_encode_like_whole_texts(ranks):
+def test_chunks_and_edits_encode_like_whole_texts(ranks, monkeypatch):
     import tiktoken
 
     whole = tiktoken.Encoding("whole", pat_str=pieces.PATTERN, mergeable_ranks=pieces.rank_file(ranks), special_tokens={})
     ids, rng = pieces.rank_pieces(ranks), random.Random(11)
     letters = "ab1'.s \n\t　\x85\x1c \xa0éß漢😀!<|>"
+    monkeypatch.setattr(token_counts, "SEGMENT", 3)
     for _ in range(500):
         text = "".join(rng.choices(letters, k=rng.randrange(80)))
         expected = pieces.packed(whole.encode_ordinary(text))
@@ -190,9 +191,12 @@ def test_chunks_and_edits_encode_like_whole_texts(ranks):
             assert b"".join(ids[p] for p in byte_bpe.chunked_pieces(text, chunk, overlap)) == expected
         tree = token_counts.SegmentTree.of(text, ids)
         for _ in range(3):
-            start = rng.randint(0, len(text))
-            stop = rng.randint(start, len(text))
-            text, _ = tree.edit(text, start, stop, "".join(rng.choices(letters, k=rng.randrange(4))), ids)
+            places = sorted(rng.randint(0, len(text)) for _ in range(2 * rng.randrange(4)))
+            edits = [(start, stop, "".join(rng.choices(letters, k=rng.randrange(4))))
+                     for start, stop in zip(places[::2], places[1::2])]
+            tree.edit(text, edits, ids)
+            for start, stop, replacement in reversed(edits):
+                text = text[:start] + replacement + text[stop:]
             assert tree.total == len(whole.encode_ordinary(text))
 
 
