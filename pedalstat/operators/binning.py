@@ -105,13 +105,15 @@ def histogram(df: DataFrame, value: str, width: float | None = None,
 def boxplot_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group: n, quartiles, whiskers at the furthest values within 1.5 IQR, outliers.
 
-    Quartiles interpolate (position 1 + (n-1)p). The fences are computed
-    first, one row per group, then joined back for the conditional extremes.
+    Quartiles interpolate (position 1 + (n-1)p). Equal values are counted
+    first, and only the counts are used after that. The fences, one row per
+    group, are joined back to them for the conditional extremes.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__x"))
+    vals = (df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("__x"))
+            .agg(F.count(F.lit(1)).alias("__c")))
     q = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("__x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
+        F.sum("__c").alias("n"),
+        F.percentile("__x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("__c")).alias("__q"))
     q = q.select(*by, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
                  F.col("__q")[2].alias("q3"))
     q = q.withColumns({"__lf": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
@@ -123,7 +125,8 @@ def boxplot_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     ext = joined.groupBy(*by).agg(
         F.min(F.when(F.col("__x") >= F.col("__lf"), F.col("__x"))).alias("lower_whisker"),
         F.max(F.when(F.col("__x") <= F.col("__uf"), F.col("__x"))).alias("upper_whisker"),
-        F.count_if((F.col("__x") < F.col("__lf")) | (F.col("__x") > F.col("__uf"))).alias("outliers"))
+        F.sum(F.when((F.col("__x") < F.col("__lf")) | (F.col("__x") > F.col("__uf")), F.col("__c"))
+              .otherwise(0)).alias("outliers"))
     return q.join(ext, list(by), "inner").select(
         *by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.operators.aggregates import exact_percentiles, pearson
+from pedalstat.operators.aggregates import pearson
 from pedalstat.operators.binning import band_index, histogram, kernel_density_arrays
-from pedalstat.operators.inference import anova_from_moments, group_moments, tukey_hsd
-from pedalstat.operators.relational import attach_group_table
+from pedalstat.operators.inference import anova_from_moments, tukey_hsd
 from pedalstat.operators.resampling import bootstrap_correlation_arrays, interval_from_arrays, materialized
 from pedalstat.plans.cleaning import clean_trips
 from pedalstat.plans.registry import latest_age
@@ -37,61 +36,61 @@ def trips_with_age(spark: SparkSession, data_dir: str) -> DataFrame:
                          "dest_station_id")
 
 
-def decile_breaks(with_age: DataFrame) -> DataFrame:
-    """One row with ``breaks``: distinct truncated age deciles, ascending.
+def age_totals(with_age: DataFrame) -> DataFrame:
+    """One row: ``breaks``, the distinct truncated age deciles, and ``ages``, the duration totals of each age.
 
-    Quantiles are rounded to 9 decimals before truncation so that an
-    interpolated 20.9999999999 counts as 21.
+    An age has the number of its trips with a duration (``n``), their mean and
+    their squared deviations from it (``ss``). There are about a hundred ages,
+    however many trips. Quantiles are rounded to 9 decimals before truncation
+    so that an interpolated 20.9999999999 counts as 21.
     """
-    q = with_age.agg(exact_percentiles("age", DECILES).alias("q"))
-    trunc = F.transform("q", lambda v: F.round(v, 9).cast("int"))
-    return q.select(F.array_sort(F.array_distinct(trunc)).alias("breaks"))
+    n = F.count("duration_min")
+    per_age = with_age.groupBy("age").agg(
+        F.count(F.lit(1)).alias("trips"), n.alias("n"), F.coalesce(F.avg("duration_min"), F.lit(0.0)).alias("mean"),
+        F.coalesce(F.var_pop("duration_min") * n, F.lit(0.0)).alias("ss"))
+    deciles = F.percentile("age", F.array(*map(F.lit, DECILES)), F.col("trips"))
+    trunc = F.transform(deciles, lambda v: F.round(v, 9).cast("int"))
+    return per_age.agg(F.array_sort(F.array_distinct(trunc)).alias("breaks"),
+                       F.collect_list(F.struct("age", "n", "mean", "ss")).alias("ages"))
 
 
 def age_decile_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age band breaks at the deciles of the trips' rider ages, truncated to whole years."""
-    b = decile_breaks(trips_with_age(spark, data_dir))
+    b = age_totals(trips_with_age(spark, data_dir))
     return b.select(F.posexplode("breaks").alias("pos", "break_value")).select(
         (F.col("pos") + 1).cast("int").alias("position"), F.col("break_value").cast("int"))
 
 
-def banded_trips(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Trips with a duration and their decile band bounds (NULL when in no band).
-
-    The breaks are a one-row table (at most 11 values) broadcast to every task.
-    """
-    # read twice (for the breaks and for the bands), so materialised once
-    with_age = materialized(trips_with_age(spark, data_dir))
-    breaks_row = decile_breaks(with_age)
-    breaks = F.col("breaks")
-    idx = band_index(F.col("age"), breaks, len(DECILES))
-    banded = attach_group_table(with_age.where(F.col("duration_min").isNotNull()), breaks_row, []).select(
-        *with_age.columns, F.when(idx.isNotNull(), breaks[idx - 1]).alias("band_lower"),
-        F.when(idx.isNotNull(), breaks[idx]).alias("band_upper"))
-    return banded, breaks_row
-
-
 def age_band_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with a duration per decile band (empty bands 0), plus trips in no band."""
-    banded, breaks_row = banded_trips(spark, data_dir)
-    counts = banded.groupBy("band_lower", "band_upper").agg(F.count(F.lit(1)).alias("trips"))
-    breaks = F.col("breaks")
-    bands = breaks_row.select(
-        F.explode(F.arrays_zip(F.slice(breaks, 1, F.size(breaks) - 1).alias("band_lower"),
-                               F.slice(breaks, 2, F.size(breaks)).alias("band_upper"))).alias("b"))
-    bands = bands.select("b.band_lower", "b.band_upper").unionByName(
-        counts.sparkSession.range(1).select(F.lit(None).cast("int").alias("band_lower"),
-                                            F.lit(None).cast("int").alias("band_upper")))
-    out = bands.join(counts, [bands["band_lower"].eqNullSafe(counts["band_lower"])], "left")
-    return out.select(bands["band_lower"].cast("int").alias("band_lower"),
-                      bands["band_upper"].cast("int").alias("band_upper"),
-                      F.coalesce(counts["trips"], F.lit(0)).cast("long").alias("trips"))
+    breaks, none = F.col("breaks"), F.lit(None).cast("int")
+    bands = F.arrays_zip(F.slice(breaks, 1, F.size(breaks) - 1).alias("band_lower"),
+                         F.slice(breaks, 2, F.size(breaks)).alias("band_upper"))
+    no_band = F.array(F.struct(none.alias("band_lower"), none.alias("band_upper")))
+    totals = age_totals(trips_with_age(spark, data_dir)).select(
+        "breaks", "ages", F.explode(F.concat(F.coalesce(bands, F.array()), no_band)).alias("band"))
+    lower, upper = F.col("band.band_lower"), F.col("band.band_upper")
+
+    def belongs(age: Column) -> Column:
+        outside = (age <= F.array_min(breaks)) | (age > F.array_max(breaks))
+        return F.when(lower.isNull(), outside).otherwise((age > lower) & (age <= upper))
+
+    trips = F.aggregate("ages", F.lit(0).cast("long"),
+                        lambda total, a: total + F.when(belongs(a["age"]), a["n"]).otherwise(0))
+    return totals.select(lower.alias("band_lower"), upper.alias("band_upper"), trips.alias("trips"))
 
 
 def band_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    banded, _ = banded_trips(spark, data_dir)
-    return group_moments(banded.where(F.col("band_lower").isNotNull()),
-                         ["band_lower", "band_upper"], "duration_min")
+    """``n``, ``mean`` and ``var`` of the duration in each non-empty decile band, put together from its ages."""
+    breaks = F.col("breaks")
+    index = band_index(F.col("age"), breaks, len(DECILES))
+    ages = (age_totals(trips_with_age(spark, data_dir)).select("breaks", F.inline("ages"))
+            .select(breaks[index - 1].alias("band_lower"), breaks[index].alias("band_upper"), "n", "mean", "ss")
+            .where("band_lower is not null and n > 0"))
+    n, total = F.sum("n"), F.sum(F.col("n") * F.col("mean"))
+    squares = F.sum(F.col("ss") + F.col("n") * F.col("mean") ** 2) - total * total / n
+    return ages.groupBy("band_lower", "band_upper").agg(
+        n.alias("n"), (total / n).alias("mean"), F.when(n > 1, squares / (n - 1)).alias("var"))
 
 
 def age_band_anova(spark: SparkSession, data_dir: str) -> DataFrame:

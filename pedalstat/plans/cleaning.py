@@ -51,7 +51,7 @@ def clean_trips_from(trips: DataFrame, fixes: DataFrame, columns: list[str] | No
     carried: copies of a trip are identical, so de-duplicating that
     projection still gives one row per trip, and the shuffle moves only
     those columns. Station fixes are applied row by row with a lookup join
-    (broadcast by the planner, the table being tiny) before the
+    (broadcast by the planner, the table being tiny), if any wanted column can change, before the
     de-duplicating shuffle, so that shuffle is the only exchange of trip rows.
     """
     if columns:
@@ -61,8 +61,9 @@ def clean_trips_from(trips: DataFrame, fixes: DataFrame, columns: list[str] | No
                 if src not in raw:
                     raw.append(src)
         trips = trips.select(*raw)
-    fixed = apply_station_fixes(trips, fixes)
-    return derive_trip_columns(distinct_trips(fixed), columns)
+    if not columns or any(c in _SOURCES and c.startswith(("origin_", "dest_")) for c in columns):
+        trips = apply_station_fixes(trips, fixes)
+    return derive_trip_columns(distinct_trips(trips), columns)
 
 
 def clean_trips(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -16,10 +16,9 @@ SAMPLE_SIZE = 20_000
 SAMPLE_SEED = 0
 
 
-def durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trips reduced to (trip_id, weekday, duration_min)."""
-    return clean_trips(spark, data_dir, ["trip_id", "weekday", "user_gender", "origin_station_id",
-                                         "duration_min"])
+def durations(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Cleaned trips reduced to trip_id, duration_min and the other columns that are named."""
+    return clean_trips(spark, data_dir, ["trip_id", "duration_min", *more])
 
 
 def quartiles_of(values: DataFrame, column: str = "duration_min") -> DataFrame:
@@ -65,13 +64,13 @@ def outlier_histogram(spark: SparkSession, data_dir: str, width: float = 3.0) ->
 
 def weekday_duration_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of duration per weekday over all trips (no sampling)."""
-    return boxplot_stats(durations(spark, data_dir), "duration_min", ["weekday"])
+    return boxplot_stats(durations(spark, data_dir, "weekday"), "duration_min", ["weekday"])
 
 
 def trip_sample(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE,
                 seed: int = SAMPLE_SEED) -> DataFrame:
     """A reproducible simple random sample of exactly n distinct trips (or all of them)."""
-    trips = durations(spark, data_dir).select("trip_id", "duration_min", "weekday")
+    trips = durations(spark, data_dir, "weekday")
     return sample_exact(trips, "trip_id", n, seed)
 
 
@@ -82,7 +81,7 @@ def approx_duration_quantiles_by_station(spark: SparkSession, data_dir: str,
     ``percentile_approx`` keeps a bounded sketch per station, so the cost does
     not grow with a station's trip count.
     """
-    d = durations(spark, data_dir).where(
+    d = durations(spark, data_dir, "origin_station_id").where(
         F.col("duration_min").isNotNull() & F.col("origin_station_id").isNotNull())
     q = d.groupBy("origin_station_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -94,7 +93,7 @@ def approx_duration_quantiles_by_station(spark: SparkSession, data_dir: str,
 
 def duration_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch two-sided 95% t-test of duration: men (x) against women (y)."""
-    d = durations(spark, data_dir)
+    d = durations(spark, data_dir, "user_gender")
     stats = welch_moments(d, "duration_min", F.col("user_gender") == "M", F.col("user_gender") == "F")
     return welch_from_moments(stats, "two-sided")
 

@@ -126,7 +126,7 @@ def rider_population_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) used to test the registry jobs.
-_SIGNUP_DATE_SQL = """COALESCE(
+SIGNUP_DATE_SQL = """COALESCE(
   CASE WHEN regexp_full_match(trim(signup_raw), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
        THEN CAST(try_strptime(trim(signup_raw), '%d/%m/%Y') AS DATE) END,
   CASE WHEN regexp_full_match(trim(signup_raw), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -135,7 +135,7 @@ _SIGNUP_DATE_SQL = """COALESCE(
        THEN CAST(try_strptime(trim(signup_raw), '%Y-%m-%d %H:%M:%S') AS DATE) END)"""
 
 LOAD_RIDER_REGISTRY_SQL = """
-SELECT rider_id, sex, age, """ + _SIGNUP_DATE_SQL + """ AS signup_date, file_year, line_no FROM riders
+SELECT rider_id, sex, age, """ + SIGNUP_DATE_SQL + """ AS signup_date, file_year, line_no FROM riders
 """
 
 RIDER_LATEST_AGE_SQL = """
@@ -155,7 +155,7 @@ SELECT COUNT(DISTINCT user_id) AS orphan_riders, COUNT(DISTINCT trip_id) AS orph
 
 QUARANTINE_RIDER_ROWS_SQL = """
 WITH r AS (SELECT DISTINCT ON (file_year, line_no) rider_id, sex, age,
-             """ + _SIGNUP_DATE_SQL + """ AS signup_date, file_year, line_no FROM riders),
+             """ + SIGNUP_DATE_SQL + """ AS signup_date, file_year, line_no FROM riders),
 q AS (SELECT *, CASE WHEN age IS NULL THEN 'no_age' WHEN age > 100 THEN 'age_out_of_range'
         WHEN sex IS NULL OR sex NOT IN ('M', 'F', 'O') THEN 'bad_sex'
         WHEN signup_date IS NULL THEN 'bad_signup' END AS reason FROM r)

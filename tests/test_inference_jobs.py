@@ -92,8 +92,10 @@ def test_route_slow_share_and_power(spark, medium_dir):
 
 def test_age_bands_anova_and_tukey(spark, medium_dir):
     anova = age.age_band_anova(spark, medium_dir).first()
-    banded, _ = age.banded_trips(spark, medium_dir)
-    pdf = banded.where(F.col("band_lower").isNotNull()).select("band_lower", "duration_min").toPandas()
+    breaks = sorted(r.break_value for r in age.age_decile_breaks(spark, medium_dir).collect())
+    pdf = age.trips_with_age(spark, medium_dir).select("age", "duration_min").dropna().toPandas()
+    pdf = pdf[(pdf.age > breaks[0]) & (pdf.age <= breaks[-1])]
+    pdf["band_lower"] = np.array(breaks)[np.searchsorted(breaks, pdf.age.to_numpy()) - 1]
     groups = [g.duration_min.to_numpy() for _, g in pdf.groupby("band_lower")]
     grand = pdf.duration_min.mean()
     ssb = sum(len(g) * (g.mean() - grand) ** 2 for g in groups)
