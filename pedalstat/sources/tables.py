@@ -83,6 +83,7 @@ SCHEMAS = {
     "station_fixes": STATION_FIXES_SCHEMA,
     "public_holidays": PUBLIC_HOLIDAYS_SCHEMA,
     "route_lookups": ROUTE_LOOKUPS_SCHEMA,
+    "route_replies": ROUTE_LOOKUPS_SCHEMA,
 }
 
 
