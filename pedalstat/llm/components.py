@@ -12,20 +12,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for each node of ``links (a, b)``: the smallest node that it is linked to.
 
     Each round points every node to the smallest one it knows of, first for
-    its larger neighbours and then for its smaller ones, until nothing moves
-    (the alternating star method). No node ever gathers its neighbours in one
-    place: both steps are a minimum and a join. The links of a round are
-    written to the checkpoint folder, which also cuts the plan.
+    its larger neighbours and then for its smaller ones, until each node has
+    one link to the smallest of its component (the alternating star method).
+    No node ever gathers its neighbours in one place: both steps are a minimum
+    and a join. The links of a round are written to the checkpoint folder,
+    which also cuts the plan.
     """
     edges = stored(_ordered(links), "links")
-    before = None
-    while True:
-        stars = _star(_star(edges, larger_only=True), larger_only=False)
-        edges = stored(stars, "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
-        before = state
+    while not _only_stars(edges):
+        edges = stored(_star(_star(edges, larger_only=True), larger_only=False), "links")
+    return edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or has a single link, to a centre."""
+    ends = (edges.select(F.col("a").alias("node"), F.lit(0).alias("leaf"))
+            .unionByName(edges.select(F.col("b").alias("node"), F.lit(1).alias("leaf"))))
+    uses = ends.groupBy("node").agg(F.min("leaf").alias("least"), F.sum("leaf").alias("links"))
+    return uses.where((F.col("links") > 1) | ((F.col("links") == 1) & (F.col("least") == 0))).isEmpty()
 
 
 def _ordered(links: DataFrame) -> DataFrame:

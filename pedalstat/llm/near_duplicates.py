@@ -12,9 +12,9 @@ passages are skipped. Pairs whose signatures agree often enough are compared
 on their full sets.
 
 Equal sets are one node from the start, however many documents share them. In
-a list, each set is first compared with the smallest one there. Only sets that
-this leaves in different groups are then compared with each other, so a large
-group of near copies costs a few comparisons a member, not all its pairs.
+a list, each set is first compared with the smallest one there. Only the sets
+that this leaves outside the largest group of a list are then compared with the
+others, so a large group of near copies is never compared pair by pair.
 """
 
 from __future__ import annotations
@@ -68,17 +68,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         F.max_by(F.struct("node", "size", "signature", "parity"), F.struct("common", "node")).alias("low"))
     links = stored(_confirmed(_likely(lists.join(lowest, "entry"), percent), nodes, texts, width, percent), "links")
 
-    placed = (lists.join(connected_components(links), "node", "left")
-              .withColumn("root", F.coalesce("root", "node")))
-    mixed = placed.groupBy("entry").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s")
-    placed = placed.join(mixed.select("entry"), "entry")
-    others = placed.select(F.col("entry").alias("other_entry"), F.struct("node", "size", "signature", "parity").alias("low"),
-                           F.col("root").alias("other_root"))
-    across = placed.join(others, (F.col("entry") == F.col("other_entry")) & (F.col("root") != F.col("other_root"))
-                         & (F.col("low.node") < F.col("node")) & _may_link(percent))
-    links = links.unionByName(_confirmed(_likely(across, percent), nodes, texts, width, percent))
-
-    roots = connected_components(links)
+    first = connected_components(links)
+    across = _likely(_apart(lists, first, percent), percent)
+    joined = _between(_confirmed(across, nodes, texts, width, percent), first)
+    roots = _merged(first, connected_components(joined))
     named = sketches.drop("signature", "parity").join(roots, "node", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
     least = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
@@ -88,6 +81,41 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "row_key", "node", "root"))
 
 
+def _apart(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in one list that are in different groups and may be linked.
+
+    The largest group of a list is never compared with itself: only the sets
+    outside it are held against the whole list.
+    """
+    placed = (lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+              .select("entry", "root", "node", "size", "signature", "parity"))
+    largest = (placed.groupBy("entry", "root").agg(F.count("*").alias("n"))
+               .groupBy("entry").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups"))
+               .where("groups > 1").select("entry", "main"))
+    placed = placed.join(largest, "entry")
+    outside = placed.where("root != main").select(
+        F.col("entry").alias("other_entry"), F.struct("node", "size", "signature", "parity").alias("low"),
+        F.col("root").alias("other_root"))
+    once = (F.col("root") == F.col("main")) | (F.col("low.node") < F.col("node"))
+    return placed.join(outside, (F.col("entry") == F.col("other_entry")) & (F.col("root") != F.col("other_root"))
+                       & once & _may_link(percent))
+
+
+def _between(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links of sets as links of the groups that they are in."""
+    for end in ("a", "b"):
+        named = groups.select(F.col("node").alias(end), F.col("root").alias("to"))
+        links = links.join(named, end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
+    return links.select("a", "b")
+
+
+def _merged(groups: DataFrame, larger: DataFrame) -> DataFrame:
+    """``(node, root)`` after the groups named in ``larger`` have joined others."""
+    moved = larger.select(F.col("node").alias("root"), F.col("root").alias("to"))
+    return (groups.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+            .unionByName(larger))
+
+
 def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document left of each near-duplicate group.
@@ -194,7 +222,7 @@ def _halvings_of(size: Column) -> Column:
 
 def _likely(pairs: DataFrame, percent: int) -> DataFrame:
     return (pairs.where((F.col("low.node") != F.col("node")) & _may_link(percent))
-            .select(F.col("low.node").alias("a"), F.col("node").alias("b")).distinct())
+            .select(F.least("low.node", "node").alias("a"), F.greatest("low.node", "node").alias("b")).distinct())
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
