@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstat.llm.runtime import read_table
-from pedalstat.llm.shingles import shingle_hashes
+from pedalstat.llm.shingles import own_shingles, shingle_hashes, short_lengths
 
 BANDS = 24
 #: Text of the notices in a search, at most, as they are broadcast.
@@ -35,6 +35,7 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("All-Rights-Reserved", "All rights reserved."),
 ]
 
 
@@ -45,16 +46,16 @@ def licence_notices(docs: DataFrame, notices: DataFrame, id_column: str = "doc_i
     ``notices`` has the columns ``licence`` and ``notice``. A document holds a
     notice if one of its windows has ``percent`` of the notice's distinct
     ``width``-word shingles; the fullest copy of each licence is reported.
-    Notices of fewer words, blank and null texts match nothing. Equal ids
-    count as one document.
+    A notice of fewer words is one shingle of its own length. Blank and null
+    texts match nothing. Equal ids count as one document.
     """
-    size = notices.agg(F.sum(F.octet_length("notice"))).first()[0] or 0
-    if size > MAX_NOTICE_BYTES:
+    size, shorter = notices.agg(F.sum(F.octet_length("notice")), short_lengths(F.col("notice"), width)).first()
+    if (size or 0) > MAX_NOTICE_BYTES:
         raise ValueError(f"notices hold {size} bytes, and {MAX_NOTICE_BYTES} can be searched for at a time")
-    wanted = (notices.withColumn("wanted", F.array_distinct(shingle_hashes(F.col("notice"), width)))
+    wanted = (notices.withColumn("wanted", own_shingles(F.col("notice"), width))
               .where("size(wanted) > 0").withColumn("minima", _band_minima(F.col("wanted")))
               .withColumn("first", F.explode(F.array_distinct(F.transform("minima", lambda m: m["shingle"])))))
-    held = docs.select(F.col(id_column).alias("doc_id"), shingle_hashes(F.col(text_column), width).alias("held"))
+    held = docs.select(F.col(id_column).alias("doc_id"), shingle_hashes(F.col(text_column), width, sorted(shorter)).alias("held"))
     step = F.size("wanted")
     # the outer form keeps the planner from making the shingles twice, once to test for empty arrays
     hits = (held.select("doc_id", "held", F.posexplode_outer("held").alias("place", "shingle"))

@@ -273,6 +273,18 @@ def test_licence_notices(spark):
     assert got == {(k, name) for k, (name, _) in enumerate(license_scan.NOTICES)}
 
 
+def test_licence_notices_of_few_words(spark):
+    filler = " ".join(f"w{k}" for k in range(70))
+    texts = [f"{filler}\nAll rights  reserved.", "all rights reserved.", "All rights", "all rights are reserved.",
+             f"All rights reserved. {filler} all rights reserved. Released under the MIT License.", "Unlicensed", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    notices = spark.createDataFrame([*license_scan.NOTICES, ("none", "unlicensed"), ("blank", " "), ("null", None)],
+                                    "licence string, notice string")
+    got = {tuple(r) for r in license_scan.licence_notices(docs, notices).collect()}
+    assert got == {(0, "All-Rights-Reserved", 1, 1), (1, "All-Rights-Reserved", 1, 1), (4, "All-Rights-Reserved", 1, 1),
+                   (4, "MIT", 1, 1), (5, "none", 1, 1)}
+
+
 def test_urls(spark):
     urls = ["http://a.Example.org/es/x?q#f", "https://example.org/en/12", "https://example.org/fr/", "http://xcom/de/", "http://www.b.com/de/1",
             "http://b.com/fr", "http://b.com?/fr/", "no scheme.org/", "", None, "x://", "http://org/"]
