@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstat.llm.runtime import free_name, read_table
-from pedalstat.llm.shingles import shingle_hashes
+from pedalstat.llm.shingles import own_shingles, shingle_hashes, short_lengths
 
 BLOCK_BYTES = 4 << 20
 
@@ -31,29 +31,31 @@ def contained_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     """``doc_id, item_id, n_shared, n_shingles``: each document that holds an item.
 
     It does if it has at least ``percent`` of the item's distinct
-    ``width``-word shingles. Items of fewer words, blank and null ones are
-    found nowhere. Rows with equal ids and counts are reported once.
+    ``width``-word shingles. An item of fewer words is one shingle of its own
+    length; blank and null ones are found nowhere. Rows with equal ids and
+    counts are reported once.
     """
-    size = items.agg(F.sum(F.octet_length(item_text_column))).first()[0] or 0
-    n = max(1, math.ceil(size / BLOCK_BYTES))
+    size, shorter = items.agg(F.sum(F.octet_length(item_text_column)), short_lengths(F.col(item_text_column), width)).first()
+    n = max(1, math.ceil((size or 0) / BLOCK_BYTES))
     items = items.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("item_text"))
     found = None
     for k in range(n):
         block = items.where(F.pmod(F.xxhash64("item_text"), F.lit(n)) == k)
-        hits = _search(docs, block, id_column, text_column, width, percent)
+        hits = _search(docs, block, id_column, text_column, width, percent, sorted(shorter))
         found = hits if found is None else found.unionByName(hits)
     return found.distinct()
 
 
-def _search(docs: DataFrame, items: DataFrame, id_column: str, text_column: str, width: int, percent: int) -> DataFrame:
-    wanted = items.withColumn("wanted", F.array_distinct(shingle_hashes(F.col("item_text"), width))).where("size(wanted) > 0")
+def _search(docs: DataFrame, items: DataFrame, id_column: str, text_column: str, width: int, percent: int,
+            shorter: list[int]) -> DataFrame:
+    wanted = items.withColumn("wanted", own_shingles(F.col("item_text"), width)).where("size(wanted) > 0")
     # sizes from 2^c to under 2^(c+1) are one partition; its largest size sets the sketch length
     largest = F.pow(F.lit(2), F.floor(F.log2(F.size("wanted"))) + 1) - 1
     may_lack = F.floor(largest * (100 - percent) / 100)
     sketched = wanted.select(
         "item_id", "wanted",
         F.explode(F.slice(F.array_sort("wanted"), F.lit(1), (may_lack + 1).cast("int"))).alias("minimum"))
-    held = docs.select(F.col(id_column).alias("doc_id"), shingle_hashes(F.col(text_column), width).alias("held"))
+    held = docs.select(F.col(id_column).alias("doc_id"), shingle_hashes(F.col(text_column), width, shorter).alias("held"))
     shared = F.size(F.array_intersect("wanted", "held"))
     # the outer form keeps the planner from making the shingles twice, once to test for empty arrays
     return (held.select("doc_id", "held", F.explode_outer("held").alias("shingle"))

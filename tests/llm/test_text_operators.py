@@ -264,6 +264,16 @@ def test_benchmark_items_and_clean_documents(spark, docs):
     assert decontamination.clean_documents(docs, table.limit(0)).count() == len(rows)
 
 
+def test_benchmark_items_of_few_words(spark):
+    texts = ["the answer is Forty  two of course", "forty and two", "Forty two", "yes yes", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "forty two"), (2, "yes"), (3, "is forty two of"), (4, " "), (5, None),
+                                   (6, "the answer is forty two")], "item_id long, text string")
+    got = sorted(tuple(r) for r in decontamination.contained_items(docs, items).collect())
+    assert got == [(0, 1, 1, 1), (0, 3, 1, 1), (0, 6, 1, 1), (2, 1, 1, 1), (3, 2, 1, 1)]
+    assert {r.doc_id for r in decontamination.clean_documents(docs, items).collect()} == {1, 4, 5}
+
+
 def test_licence_notices(spark):
     filler = " ".join(f"w{k}" for k in range(70))
     texts = [f"{filler} {notice} {filler}" for _, notice in license_scan.NOTICES] + [filler, None, "", "under the MIT"]
