@@ -1,13 +1,14 @@
 """Groups of near-duplicate documents, found by posting MinHash signatures.
 
 A document's set holds its distinct word shingles. Its signature has
-``COORDINATES`` minima of that set; two sets agree at a coordinate with a
+``coordinates`` minima of that set; two sets agree at a coordinate with a
 probability equal to their similarity. Each coordinate and value is a list of
-the sets that have it, and linked sets meet in at least ``LEAST_SHARED`` lists
-(at a similarity of 0.8, all but about one pair in 100,000).
+the sets that have it, and linked sets meet in at least ``least`` lists. Both
+numbers follow from the similarity asked for, so that a pair just at it is
+missed with a chance of at most ``MISS_CHANCE`` (at 0.8, one in 30,000).
 
-So two linked sets also meet within the rarest ``COORDINATES - LEAST_SHARED +
-1`` lists of either. Only those are merged, and the long lists behind common
+So two linked sets also meet within the rarest ``coordinates - least + 1``
+lists of either. Only those are merged, and the long lists behind common
 passages are skipped. Pairs whose signatures agree often enough are compared
 on their full sets.
 
@@ -19,6 +20,7 @@ others, so a large group of near copies is never compared pair by pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,17 +32,40 @@ from pedalstat.llm.components import connected_components
 from pedalstat.llm.runtime import free_name, read_table, ship_package, stored
 from pedalstat.llm.words import TextBlock, blocks, mix, window_hashes
 
+#: Of a signature; similarities of under about 0.25 take more.
 COORDINATES = 32
+#: Lists that linked sets have in common; similarities of under about 0.8 take fewer.
 LEAST_SHARED = 16
+MISS_CHANCE = 1e-4
 
 PARITY_BITS = 1_024
 #: Sets from this size on are sketched by a half, a quarter, ... of their shingles.
 FULLY_SKETCHED = 512
 
-_SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _SKETCH = "doc_id long, row_key long, n_shingles long, node binary, signature array<long>, parity array<long>"
 
 
+def signature_shape(percent: int) -> tuple[int, int]:
+    """``(coordinates, least)``: a signature's length, and how many values linked sets share at least."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent is {percent}, and must be over 0 and at most 100")
+    alike = percent / 100
+    coordinates = COORDINATES
+    if (1 - alike) ** coordinates > MISS_CHANCE:
+        coordinates = math.ceil(math.log(MISS_CHANCE) / math.log1p(-alike))
+    least, missed = 0, 0.0
+    while least < LEAST_SHARED:
+        missed += math.comb(coordinates, least) * alike ** least * (1 - alike) ** (coordinates - least)
+        if missed > MISS_CHANCE:
+            break
+        least += 1
+    return coordinates, max(1, least)
+
+
+def _seeds(n: int) -> np.ndarray:
+    return mix(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           width: int = 4, percent: int = 80) -> DataFrame:
     """The group of each document: ``doc_id, n_shingles, component_id, kept, row_key, node, root``.
@@ -55,14 +80,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     id are all reported; ``row_key`` (of id and text), ``node`` (of the set)
     and ``root`` (of the group) tell them apart.
     """
+    coordinates, least_shared = signature_shape(percent)
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), _row_key(id_column, text_column).alias("row_key"),
                         F.col(text_column).alias("text"))
-    sketches = stored(texts.mapInArrow(lambda b: _sketch(b, width), _SKETCH), "sketches")
+    sketches = stored(texts.mapInArrow(lambda b: _sketch(b, width, coordinates), _SKETCH), "sketches")
     nodes = stored(sketches.where("n_shingles > 0").groupBy("node").agg(
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size"),
         F.first("signature").alias("signature"), F.first("parity").alias("parity")), "nodes")
-    lists = stored(_rare_lists(nodes), "lists")
+    lists = stored(_rare_lists(nodes, least_shared), "lists")
 
     lowest = lists.groupBy("entry").agg(
         F.max_by(F.struct("node", "size", "signature", "parity"), F.struct("common", "node")).alias("low"))
@@ -154,12 +180,13 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Re
 
 def _node(shingles: np.ndarray) -> bytes:
     """128 bits that equal sets share."""
-    return np.array([mix(shingles).sum(dtype=np.uint64), mix(shingles ^ _SEEDS[0]).sum(dtype=np.uint64)]).tobytes()
+    return np.array([mix(shingles).sum(dtype=np.uint64), mix(shingles ^ _seeds(1)[0]).sum(dtype=np.uint64)]).tobytes()
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], width: int, coordinates: int) -> Iterator[pa.RecordBatch]:
+    seeds = _seeds(coordinates)
     for batch, sets in _sets(batches, width):
-        signatures = [_signature(x) if len(x) else None for x in sets]
+        signatures = [_signature(x, seeds) if len(x) else None for x in sets]
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("row_key"), pa.array([len(x) for x in sets], pa.int64()),
             pa.array([_node(x) for x in sets], pa.binary()),
@@ -167,13 +194,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             names=["doc_id", "row_key", "n_shingles", "node", "signature", "parity"])
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
+def _signature(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """For each coordinate, the smallest hash of the set: 32 bits, with the coordinate above them."""
-    least = np.full(COORDINATES, np.iinfo(np.uint64).max)
+    least = np.full(len(seeds), np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), 4096):
-        part = shingles[at:at + 4096, None] * _SEEDS
+        part = shingles[at:at + 4096, None] * seeds
         least = np.minimum(least, (part ^ (part >> np.uint64(29))).min(axis=0))
-    return (least >> np.uint64(32)).astype(np.int64) | np.arange(COORDINATES) << 32
+    return (least >> np.uint64(32)).astype(np.int64) | np.arange(len(seeds)) << 32
 
 
 def _halvings(size):
@@ -187,7 +214,7 @@ def _parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
-def _rare_lists(nodes: DataFrame) -> DataFrame:
+def _rare_lists(nodes: DataFrame, least_shared: int) -> DataFrame:
     """``(entry, node, size, signature)``: each set under the rarest of its coordinate values.
 
     A value that no other set has takes up one of the places, but needs no list.
@@ -196,7 +223,7 @@ def _rare_lists(nodes: DataFrame) -> DataFrame:
     lengths = posts.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
     shared = (posts.join(lengths, "entry").groupBy("node")
               .agg(F.array_sort(F.collect_list(F.struct("n", "entry"))).alias("shared")))
-    places = F.size("shared") - (LEAST_SHARED - 1)
+    places = F.size("shared") - (least_shared - 1)
     common = F.aggregate("shared", F.lit(0).cast("long"), lambda total, x: total + x["n"])
     return (shared.where(places > 0).withColumn("common", common)
             .withColumn("entry", F.explode(F.slice("shared", F.lit(1), places)))
@@ -213,7 +240,7 @@ def _may_link(percent: int) -> Column:
     bits = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("low.parity")[k])) for k in range(PARITY_BITS // 64))
     return ((100 * F.least(x, y) >= percent * F.greatest(x, y))
             & ((_halvings_of(x) != _halvings_of(y)) | (bits <= limit))
-            & (F.size(F.array_intersect("signature", "low.signature")) >= LEAST_SHARED))
+            & (F.size(F.array_intersect("signature", "low.signature")) >= signature_shape(percent)[1]))
 
 
 def _halvings_of(size: Column) -> Column:

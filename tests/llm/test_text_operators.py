@@ -111,6 +111,18 @@ def test_near_duplicate_groups(docs):
     assert left.count() == len(groups) + len(blank)
 
 
+@pytest.mark.parametrize("percent, shared, own", [(50, 60, 30), (20, 30, 60)])
+def test_pairs_just_at_a_lower_similarity_are_linked(spark, percent, shared, own):
+    rows = []
+    for pair in range(40):
+        for side in (0, 1):
+            text = [f"p{pair}s{k}" for k in range(shared)] + [f"p{pair}o{side}x{k}" for k in range(own)]
+            rows.append((2 * pair + side, " ".join(text)))
+    groups = near_duplicates.near_duplicate_groups(
+        spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=percent)
+    assert {(r.doc_id, r.component_id) for r in groups.collect()} == {(i, i - i % 2) for i, _ in rows}
+
+
 def test_parities_differ_no_more_than_sets():
     rng = np.random.default_rng(1)
     for size in (1, 50, 511):
