@@ -130,6 +130,13 @@ def test_sample_exact_size_and_stability(spark):
     assert (abs(shares - 1 / 7) <= 4 * se).all()
 
 
+def test_sample_of_what_an_earlier_sample_left(spark):
+    df = spark.range(5000).withColumnRenamed("id", "trip_id")
+    first = sample_exact(df, "trip_id", 2000, seed=3)
+    rest = df.join(first, "trip_id", "left_anti")
+    assert sample_exact(rest, "trip_id", 500, seed=3).count() == 500
+
+
 def test_bootstrap_custom_statistic_mean(spark):
     from pedalstat.operators.resampling import bootstrap_statistic
 
