@@ -23,7 +23,10 @@ PASSAGE_WORDS = 50
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the quality rules reject. They are learned from the labels; length alone rejects nothing."""
+    """Drop what the rules learned from the labels reject, and longer texts of mostly repeated words.
+
+    Length alone rejects nothing.
+    """
     return accepted_documents(docs, read_table(spark, data_dir, "labels"))
 
 

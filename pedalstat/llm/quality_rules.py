@@ -33,6 +33,10 @@ FEATURES = {
 }
 #: Labelled documents that the rules are learned from, at most.
 MAX_EXAMPLES = 20_000
+#: Texts of fewer words are short.
+MIN_WORDS = 50
+#: Percent of a text's words that may be repeated ones.
+MAX_REPEATED = 50
 
 
 def text_counts(text: Column) -> Column:
@@ -211,13 +215,25 @@ def verdict(rules: list[Rule], counts: Column) -> Column:
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame, text_column: str = "text", **learning) -> DataFrame:
-    """The rows of ``docs`` that the learned rules keep; a null or blank text stays."""
+    """The rows of ``docs`` that the learned rules keep, without those of mostly repeated words.
+
+    The limit ``MAX_REPEATED`` holds however few labels there are to learn
+    from. It spares texts of under ``MIN_WORDS`` words, where a refrain soon
+    makes up half. A null or blank text stays.
+    """
     rules = learn_rules(docs, labels, text_column=text_column, **learning)
     counts = free_name(docs, "counts")
-    return docs.withColumn(counts, text_counts(F.col(text_column))).where(verdict(rules, F.col(counts))).drop(counts)
+    n_words, n_repeated = F.col(counts)["n_words"], F.col(counts)["n_repeat_words"]
+    spared = (n_words < MIN_WORDS) | ~_repetitive(n_words, n_repeated, MAX_REPEATED)
+    return docs.withColumn(counts, text_counts(F.col(text_column))).where(spared & verdict(rules, F.col(counts))).drop(counts)
+
+
+def _repetitive(n_words: Column, n_repeated: Column, max_repeated: int) -> Column:
+    return 100 * n_repeated > max_repeated * n_words
 
 
-def document_verdicts(spark: SparkSession, data_dir: str, min_words: int = 50, max_repeated: int = 50) -> DataFrame:
+def document_verdicts(spark: SparkSession, data_dir: str, min_words: int = MIN_WORDS,
+                      max_repeated: int = MAX_REPEATED) -> DataFrame:
     """Counts and verdict of each document.
 
     ``base_failed`` marks texts of under ``min_words`` words or with over
@@ -225,7 +241,7 @@ def document_verdicts(spark: SparkSession, data_dir: str, min_words: int = 50, m
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     rules = learn_rules(docs, read_table(spark, data_dir, "labels"))
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
+    failed = (F.col("n_words") < min_words) | _repetitive(F.col("n_words"), F.col("n_repeat_words"), max_repeated)
     return (docs.select("doc_id", text_counts(F.col("text")).alias("counts"))
             .select("doc_id", "counts.*", verdict(rules, F.col("counts")).alias("passed"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

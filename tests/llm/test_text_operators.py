@@ -162,6 +162,13 @@ def test_rules_separate_held_out_documents(spark):
     assert quality_rules.accepted_documents(docs, labels.limit(0)).count() == 900
 
 
+def test_longer_texts_of_repeated_words_are_dropped_without_labels(spark):
+    texts = ["over and over again " * 20, "la la la la", " ".join(f"w{k}" for k in range(80)), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert {r.doc_id for r in quality_rules.accepted_documents(docs, labels).collect()} == {1, 2, 3, 4}
+
+
 def test_shards(docs):
     rows = shards.assign_shards(docs, shards=4).collect()
     slots, places = {}, {}
