@@ -31,12 +31,11 @@ from pedalstat.llm.runtime import read_table, ship_package, stored
 from pedalstat.llm.words import TextBlock, blocks, mix, window_hashes
 
 #: Buckets that n-grams are counted in; a power of two.
-BUCKETS = 1 << 18
-#: Tasks that the pairs of one list are spread over.
-SPREAD = 16
+BUCKETS = 1 << 17
+#: Documents of a list that are compared with the rest of it in one task.
+LIST_PART = 500
 
-_SETS = "doc_id long, n_shingles long, node binary, shingles array<long>"
-_PREFIXES = "node binary, family binary, size long, prefix array<long>"
+_PREFIXES = "doc_id long, key long, n_shingles long, node binary, family binary, prefix array<long>"
 
 
 def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -53,40 +52,39 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     is chosen.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    sets = stored(texts.mapInArrow(lambda b: _sets(b, width), _SETS), "ngram-sets")
-    full = sets.where("n_shingles > 0")
-    counts = _bucket_counts(full)
-    prefixes = stored(full.mapInArrow(lambda b: _prefixes(b, counts, percent), _PREFIXES).dropDuplicates(["node"]),
-                      "prefixes")
-    members = prefixes.select("family", "node")
-    lists = stored(_lists(prefixes), "lists")
-
-    links = _linked(_central_pairs(lists, members, percent), full, percent)
-    first = connected_components(links)
-    more = _linked(_pairs_apart(lists, members, first, percent), full, percent)
+    ids, text = F.col(id_column).cast("long"), F.col(text_column)
+    texts = docs.select(ids.alias("doc_id"), text.alias("text"), F.xxhash64(ids, text).alias("key"))
+    counts = _bucket_counts(texts, width)
+    sketches = stored(texts.mapInArrow(lambda b: _prefixes(b, width, percent, counts), _PREFIXES), "prefixes")
+    sets = sketches.where("n_shingles > 0")
+    members = sets.select(F.xxhash64("family").alias("group"), "node").distinct()
+    groups = stored(sets.groupBy("family").agg(
+        F.first("n_shingles").cast("int").alias("size"), F.first("prefix").alias("prefix"),
+        (F.min("node") != F.max("node")).alias("several")), "groups").withColumn("group", F.xxhash64("family"))
+    lists = stored(_lists(groups), "lists")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _linked(_overlapping(pairs, groups, percent), sets, texts, width, percent)
+
+    first = connected_components(linked(_central_pairs(lists, members, percent)))
+    more = linked(_pairs_apart(lists, members, first, percent))
     roots = connected_components(first.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
-    named = sets.drop("shingles").join(roots, "node", "left").withColumn(
+    named = sketches.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
     least = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return named.join(least, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The distinct hashed runs of each text, with 128 bits (``node``) that equal sets share."""
+def _runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Batches with the hashed runs of ``width`` words of each text, repeats included."""
     for batch in blocks(batches, "text"):
         text = TextBlock.of(batch.column("text"), lower=True)
         words = text.word_hashes()
         runs = window_hashes(words, width)
-        sets = [np.unique(runs[a:b - width + 1] if b - a >= width else window_hashes(words[a:b], b - a)[:1])
-                for a, b in zip(text.first[:-1], text.first[1:])]
-        yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()),
-            pa.array([_digest(x) for x in sets], pa.binary()),
-            pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "node", "shingles"])
+        yield batch, [runs[a:b - width + 1] if b - a >= width else window_hashes(words[a:b], b - a)[:1]
+                      for a, b in zip(text.first[:-1], text.first[1:])]
 
 
 def _digest(values: np.ndarray) -> bytes:
@@ -94,41 +92,54 @@ def _digest(values: np.ndarray) -> bytes:
     return b"".join(mix(values ^ np.uint64(salt)).sum(dtype=np.uint64).tobytes() for salt in (0, 0x5851F42D4C957F2D))
 
 
-def _bucket_counts(sets: DataFrame) -> np.ndarray:
-    """How many n-grams of all sets fall into each bucket."""
-    found = (sets.select(F.explode("shingles").alias("shingle"))
-             .groupBy(F.col("shingle").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")).count().toPandas())
+def _bucket(runs: np.ndarray) -> np.ndarray:
+    return (runs & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+
+def _bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """How many n-grams of all texts fall into each bucket."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, dtype=np.int64)
+        for _, sets in _runs(batches, width):
+            counts += np.bincount(_bucket(np.concatenate(sets)), minlength=BUCKETS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["bucket", "n"])
+
+    found = texts.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    rows = found.toPandas()
     counts = np.zeros(BUCKETS, dtype=np.int64)
-    counts[found["bucket"]] = found["count"]
+    counts[rows["bucket"]] = rows["n"]
     return counts
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    """The first n-grams of each set: as many as a linked set can lack, and one more."""
-    for batch in batches:
-        sizes = batch.column("n_shingles").to_numpy()
-        shingles = batch.column("shingles").flatten().to_numpy()
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        order = np.lexsort((shingles, counts[shingles & (BUCKETS - 1)], owner))
-        starts = np.cumsum(sizes) - sizes
-        lengths = sizes - -(-percent * sizes // 100) + 1
-        prefixes = [shingles[order[a:a + n]] for a, n in zip(starts, lengths)]
-        families = [_digest(np.append(x, n).view(np.uint64)) for x, n in zip(prefixes, sizes)]
+def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray
+              ) -> Iterator[pa.RecordBatch]:
+    """The first n-grams of each set: as many as a linked set can lack, and one more.
+
+    Equal sets share the 128 bits of ``node``; equal prefixes of sets of one size those of ``family``.
+    """
+    for batch, runs in _runs(batches, width):
+        sets = [np.unique(x) for x in runs]
+        prefixes = []
+        for x in sets:
+            order = np.lexsort((x, counts[_bucket(x)]))
+            prefixes.append(x[order[:len(x) - -(-percent * len(x) // 100) + 1]])
+        families = [_digest(np.append(x, np.uint64(len(whole)))) for x, whole in zip(prefixes, sets)]
         yield pa.RecordBatch.from_arrays([
-            batch.column("node"), pa.array(families, pa.binary()), batch.column("n_shingles"),
-            pa.array(prefixes, pa.list_(pa.int64()))], names=["node", "family", "size", "prefix"])
+            batch.column("doc_id"), batch.column("key"), pa.array([len(x) for x in sets], pa.int64()),
+            pa.array([_digest(x) for x in sets], pa.binary()), pa.array(families, pa.binary()),
+            pa.array([x.view(np.int64) for x in prefixes], pa.list_(pa.int64()))],
+            names=["doc_id", "key", "n_shingles", "node", "family", "prefix"])
 
 
-def _lists(prefixes: DataFrame) -> DataFrame:
-    """Groups under each n-gram of their prefix that two documents or more have: with the most central group."""
-    groups = prefixes.groupBy("family").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"),
-                                            F.count("*").alias("members"), F.min("node").alias("head"))
-    posts = groups.select("family", "size", "members", "head", F.posexplode("prefix").alias("at", "shingle"))
+def _lists(groups: DataFrame) -> DataFrame:
+    """Groups under each n-gram of their prefix that two documents or more have, with the most central group there."""
+    posts = groups.select(F.posexplode("prefix").alias("at", "shingle"), "group", "size", "several").repartition("shingle")
     # few rare n-grams before a shared one: few changes to the text that its copies have in common
-    centre = F.min(F.struct("at", "head", "size"))
-    shared = (posts.groupBy("shingle").agg(F.sum("members").alias("n"), centre.alias("centre"))
-              .where("n > 1").drop("n"))
-    return posts.join(shared, "shingle").select("shingle", "family", "size", "at", "centre")
+    centre = F.min(F.struct("at", "group", "size", "several"))
+    centres = posts.groupBy("shingle").agg(F.count("*").alias("n"), centre.alias("centre"))
+    # filtered last, so that both sides are the same shuffled rows
+    return posts.join(centres, "shingle").where("n > 1 or several").drop("n", "several")
 
 
 def _may_link(size: Column, at: Column, other_size: Column, other_at: Column, percent: int) -> Column:
@@ -141,38 +152,68 @@ def _may_link(size: Column, at: Column, other_size: Column, other_at: Column, pe
 def _central_pairs(lists: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Members of each group with the first member of the central group of each of its lists."""
     pairs = (lists.where(_may_link(F.col("size"), F.col("at"), F.col("centre.size"), F.col("centre.at"), percent))
-             .select("family", F.col("centre.head").alias("other")).distinct())
-    return pairs.join(members, "family").select("node", "other")
+             .select("group", F.col("centre.group").alias("other_group")).distinct())
+    heads = members.groupBy(F.col("group").alias("other_group")).agg(F.min("node").alias("other_node"))
+    return pairs.join(heads, "other_group").join(members, "group")
 
 
 def _pairs_apart(lists: DataFrame, members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs in one list that are in different components and may be linked."""
-    placed = (lists.drop("centre").join(members, "family").join(components, "node", "left")
-              .select("shingle", "size", "at", "node", F.coalesce("root", "node").alias("root")))
+    columns = ("group", "size", "at", "node", "root")
+    placed = (lists.join(members, "group").join(components, "node", "left")
+              .withColumn("root", F.coalesce("root", "node")).select("shingle", *columns))
     main = (placed.groupBy("shingle", "root").agg(F.count("*").alias("n"))
-            .groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
+            .groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"),
+                                    F.ceil(F.sum("n") / LIST_PART).alias("parts"))
             .where("roots > 1").drop("roots"))
     placed = placed.join(main, "shingle")
     outside = placed.where("root != main").select(
-        "shingle", *(F.col(c).alias(f"other_{c}") for c in ("size", "at", "node", "root")),
-        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(SPREAD)).cast("int"))
+        "shingle", *(F.col(c).alias(f"other_{c}") for c in columns),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
     once = (F.col("root") == F.col("main")) | (F.col("node") < F.col("other_node"))
     may_link = _may_link(F.col("size"), F.col("at"), F.col("other_size"), F.col("other_at"), percent)
     same = [placed["shingle"] == outside["shingle"], placed["part"] == outside["part"]]
     return (placed.join(outside, [*same, F.col("root") != F.col("other_root"), once, may_link])
-            .select("node", F.col("other_node").alias("other")))
+            .select("group", "node", "other_group", "other_node").distinct())
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
-    pairs = stored(pairs.where("node != other").select(F.least("node", "other").alias("a"),
-                                                       F.greatest("node", "other").alias("b")).distinct(), "pairs")
+def _overlapping(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members ``(a, b)`` of groups whose prefixes have enough in common.
+
+    What two sets share beyond their prefixes is less than the whole of the
+    larger one without its prefix.
+    """
+    pairs = stored(pairs.where("node != other_node"), "candidates")
+    known = groups.select("group", "size", "prefix")
+    both = (pairs.select("group", "other_group").distinct().join(known, "group")
+            .join(known.toDF("other_group", "other_size", "other_prefix"), "other_group"))
+    rest = F.greatest(F.col("size") - F.size("prefix"), F.col("other_size") - F.size("other_prefix"))
+    most_shared = rest + F.size(F.array_intersect("prefix", "other_prefix"))
+    similar = both.where((100 + percent) * most_shared >= percent * (F.col("size") + F.col("other_size")))
+    return (pairs.join(similar.select("group", "other_group"), ["group", "other_group"], "left_semi")
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough; the sets are made again from the texts."""
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, runs in _runs(batches, width):
+            found = [np.unique(x) for x in runs]
+            # another text may have the key
+            right = pa.array([_digest(x) == node.as_py() for x, node in zip(found, batch.column("node"))], pa.bool_())
+            yield pa.RecordBatch.from_arrays([
+                batch.column("node"), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))],
+                names=["node", "shingles"]).filter(right)
+
+    pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    held = stored(sets.select("node", "shingles").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "held")
-    both = (pairs.join(held.toDF("a", "x"), "a").join(held.toDF("b", "y"), "b"))
+    keys = sets.select("node", "key").join(wanted, "node").groupBy("node").agg(F.min("key").alias("key"))
+    held = (texts.select("key", "text").join(stored(keys, "keys"), "key").select("node", "text")
+            .mapInArrow(full_sets, "node binary, shingles array<long>").dropDuplicates(["node"]))
+    both = pairs.join(held.toDF("a", "x"), "a").join(held.toDF("b", "y"), "b")
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return stored(both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"), "links")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
