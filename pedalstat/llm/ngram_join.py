@@ -34,8 +34,10 @@ from pedalstat.llm.words import TextBlock, blocks, mix, window_hashes
 BUCKETS = 1 << 17
 #: Documents of a list that are compared with the rest of it in one task.
 LIST_PART = 500
+#: Bits that say whether an odd number of a set's n-grams falls into each of as many parts.
+PARITY_BITS = 1_024
 
-_PREFIXES = "doc_id long, key long, n_shingles long, node binary, family binary, prefix array<long>"
+_PREFIXES = "doc_id long, key long, n_shingles long, node binary, family binary, prefix array<long>, parity array<long>"
 
 
 def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -62,9 +64,11 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.first("n_shingles").cast("int").alias("size"), F.first("prefix").alias("prefix"),
         (F.min("node") != F.max("node")).alias("several")), "groups").withColumn("group", F.xxhash64("family"))
     lists = stored(_lists(groups), "lists")
+    nodes = stored(sets.groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("size"),
+                                            F.first("parity").alias("parity")), "nodes")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return _linked(_overlapping(pairs, groups, percent), sets, texts, width, percent)
+        return _linked(_overlapping(pairs, groups, percent), nodes, texts, width, percent)
 
     first = connected_components(linked(_central_pairs(lists, members, percent)))
     more = linked(_pairs_apart(lists, members, first, percent))
@@ -128,18 +132,28 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, count
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("key"), pa.array([len(x) for x in sets], pa.int64()),
             pa.array([_digest(x) for x in sets], pa.binary()), pa.array(families, pa.binary()),
-            pa.array([x.view(np.int64) for x in prefixes], pa.list_(pa.int64()))],
-            names=["doc_id", "key", "n_shingles", "node", "family", "prefix"])
+            pa.array([x.view(np.int64) for x in prefixes], pa.list_(pa.int64())),
+            pa.array([_parity(x) for x in sets], pa.list_(pa.int64()))],
+            names=["doc_id", "key", "n_shingles", "node", "family", "prefix", "parity"])
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    falls = np.bincount((shingles >> np.uint64(40) & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((falls & 1).astype(np.uint8)).view(np.int64)
 
 
 def _lists(groups: DataFrame) -> DataFrame:
-    """Groups under each n-gram of their prefix that two documents or more have, with the most central group there."""
+    """Groups under each n-gram of their prefix that two documents or more have, with the most central group there.
+
+    ``longer`` marks lists with documents that have not all been compared once each has met the central one.
+    """
     posts = groups.select(F.posexplode("prefix").alias("at", "shingle"), "group", "size", "several").repartition("shingle")
     # few rare n-grams before a shared one: few changes to the text that its copies have in common
     centre = F.min(F.struct("at", "group", "size", "several"))
-    centres = posts.groupBy("shingle").agg(F.count("*").alias("n"), centre.alias("centre"))
+    centres = posts.groupBy("shingle").agg(F.count("*").alias("n"), F.max("several").alias("any"), centre.alias("centre"))
     # filtered last, so that both sides are the same shuffled rows
-    return posts.join(centres, "shingle").where("n > 1 or several").drop("n", "several")
+    return (posts.join(centres, "shingle").where("n > 1 or several").withColumn("longer", F.expr("n > 2 or any"))
+            .drop("n", "any", "several"))
 
 
 def _may_link(size: Column, at: Column, other_size: Column, other_at: Column, percent: int) -> Column:
@@ -160,7 +174,7 @@ def _central_pairs(lists: DataFrame, members: DataFrame, percent: int) -> DataFr
 def _pairs_apart(lists: DataFrame, members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs in one list that are in different components and may be linked."""
     columns = ("group", "size", "at", "node", "root")
-    placed = (lists.join(members, "group").join(components, "node", "left")
+    placed = (lists.where("longer").join(members, "group").join(components, "node", "left")
               .withColumn("root", F.coalesce("root", "node")).select("shingle", *columns))
     main = (placed.groupBy("shingle", "root").agg(F.count("*").alias("n"))
             .groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"),
@@ -182,21 +196,28 @@ def _overlapping(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame
     """Pairs of members ``(a, b)`` of groups whose prefixes have enough in common.
 
     What two sets share beyond their prefixes is less than the whole of the
-    larger one without its prefix.
+    larger one without its prefix. Prefixes are compared by 16 bits of each
+    n-gram; those that coincide within one prefix count as shared.
     """
     pairs = stored(pairs.where("node != other_node"), "candidates")
-    known = groups.select("group", "size", "prefix")
+    bits = F.array_distinct(F.transform("prefix", lambda x: (F.pmod(x, F.lit(1 << 16)) - (1 << 15)).cast("short")))
+    known = groups.select("group", "size", F.size("prefix").alias("length"), bits.alias("bits"))
     both = (pairs.select("group", "other_group").distinct().join(known, "group")
-            .join(known.toDF("other_group", "other_size", "other_prefix"), "other_group"))
-    rest = F.greatest(F.col("size") - F.size("prefix"), F.col("other_size") - F.size("other_prefix"))
-    most_shared = rest + F.size(F.array_intersect("prefix", "other_prefix"))
+            .join(known.toDF("other_group", "other_size", "other_length", "other_bits"), "other_group"))
+    rest = F.greatest(F.col("size") - F.col("length"), F.col("other_size") - F.col("other_length"))
+    hidden = F.greatest(F.col("length") - F.size("bits"), F.col("other_length") - F.size("other_bits"))
+    most_shared = rest + hidden + F.size(F.array_intersect("bits", "other_bits"))
     similar = both.where((100 + percent) * most_shared >= percent * (F.col("size") + F.col("other_size")))
     return (pairs.join(similar.select("group", "other_group"), ["group", "other_group"], "left_semi")
             .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough; the sets are made again from the texts."""
+def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough; the sets are made again from the texts.
+
+    Sets differ in at least as many n-grams as their parities differ in bits,
+    which rules out most pairs before their texts are read.
+    """
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, runs in _runs(batches, width):
             found = [np.unique(x) for x in runs]
@@ -206,9 +227,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, per
                 batch.column("node"), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))],
                 names=["node", "shingles"]).filter(right)
 
-    pairs = stored(pairs, "pairs")
+    known = nodes.select("node", "size", "parity")
+    both = pairs.join(known.toDF("a", "x", "p"), "a").join(known.toDF("b", "y", "q"), "b")
+    differ = sum(F.bit_count(F.col("p")[k].bitwiseXOR(F.col("q")[k])) for k in range(PARITY_BITS // 64))
+    likely = (100 + percent) * differ <= (100 - percent) * (F.col("x") + F.col("y"))
+    pairs = stored(both.where(likely).select("a", "b"), "pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    keys = sets.select("node", "key").join(wanted, "node").groupBy("node").agg(F.min("key").alias("key"))
+    keys = nodes.select("node", "key").join(wanted, "node")
     held = (texts.select("key", "text").join(stored(keys, "keys"), "key").select("node", "text")
             .mapInArrow(full_sets, "node binary, shingles array<long>").dropDuplicates(["node"]))
     both = pairs.join(held.toDF("a", "x"), "a").join(held.toDF("b", "y"), "b")
