@@ -112,8 +112,3 @@ def encode_categories(df: DataFrame, column: str, name: str | None = None,
     order = F.col(column).desc() if descending else F.col(column).asc()
     ranked = levels.select(column, F.dense_rank().over(Window.orderBy(order)).alias(name or f"{column}_level"))
     return df.join(ranked, column, "left")
-
-
-def slice_row(df: DataFrame, order_cols: Sequence[str], i: int) -> DataFrame:
-    """The i-th row (1-based) in the order of ``order_cols``, which should be unique."""
-    return df.orderBy(*order_cols).offset(i - 1).limit(1)

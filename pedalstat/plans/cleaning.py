@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pedalstat.functions.columns import duration_minutes, duration_outcome, weekday_number
 from pedalstat.operators.relational import apply_station_fixes
 from pedalstat.session import new_work_dir
-from pedalstat.sources.tables import TRIP_COLUMNS, read_bike_trips, read_station_fixes
+from pedalstat.sources.csv_import import scan_csv, write_records
+from pedalstat.sources.tables import BIKE_TRIPS_SCHEMA, TRIP_COLUMNS, read_bike_trips, read_station_fixes
 
 CLEAN_TRIP_COLUMNS = [
     "trip_id", "user_id", "user_gender", "start_ts", "start_date", "weekday",
@@ -18,6 +19,16 @@ CLEAN_TRIP_COLUMNS = [
 ]
 
 
+def import_trip_files(spark: SparkSession, csv_path: str, out_path: str,
+                      mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
+    """Load the trip export from its CSV files into a typed table at ``out_path``.
+
+    Every record that fits is one row, repeated copies included. Returns the
+    table, and the file path and text of the records that don't fit.
+    """
+    return write_records(scan_csv(spark, csv_path, BIKE_TRIPS_SCHEMA), out_path, mode)
+
+
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """One row per trip_id.
 

@@ -6,15 +6,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalstat.functions.columns import date_format_name, parse_date_formats
 from pedalstat.operators.binning import fixed_band_lower
 from pedalstat.operators.profile import conflicting_values
 from pedalstat.operators.relational import last_per_key
 from pedalstat.session import new_work_dir
-from pedalstat.sources.tables import read_bike_trips, read_riders
+from pedalstat.sources.csv_import import FILE_PATH, RAW_TEXT, scan_csv, write_records
+from pedalstat.sources.tables import RIDERS_SCHEMA, read_bike_trips, read_riders
 
 REGISTRY_COLUMNS = ["rider_id", "sex", "age", "signup_date", "file_year", "line_no"]
+#: The year that ends the name of a file (``riders_2016.csv``) or of its folder (``file_year=2016``).
+YEAR_IN_PATH = r"(?:^|[/_=-])(\d{4})(?:/[^/]*)?(?:\.csv)?$"
+
+
+def import_rider_files(spark: SparkSession, csv_path: str, out_path: str,
+                       mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
+    """Load the registry from its yearly CSV files into a typed table at ``out_path``.
+
+    Columns are matched by each file's own header, and a column that a year
+    lacks is null. The year comes from the path (null if there is none).
+    Signup dates are parsed as in :func:`load_rider_registry`. Returns the
+    table, and the file path and text of the records that don't fit.
+    """
+    fields = [f for f in RIDERS_SCHEMA if f.name != "file_year"]
+    year = F.regexp_extract(FILE_PATH, YEAR_IN_PATH, 1).try_cast("int")
+    records = scan_csv(spark, csv_path, T.StructType(fields)).withColumn("file_year", year)
+    parsed = records.withColumn("signup_date", parse_date_formats("signup_raw"))
+    return write_records(parsed.select(*REGISTRY_COLUMNS, FILE_PATH, RAW_TEXT), out_path, mode)
 
 
 def stack_registry_files(files: Sequence[DataFrame]) -> DataFrame:

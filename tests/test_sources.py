@@ -1,79 +1,74 @@
-"""Text sources: write views of the tables as CSV or JSON and read them back."""
+"""CSV files with odd text, other headers and malformed records. All records are made up for the tests."""
 
-import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
-from pedalstat.operators.relational import encode_categories, slice_row
-from pedalstat.sources.files import (
-    inline_table,
-    read_csv_table,
-    read_json_records,
-    read_yearly_csv,
-    read_yearly_tables,
-)
-from pedalstat.sources.tables import PUBLIC_HOLIDAYS_SCHEMA, RIDERS_SCHEMA, read_public_holidays, read_riders
+from pedalstat.operators.relational import encode_categories
+from pedalstat.plans.registry import import_rider_files
+from pedalstat.sources.csv_import import scan_csv, write_records
 
+SCHEMA = (T.StructType().add("id", T.LongType()).add("name", T.StringType()).add("at", T.TimestampNTZType())
+          .add("share", T.DoubleType()))
 
-def test_csv_round_trip_with_missing_markers(spark, small_dir):
-    riders = read_riders(spark, small_dir)
+
+def folder_with(files):
     folder = tempfile.mkdtemp(prefix="run-")
-    path = os.path.join(folder, "riders")
-    riders.write.option("header", "true").option("nullValue", "NA").csv(path)
-    back = read_csv_table(spark, path, RIDERS_SCHEMA)
-    assert back.exceptAll(riders).count() == 0 and riders.exceptAll(back).count() == 0
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    return folder
 
 
-def test_csv_quoted_empty_is_missing(spark):
-    folder = tempfile.mkdtemp(prefix="run-")
-    path = os.path.join(folder, "t.csv")
-    with open(path, "w") as f:
-        f.write('a,b\n1,""\n2,NA\n3,x\n')
-    rows = read_csv_table(spark, path, "a int, b string").orderBy("a").collect()
-    assert [r.b for r in rows] == [None, None, "x"]
+def test_text_is_kept_as_it_was(spark):
+    names = ["", None, " out side ", 'a "quoted" word', "back\\slash\\", "two\r\nlines\n", ",", "ÑANDÚ", "null", "NA", '"', "#1"]
+    fields = ["" if n is None else '"' + n.replace('"', '""') + '"' for n in names]
+    text = "id,name,at,share\n" + "".join(f"{i},{f},2018-01-02T03:04:05.000006,0.1\n" for i, f in enumerate(fields))
+    rows = scan_csv(spark, folder_with({"a.csv": text}), SCHEMA).orderBy("id").collect()
+    assert [r.name for r in rows] == names
+    assert {(str(r["at"]), r.share, r._raw_text) for r in rows} == {("2018-01-02 03:04:05.000006", 0.1, None)}
 
 
-def test_yearly_files_stack_by_name(spark):
-    folder = tempfile.mkdtemp(prefix="run-")
-    with open(os.path.join(folder, "2015.csv"), "w") as f:
-        f.write("rider_id,age\n1,30\n2,NA\n")
-    with open(os.path.join(folder, "2016.csv"), "w") as f:
-        f.write("age,rider_id,sex\n40,3,F\n")
-    out = read_yearly_csv(spark, {2016: os.path.join(folder, "2016.csv"),
-                                  2015: os.path.join(folder, "2015.csv")})
-    rows = sorted((r.rider_id, r.age, r.sex, r.file_year) for r in out.collect())
-    assert rows == [(1, 30, None, 2015), (2, None, None, 2015), (3, 40, "F", 2016)]
-
-
-def test_json_records(spark, small_dir):
-    holidays = read_public_holidays(spark, small_dir).orderBy("holiday_key")
-    folder = tempfile.mkdtemp(prefix="run-")
-    path = os.path.join(folder, "holidays.json")
-    with open(path, "w") as f:
-        json.dump([r.asDict() for r in holidays.collect()], f)
-    back = read_json_records(spark, path, PUBLIC_HOLIDAYS_SCHEMA)
-    assert back.exceptAll(holidays).count() == 0 and holidays.count() == back.count()
+def test_malformed_records_are_set_aside_with_their_text(spark):
+    bad = ["2,few", "3,a,,0.5,more", "four,a,,0.5", '5,"two\nlines",yesterday,0.5', "6,a,,half", "7000000000000000000000,a,,1"]
+    folder = folder_with({"a.csv": "\n".join(["id,name,at,share", "1,good,,0.5", *bad, "8,good,,"]) + "\n",
+                          "b c.csv": "share,extra,id\n0.25,x,9\n0.25,10\n", "empty.csv": ""})
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    table, rejected = write_records(scan_csv(spark, folder, SCHEMA), out)
+    assert sorted(table.collect()) == [(1, "good", None, 0.5), (8, "good", None, None), (9, None, None, 0.25)]
+    assert table.schema == SCHEMA
+    assert sorted(r._raw_text for r in rejected.collect()) == sorted([*bad, "0.25,10"])
+    assert {os.path.basename(r._file_path) for r in rejected.collect()} == {"a.csv", "b%20c.csv"}
+    assert table.select("name").where("id = 3").count() == 0
+    with pytest.raises(AnalysisException):
+        write_records(scan_csv(spark, folder, SCHEMA), out)
+
+
+def test_no_records(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    table, rejected = write_records(scan_csv(spark, folder_with({"a.csv": "id,name\n"}), SCHEMA), out)
+    assert table.collect() == rejected.collect() == []
 
 
-def test_inline_table_levels_and_slice(spark):
-    df = inline_table(spark, [("M", 1), ("F", 2), (None, 3), ("M", 4), ("N", 5)], "g string, i int")
+def test_yearly_rider_files_with_other_headers(spark):
+    folder = folder_with({
+        "riders_2015.csv": "rider_id,age,signup_raw,line_no\n1,30,03/02/2015,1\n1,30,03/02/2015,1\n2,,sin dato,2\nx,1,,3\n",
+        "file_year=2016/part-0000-1999-c000.csv": "line_no,signup_raw,age,sex,rider_id\n1,2016-05-06,40,F,3\n",
+        "riders.csv": "rider_id,line_no\n4,1\n"})
+    table, rejected = import_rider_files(spark, folder, os.path.join(tempfile.mkdtemp(prefix="run-"), "table"))
+    rows = sorted((r.rider_id, r.sex, r.age, str(r.signup_date), r.file_year, r.line_no) for r in table.collect())
+    assert rows == [(1, None, 30, "2015-02-03", 2015, 1), (1, None, 30, "2015-02-03", 2015, 1),
+                    (2, None, None, "None", 2015, 2), (3, "F", 40, "2016-05-06", 2016, 1), (4, None, None, "None", None, 1)]
+    assert [r._raw_text for r in rejected.collect()] == ["x,1,,3"]
+
+
+def test_category_levels(spark):
+    df = spark.createDataFrame([("M", 1), ("F", 2), (None, 3), ("M", 4), ("N", 5)], "g string, i int")
     levels = {r.i: r.g_level for r in encode_categories(df, "g").collect()}
     assert levels == {1: 2, 2: 1, 3: None, 4: 2, 5: 3}
     rev = {r.i: r.g_level for r in encode_categories(df, "g", descending=True).collect()}
     assert rev[2] == 3 and rev[5] == 1
-    assert slice_row(df, ["i"], 3).first().i == 3
-
-
-def test_yearly_parquet_files_give_the_registry(spark, small_dir):
-    riders = read_riders(spark, small_dir)
-    folder = tempfile.mkdtemp(prefix="run-")
-    paths = {}
-    for year in (2015, 2016, 2017, 2018):
-        path = os.path.join(folder, f"riders_{year}")
-        riders.where(F.col("file_year") == year).drop("file_year").write.parquet(path)
-        paths[year] = path
-    schema = RIDERS_SCHEMA
-    back = read_yearly_tables(spark, paths, schema).select(*riders.columns)
-    assert back.exceptAll(riders).count() == 0 and riders.exceptAll(back).count() == 0
