@@ -102,6 +102,29 @@ def histogram(df: DataFrame, value: str, width: float | None = None,
     return out.select(*cols)
 
 
+def array_histogram(arrays: DataFrame, values: str, by: Sequence[str], width: float) -> DataFrame:
+    """As :func:`histogram` with a ``width`` and density, from one array of values per group.
+
+    NULL and non-finite values are left out; a group without any has no rows.
+    """
+    @F.pandas_udf("array<struct<bin: bigint, count: bigint, density: double>>")
+    def bins(groups: pd.Series) -> pd.Series:
+        out = []
+        for array in groups:
+            v = np.asarray(array if array is not None else [], dtype=float)
+            v = v[np.isfinite(v)]
+            if not v.size:
+                out.append([])
+                continue
+            lowest = int(np.floor(v.min() / width - 0.5)) + 1
+            counts = np.bincount(np.maximum(np.ceil(v / width - 0.5).astype(np.int64) - lowest, 0))
+            out.append([{"bin": lowest + i, "count": int(c), "density": c / (v.size * width)} for i, c in enumerate(counts)])
+        return pd.Series(out)
+
+    rows = arrays.select(*by, F.inline(bins(F.col(values))))
+    return rows.select(*by, "bin", (F.col("bin") * F.lit(float(width))).alias("bin_center"), "count", "density")
+
+
 def boxplot_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group: n, quartiles, whiskers at the furthest values within 1.5 IQR, outliers.
 
@@ -131,6 +154,26 @@ def boxplot_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         *by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
+def kernel_sums(values: np.ndarray, start: float, step: float, points: int, bandwidth: float) -> np.ndarray:
+    """Sum of exp(-z^2 / 2) over all values at evenly spaced points, z their distance in bandwidths.
+
+    From one point to the next, a kernel changes by a factor that is the same
+    all along, apart from one that all values share. So exponentials are only
+    needed at the start of each block of points, at most 8 bandwidths wide.
+    """
+    h = step / bandwidth
+    size = int(np.clip(8 / h, 1, 64))
+    z = (start + step * np.arange(0, points, size)[:, None] - values) / bandwidth
+    kernels = np.exp(-z * z / 2)
+    # what is zero at a block's start stays below 1e-190 within it
+    change = np.exp(np.where(kernels > 0, np.minimum(-z * h, 700.0), 0.0))
+    sums = np.empty((len(z), size))
+    for j in range(size):
+        sums[:, j] = kernels.sum(axis=1)
+        kernels *= change
+    return (sums * np.exp(-(h * np.arange(size)) ** 2 / 2)).reshape(-1)[:points]
+
+
 def _kde_arrays(points: int):
     @F.pandas_udf(T.StructType([T.StructField("x", T.ArrayType(T.DoubleType())),
                                 T.StructField("density", T.ArrayType(T.DoubleType()))]))
@@ -152,17 +195,7 @@ def _kde_arrays(points: int):
             if not (bw > 0 and math.isfinite(bw)):
                 dens = np.full(points, np.nan)
             else:
-                # equal values share one kernel term, weighted by their count
-                uniq, counts = np.unique(v, return_counts=True)
-                weights = counts.astype(float)
-                dens = np.empty(points)
-                scale = -0.5 / (bw * bw)
-                for start in range(0, points, 128):
-                    z = np.subtract.outer(grid[start:start + 128], uniq)
-                    np.square(z, out=z)
-                    z *= scale
-                    np.exp(z, out=z)
-                    dens[start:start + 128] = z @ weights
+                dens = kernel_sums(v, lo, (hi - lo) / (points - 1), points, bw)
                 dens = dens / (m * bw * math.sqrt(2.0 * math.pi))
             xs.append(grid.tolist())
             ds.append([None if not math.isfinite(d) else float(d) for d in dens])

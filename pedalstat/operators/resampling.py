@@ -1,331 +1,206 @@
-"""Seeded bootstrap resampling, distributed and reproducible.
-
-Each replicate of a group draws exactly n of the group's n rows uniformly
-with replacement. Rows are clustered into chunks of bounded size per group;
-within a chunk, the draws falling into it are generated as uniform row
-indices and turned into weighted sums with one matrix product per block of
-replicates. When a group spans several chunks, each replicate's n draws are
-split among the chunks by a binary tree of binomial draws whose random
-streams are keyed by (seed, group, tree node), so every task derives the
-same split for the nodes it shares with other chunks: the result is an exact
-multinomial resample without any task seeing the whole group. Random
-streams depend only on the seed, the group, the chunk and the rows' keys,
-never on partitioning. Spark then adds the per-chunk sums per group and
-replicate.
+"""Seeded bootstrap resampling over counted values.
+
+Rows of a group with equal values are one cell with a count, so work follows
+the number of different values and not that of rows. A replicate draws exactly
+n of the group's n rows with replacement: how often each cell is drawn is
+multinomial. Cells are taken in their order, a block at a time. A block's share
+of the draws that are left is binomial, and is then dealt to its cells. So a
+group of any size passes through one task in blocks, and one method serves all
+sizes. Random streams depend on the seed and the group only, never on how rows
+are partitioned.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalstat.functions.distributions import normal_quantile
-from pedalstat.session import checkpoint_root
 
 # Executor-side Python in this module is shipped with the task itself, so
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SUMS = ["W", "Sx", "Sy", "Sxx", "Syy", "Sxy"]
-# Rows per resampling chunk: a group larger than this is split into chunks
-# that different tasks resample, and their partial sums are added.
-CHUNK_ROWS = 1_000_000
-# Bound on (replicates x rows) held at once while counting draws.
-BLOCK_CELLS = 4_000_000
+# Cells whose draws are held at once, for all replicates.
+BLOCK_CELLS = 1024
 # Groups per Arrow batch handed back to Spark.
 EMIT_GROUPS = 256
 
+Finish = Callable[[np.ndarray], np.ndarray]
+
+
+class GroupSums:
+    """Sums over the rows of one group: of the rows as they are, and of each replicate's draws."""
+
+    def __init__(self, rows: int, replicates: int, seed: int, salt: int):
+        self.random = np.random.Generator(np.random.PCG64(np.random.SeedSequence(
+            [int(seed) & 0xFFFFFFFF, (int(salt) >> 32) & 0xFFFFFFFF, int(salt) & 0xFFFFFFFF])))
+        self.rows_left = rows
+        self.draws_left = np.full(replicates, rows, dtype=np.int64)
+        self.waiting: list[np.ndarray] = []
+        self.n_waiting = 0
+        self.total: np.ndarray | float = 0.0
+
+    def add(self, cells: np.ndarray, features: Finish) -> None:
+        """Take cells, one row each: the values, with the count in the last column."""
+        self.waiting.append(cells)
+        self.n_waiting += len(cells)
+        if self.n_waiting >= BLOCK_CELLS:
+            cells = np.concatenate(self.waiting)
+            whole = len(cells) - len(cells) % BLOCK_CELLS
+            for at in range(0, whole, BLOCK_CELLS):
+                self._draw(cells[at:at + BLOCK_CELLS], features)
+            self.waiting, self.n_waiting = [cells[whole:]], len(cells) - whole
+
+    def sums(self, features: Finish) -> np.ndarray:
+        """Sums of the features: one column for the rows as they are, then one for each replicate."""
+        if self.n_waiting:
+            self._draw(np.concatenate(self.waiting), features)
+        return self.total
+
+    def _draw(self, cells: np.ndarray, features: Finish) -> None:
+        counts = cells[:, -1]
+        rows = int(counts.sum())
+        share = self.draws_left if rows == self.rows_left else self.random.binomial(
+            self.draws_left, rows / self.rows_left)
+        drawn = self.random.multinomial(share, counts / rows)
+        self.rows_left -= rows
+        self.draws_left = self.draws_left - share
+        self.total = self.total + features(cells[:, :-1]).T @ np.vstack([counts, drawn]).T
+
+
+def _resampled(values: DataFrame, by: Sequence[str], features: Finish, finish: Finish, names: Sequence[str],
+               replicates: int, seed: int) -> DataFrame:
+    """One row per group: ``by``, its rows ``n``, and arrays ``names`` of its own figure and then its replicates'.
+
+    ``values`` holds ``by`` and numeric columns without NULLs. ``features``
+    turns the values of cells into the features to be summed, and ``finish``
+    turns their sums into the named figures (NaN becomes NULL).
+    """
+    columns = [c for c in values.columns if c not in by]
+    # An explicit count keeps all partitions: the rows are narrow, but
+    # resampling them is work for every core.
+    parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = Window.partitionBy("__salt", *by)
+    cells = (values.groupBy(*values.columns).agg(F.count(F.lit(1)).alias("__count"))
+             .withColumn("__salt", F.xxhash64(*by)).repartition(parts, "__salt", *by)
+             .withColumn("__rows", F.sum("__count").over(group))
+             .sortWithinPartitions("__salt", *by, *columns))
+    schema = T.StructType([*(values.schema[c] for c in by), T.StructField("n", T.LongType()), *(T.StructField(n, T.ArrayType(T.DoubleType())) for n in names)])
+    return cells.mapInArrow(_group_figures(list(by), columns, features, finish, list(names), replicates, seed), schema)
+
+
+def _group_figures(by: list[str], columns: list[str], features: Finish, finish: Finish, names: list[str],
+                   replicates: int, seed: int):
+    import pyarrow as pa
 
-def _stream(seed: int, salt: int, *path: int) -> np.random.Generator:
-    """A random stream keyed by the seed, the group and a path of integers."""
-    words = [int(seed) & 0xFFFFFFFF, (int(salt) >> 32) & 0xFFFFFFFF, int(salt) & 0xFFFFFFFF]
-    return np.random.Generator(np.random.PCG64(np.random.SeedSequence(words + [int(v) for v in path])))
+    def table(done: list[tuple[list, np.ndarray]], fields: list[pa.DataType]) -> pa.RecordBatch:
+        arrays = [pa.array([key[i] for key, _ in done], kind) for i, kind in enumerate([*fields, pa.int64()])]
+        offsets = pa.array(np.arange(len(done) + 1, dtype=np.int32) * (replicates + 1))
+        for k in range(len(names)):
+            flat = np.concatenate([figures[k] for _, figures in done])
+            arrays.append(pa.ListArray.from_arrays(offsets, pa.array(flat, mask=np.isnan(flat))))
+        return pa.RecordBatch.from_arrays(arrays, names=[*by, "n", *names])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        salt, key, group, done, fields = None, None, None, [], []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            fields = [batch.schema.field(c).type for c in by]
+            salts, rows = (batch.column(c).to_numpy() for c in ("__salt", "__rows"))
+            cells = np.stack([batch.column(c).to_numpy().astype(float) for c in (*columns, "__count")], axis=1)
+            starts = np.flatnonzero(np.r_[True, salts[1:] != salts[:-1]])
+            for a, b in zip(starts, np.r_[starts[1:], batch.num_rows]):
+                if salts[a] != salt:
+                    if group is not None:
+                        done.append((key, finish(group.sums(features))))
+                    if len(done) == EMIT_GROUPS:
+                        yield table(done, fields)
+                        done = []
+                    salt, key = salts[a], [batch.column(c)[int(a)].as_py() for c in (*by, "__rows")]
+                    group = GroupSums(int(rows[a]), replicates, seed, int(salt))
+                group.add(cells[a:b], features)
+        if group is not None:
+            done.append((key, finish(group.sums(features))))
+            yield table(done, fields)
 
-def chunk_draws(n: int, sizes: np.ndarray, chunk: int, replicates: int, seed: int, salt: int) -> np.ndarray:
-    """Draws per replicate that land in ``chunk`` when n draws spread over chunks of ``sizes``.
+    return run
 
-    Descends a binary tree over the chunks; at each node the node's draws
-    are split between its halves with a binomial keyed by the node, so all
-    chunks agree. Returns an int array of length ``replicates``.
-    """
-    d = np.full(replicates, n, dtype=np.int64)
-    lo, hi = 0, len(sizes)
-    while hi - lo > 1:
-        mid = (lo + hi) // 2
-        left, total = float(sizes[lo:mid].sum()), float(sizes[lo:hi].sum())
-        take = _stream(seed, salt, 1, lo, hi).binomial(d, left / total)
-        if chunk < mid:
-            d, hi = take, mid
-        else:
-            d, lo = d - take, mid
-    return d
-
-
-def correlation_features(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Rows' features (m, 6) whose sums give a correlation: 1, x, y, x^2, y^2, xy."""
+
+def correlation_features(cells: np.ndarray) -> np.ndarray:
+    """Features whose sums give a correlation: 1, x, y, x^2, y^2, xy."""
+    x, y = cells.T
     return np.stack([np.ones_like(x), x, y, x * x, y * y, x * y], axis=1)
 
 
-def chunk_sums(feats: np.ndarray, draws: np.ndarray, seed: int, salt: int, chunk: int) -> np.ndarray:
-    """Sums (features, replicates) of the rows drawn from one chunk, ``draws[b]`` for replicate b."""
-    m, replicates = feats.shape[0], len(draws)
-    out = np.zeros((feats.shape[1], replicates))
-    step = max(1, BLOCK_CELLS // max(m, 1))
-    for b0 in range(0, replicates, step):
-        b1 = min(replicates, b0 + step)
-        d = draws[b0:b1]
-        total = int(d.sum())
-        if total == 0:
-            continue
-        idx = _stream(seed, salt, 2, chunk, b0).integers(0, m, size=total)
-        rep = np.repeat(np.arange(b1 - b0), d)
-        counts = np.bincount(rep * m + idx, minlength=(b1 - b0) * m).reshape(b1 - b0, m)
-        out[:, b0:b1] = (counts @ feats).T
-    return out
-
-
-def correlation_from_sums(acc: np.ndarray) -> np.ndarray:
-    """Correlations (replicates,) from sums (6, replicates) of centred values; NaN if undefined."""
-    w, sx, sy, sxx, syy, sxy = acc
+def correlation_from_sums(sums: np.ndarray) -> np.ndarray:
+    """One row of correlations from sums of :func:`correlation_features`; NaN where a side is constant."""
+    w, sx, sy, sxx, syy, sxy = sums
     with np.errstate(divide="ignore", invalid="ignore"):
-        cxx = sxx - sx * sx / w
-        cyy = syy - sy * sy / w
-        cxy = sxy - sx * sy / w
-        ok = (w >= 2) & (cxx > 1e-12 * sxx) & (cyy > 1e-12 * syy)
+        cxx, cyy, cxy = sxx - sx * sx / w, syy - sy * sy / w, sxy - sx * sy / w
+        varies = (w >= 2) & (cxx > 1e-12 * sxx) & (cyy > 1e-12 * syy)
         r = np.clip(cxy / np.sqrt(cxx * cyy), -1.0, 1.0)
-    return np.where(ok, r, np.nan)
+    return np.where(varies, r, np.nan)[None, :]
 
 
-def _replicate_sums(keys: list[str], value_cols: list[str], sum_names: list[str], replicates: int,
-                    seed: int, sizes: dict, features, statistic):
-    """Per task: one row per (group, chunk) with the replicate sums of its draws.
+def bootstrap_correlation_arrays(df: DataFrame, by: Sequence[str], x: str, y: str,
+                                 replicates: int = 1000, seed: int = 0) -> DataFrame:
+    """Bootstrap replicates of the Pearson correlation of x and y, one array per group.
 
-    ``features`` maps the chunk's value columns to a feature matrix whose
-    column sums are wanted; ``statistic``, if given, maps the sums of a
-    whole group (one chunk) to its replicate statistics, which are then
-    emitted instead of the sums. Rows arrive sorted by (group, chunk, key),
-    so a chunk is contiguous and is gathered across Arrow batches before it
-    is resampled.
+    Returns (by..., n, r, statistics): the rows with both values, their
+    correlation, and those of the replicates in order (NULL where a side is
+    constant).
+    Every replicate draws as many rows as the group has with both values.
+    Values are taken from the middle of the group's range, for accuracy.
     """
-    import pyarrow as pa
+    group = Window.partitionBy(*by)
+    middle = {c: (F.min(c).over(group) + F.max(c).over(group)) / 2 for c in (x, y)}
+    values = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+              .select(*by, *((F.col(c).cast("double") - middle[c]).alias(f"__{i}") for i, c in enumerate((x, y)))))
+    figures = _resampled(values, by, correlation_features, correlation_from_sums, ["figures"], replicates, seed)
+    return figures.select(*by, "n", F.col("figures")[0].alias("r"), F.slice("figures", 2, replicates).alias("statistics"))
 
-    def finish(label, parts):
-        vals = [np.concatenate([p[i] for p in parts]) for i in range(len(value_cols))]
-        salt, n, chunks, chunk = label[-4], label[-3], label[-2], label[-1]
-        if chunks == 1:
-            draws = np.full(replicates, len(vals[0]), dtype=np.int64)
-        else:
-            draws = chunk_draws(n, np.asarray(sizes[label[:-4] + (salt,)]), chunk, replicates, seed, salt)
-        return label, chunk_sums(features(*vals), draws, seed, salt, chunk)
-
-    def emit(done, schema):
-        # with a statistic, whole groups (one chunk) carry only their
-        # statistics and split groups only their sums, added over chunks
-        if statistic is None:
-            whole = np.zeros(len(done), dtype=bool)
-        else:
-            whole = np.array([lab[-2] == 1 for lab, _ in done])
-        arrays = [pa.array([lab[i] for lab, _ in done], type=schema.field(i).type)
-                  for i in range(len(keys))]
-        stacked = np.stack([acc for _, acc in done])
-        sum_offsets = pa.array(np.r_[0, np.cumsum(np.where(whole, 0, replicates))].astype(np.int32))
-        for k in range(stacked.shape[1]):
-            flat = stacked[~whole, k, :].reshape(-1)
-            arrays.append(pa.ListArray.from_arrays(sum_offsets, pa.array(flat), mask=pa.array(whole)))
-        if statistic is None:
-            r = np.zeros(0)
-        else:
-            r = np.stack([statistic(acc) for _, acc in done])[whole].reshape(-1)
-        stat_offsets = pa.array(np.r_[0, np.cumsum(np.where(whole, replicates, 0))].astype(np.int32))
-        arrays.append(pa.ListArray.from_arrays(stat_offsets, pa.array(r, mask=np.isnan(r)),
-                                               mask=pa.array(~whole)))
-        return pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-    def run(batches):
-        label, parts, done, schema = None, [], [], None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if schema is None:
-                schema = pa.schema([*(batch.schema.field(k) for k in keys),
-                                    *(pa.field(name, pa.list_(pa.float64())) for name in sum_names),
-                                    pa.field("statistics", pa.list_(pa.float64()))])
-            # (group hash, size, chunk count, chunk) identify a chunk; they
-            # are never NULL, unlike the group keys themselves
-            marks = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys[-4:]]
-            vals = [batch.column(v).to_numpy(zero_copy_only=False).astype(float) for v in value_cols]
-            n = batch.num_rows
-            change = np.zeros(n, dtype=bool)
-            change[0] = True
-            for m in marks:
-                change[1:] |= m[1:] != m[:-1]
-            starts = np.r_[np.flatnonzero(change), n]
-            firsts = pa.array(starts[:-1])
-            labels = list(zip(*[batch.column(k).take(firsts).to_pylist() for k in keys]))
-            for (a, b), here in zip(zip(starts[:-1], starts[1:]), labels):
-                if label is not None and here != label:
-                    done.append(finish(label, parts))
-                    parts = []
-                    if len(done) >= EMIT_GROUPS:
-                        yield emit(done, schema)
-                        done = []
-                label = here
-                parts.append([v[a:b] for v in vals])
-        if label is not None:
-            done.append(finish(label, parts))
-        if done:
-            yield emit(done, schema)
-    return run
 
-
-def _resample(base: DataFrame, by: list[str], key: str, value_cols: list[str], sum_names: list[str],
-              features, statistic, replicates: int, seed: int, chunk_rows: int,
-              split: bool | None = None) -> DataFrame:
-    """Cluster rows into (group, chunk), resample each chunk, return its sums or statistics.
-
-    ``base`` holds by, key and value columns with no NULLs, and may already
-    carry the group size as ``__n``. Returns one row per (group, chunk): by,
-    __chunks, the sum arrays and ``statistics``.
-    """
-    if "__n" not in base.columns:
-        base = base.join(base.groupBy(*by).agg(F.count(F.lit(1)).alias("__n")), by)
-    rows = base.withColumn("__chunks", F.ceil(F.col("__n") / F.lit(float(chunk_rows))).cast("long")).select(
-        *by, key, *value_cols, F.xxhash64(*[F.col(c) for c in by]).alias("__salt"), "__n", "__chunks",
-        F.pmod(F.xxhash64(F.col(key)), F.col("__chunks")).alias("__chunk"))
-    if split is not None:
-        rows = rows.where(F.col("__chunks") > 1) if split else rows.where(F.col("__chunks") == 1)
-    keys = [*by, "__salt", "__n", "__chunks", "__chunk"]
-    # Chunk sizes of groups spread over several chunks: one small row per
-    # chunk, shipped to the tasks so each can split the draws among chunks.
-    split_sizes = (rows.where(F.col("__chunks") > 1)
-                   .groupBy(*by, "__salt", "__chunk").agg(F.count(F.lit(1)).alias("__m")))
-    sizes: dict = {}
-    for row in split_sizes.collect():
-        label = tuple(row[c] for c in by) + (row["__salt"],)
-        sizes.setdefault(label, {})[row["__chunk"]] = row["__m"]
-    sizes = {k: [v.get(i, 0) for i in range(max(v) + 1)] for k, v in sizes.items()}
-    # The rows are narrow but the resampling is CPU-heavy, so the shuffle
-    # keeps its full partition count (an explicit count is not coalesced by
-    # adaptive execution) and every core gets a share of the chunks.
-    parts = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = (rows.repartition(parts, *[F.col(c) for c in by], F.col("__chunk"))
-                 .sortWithinPartitions(*keys, key))
-    schema = T.StructType([*(rows.schema[c] for c in keys),
-                           *(T.StructField(n, T.ArrayType(T.DoubleType())) for n in sum_names),
-                           T.StructField("statistics", T.ArrayType(T.DoubleType()))])
-    fn = _replicate_sums(keys, value_cols, sum_names, replicates, seed, sizes, features, statistic)
-    return clustered.mapInArrow(fn, schema)
-
-
-def _sum_over_chunks(partial: DataFrame, by: list[str], sum_names: list[str]) -> DataFrame:
-    """Per (group, replicate): the sums added over the group's chunks."""
-    per_rep = partial.select(*by, F.posexplode(F.arrays_zip(*sum_names)).alias("__pos", "__s"))
-    return per_rep.groupBy(*by, (F.col("__pos") + 1).alias("replicate")).agg(
-        *[F.sum(f"__s.{n}").alias(n) for n in sum_names])
-
-
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's checkpoint folder, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _correlation(w, sx, sy, sxx, syy, sxy):
-    """Pearson correlation from weighted sums of centred values; NULL if a side is constant."""
-    cxx = sxx - sx * sx / w
-    cyy = syy - sy * sy / w
-    cxy = sxy - sx * sy / w
-    tol = 1e-12
-    ok = (w >= 2) & (cxx > tol * sxx) & (cyy > tol * syy)
-    return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy))))
-
-
-def bootstrap_correlation_arrays(df: DataFrame, by: Sequence[str], key: str, x: str, y: str,
-                                 replicates: int = 1000, seed: int = 0,
-                                 chunk_rows: int = CHUNK_ROWS, materialize: bool = True) -> DataFrame:
-    """Bootstrap replicates of the Pearson correlation of x and y, one array per group.
-
-    Returns (by..., statistics) where ``statistics`` holds the replicates in
-    order 1..R (NULL for a constant resample). Every replicate resamples
-    exactly n rows of the group (n its rows with both values) with
-    replacement. A group's chunk count is ceil(n / chunk_rows) and rows go
-    to chunks by a hash of ``key``, which must be unique. Values are centred
-    on the group means for numerical stability. The input is materialised
-    once in the checkpoint folder unless ``materialize`` is false (when the
-    caller has done so already).
-    """
-    by = list(by)
-    # The group figures, the chunk sizes and the resampling all read the
-    # input, and a lost executor later re-runs only the resampling, not the
-    # upstream job.
-    base = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*by, key, x, y)
-    if materialize:
-        base = materialized(base)
-    means = base.groupBy(*by).agg(F.avg(x).alias("__mx"), F.avg(y).alias("__my"),
-                                  F.count(F.lit(1)).alias("__n"))
-    centred = base.join(means, by).select(
-        *by, key, (F.col(x) - F.col("__mx")).alias("__x"), (F.col(y) - F.col("__my")).alias("__y"), "__n")
-    # A group in one chunk is complete in its task, which computes its
-    # correlations directly. Only split groups are summed over chunks.
-    def part(split):
-        return _resample(centred, by, key, ["__x", "__y"], _SUMS, correlation_features,
-                         correlation_from_sums, replicates, seed, chunk_rows, split)
-    whole = part(False).select(*by, "statistics")
-    summed = _sum_over_chunks(part(True), by, _SUMS)
-    split = (summed.select(*by, F.struct("replicate", _correlation(*[F.col(n) for n in _SUMS]).alias("r"))
-                           .alias("__e"))
-             .groupBy(*by).agg(F.array_sort(F.collect_list("__e")).alias("__es"))
-             .select(*by, F.transform("__es", lambda e: e["r"]).alias("statistics")))
-    return whole.unionByName(split)
-
-
-def bootstrap_statistic(df: DataFrame, by: Sequence[str], key: str, features: dict[str, Column],
+def bootstrap_statistic(df: DataFrame, by: Sequence[str], features: dict[str, Column],
                         statistic: Callable[[dict[str, Column]], Column], replicates: int = 1000,
-                        seed: int = 0, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                        seed: int = 0) -> DataFrame:
     """Bootstrap any statistic computable from sums of per-row features.
 
     ``features`` names numeric Column expressions (rows where one is NULL
-    are left out). Each replicate resamples exactly n rows per group, as in
-    :func:`bootstrap_correlation_arrays`. ``statistic`` receives a dict with
-    ``n`` (the resample size) and ``sum_<name>`` for every feature, as
-    Columns, and returns the statistic's Column, for example
-    ``lambda s: s["sum_x"] / s["n"]`` for a mean. Returns (by..., replicate,
-    statistic).
-    """
-    by = list(by)
-    names = list(features)
-    cols = [f"__f{i}" for i in range(len(names))]
-    base = df.select(*by, key, *[features[n].cast("double").alias(c) for n, c in zip(names, cols)])
-    for c in cols:
-        base = base.where(F.col(c).isNotNull())
-    sum_names = ["n", *[f"sum_{n}" for n in names]]
-
-    def feats(*vals):
-        return np.stack([np.ones_like(vals[0]), *vals], axis=1)
-
-    partial = _resample(base, by, key, cols, [f"__s{i}" for i in range(len(sum_names))], feats, None,
-                        replicates, seed, chunk_rows)
-    summed = _sum_over_chunks(partial, by, [f"__s{i}" for i in range(len(sum_names))])
-    env = {name: F.col(f"__s{i}") for i, name in enumerate(sum_names)}
-    return summed.select(*by, F.col("replicate").cast("int").alias("replicate"),
-                         statistic(env).alias("statistic"))
-
-
-def bootstrap_correlation(df: DataFrame, by: Sequence[str], key: str, x: str, y: str,
-                          replicates: int = 1000, seed: int = 0,
-                          chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Bootstrap replicates of the Pearson correlation as rows (by..., replicate, statistic).
-
-    See :func:`bootstrap_correlation_arrays`; ``replicates`` rows per group.
+    are left out). ``statistic`` receives a dict with ``n`` (the resample
+    size) and ``sum_<name>`` for every feature, as Columns, and returns the
+    statistic's Column, for example ``lambda s: s["sum_x"] / s["n"]`` for a
+    mean. Returns (by..., replicate, statistic).
     """
-    arrays = bootstrap_correlation_arrays(df, by, key, x, y, replicates, seed, chunk_rows)
+    columns = [f"__f{i}" for i in range(len(features))]
+    values = df.select(*by, *(f.cast("double").alias(c) for f, c in zip(features.values(), columns))).dropna(subset=columns)
+    sums = ["__n", *columns]
+    names = ["n", *(f"sum_{name}" for name in features)]
+
+    def with_count(cells: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(cells)), cells])
+
+    arrays = _resampled(values, by, with_count, lambda totals: totals, sums, replicates, seed)
+    zipped = F.arrays_zip(*(F.col(c).alias(n) for c, n in zip(sums, names)))
+    rows = arrays.select(*by, F.posexplode(zipped).alias("replicate", "__sums")).where("replicate > 0")
+    return rows.select(*by, "replicate", statistic({n: F.col("__sums")[n] for n in names}).alias("statistic"))
+
+
+def bootstrap_correlation(df: DataFrame, by: Sequence[str], x: str, y: str,
+                          replicates: int = 1000, seed: int = 0) -> DataFrame:
+    """Bootstrap replicates of the Pearson correlation as rows (by..., replicate, statistic)."""
+    return replicate_rows(bootstrap_correlation_arrays(df, by, x, y, replicates, seed), by)
+
+
+def replicate_rows(arrays: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per replicate, numbered from 1, from arrays of ``statistics``."""
     return arrays.select(*by, F.posexplode("statistics").alias("__pos", "statistic")).select(
         *by, (F.col("__pos") + 1).cast("int").alias("replicate"), "statistic")
 

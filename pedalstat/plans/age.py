@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstat.operators.aggregates import pearson
-from pedalstat.operators.binning import band_index, histogram, kernel_density_arrays
+from pedalstat.operators.binning import array_histogram, band_index, kernel_density_arrays
 from pedalstat.operators.inference import anova_from_moments, tukey_hsd
-from pedalstat.operators.resampling import bootstrap_correlation_arrays, interval_from_arrays, materialized
+from pedalstat.operators.resampling import bootstrap_correlation_arrays, interval_from_arrays, replicate_rows
 from pedalstat.plans.cleaning import clean_trips
 from pedalstat.plans.registry import latest_age
 from pedalstat.sources.tables import read_riders
@@ -124,42 +124,27 @@ def route_age_duration_correlation(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def route_replicate_arrays(spark: SparkSession, data_dir: str, replicates: int = REPLICATES,
-                           seed: int = BOOTSTRAP_SEED, rows: DataFrame | None = None) -> DataFrame:
-    """Per route with n >= 2: the array of its seeded bootstrap correlations.
-
-    ``rows`` may pass route rows that are already materialised.
-    """
-    given = rows is not None
-    rows = rows if given else route_rows(spark, data_dir)
-    sizes = rows.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2)
-    eligible = rows.join(sizes.select(*ROUTE), ROUTE, "left_semi")
-    return bootstrap_correlation_arrays(eligible.withColumn("age_d", F.col("age").cast("double")),
-                                        ROUTE, "trip_id", "age_d", "duration_min", replicates, seed,
-                                        materialize=not given)
+                           seed: int = BOOTSTRAP_SEED) -> DataFrame:
+    """Per route with two trips or more: ``r`` and the array of its seeded bootstrap correlations."""
+    arrays = bootstrap_correlation_arrays(route_rows(spark, data_dir), ROUTE, "age", "duration_min", replicates, seed)
+    return arrays.where("n >= 2").drop("n")
 
 
 def route_correlation_bootstrap(spark: SparkSession, data_dir: str,
                                 replicates: int = REPLICATES, seed: int = BOOTSTRAP_SEED) -> DataFrame:
-    """Per route with n >= 2: ``replicates`` seeded bootstrap correlations of age and duration."""
-    arrays = route_replicate_arrays(spark, data_dir, replicates, seed)
-    return arrays.select(*ROUTE, F.posexplode("statistics").alias("__pos", "statistic")).select(
-        *ROUTE, (F.col("__pos") + 1).cast("int").alias("replicate"), "statistic")
+    """Per route with two trips or more: ``replicates`` seeded bootstrap correlations of age and duration."""
+    return replicate_rows(route_replicate_arrays(spark, data_dir, replicates, seed), ROUTE)
 
 
 def route_correlation_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route: r, usable replicates and the 95% bootstrap percentile interval."""
-    rows = materialized(route_rows(spark, data_dir))
-    ci = interval_from_arrays(route_replicate_arrays(spark, data_dir, rows=rows), ROUTE)
-    r = rows.groupBy(*ROUTE).agg(pearson(F.col("age").cast("double"), "duration_min").alias("r"))
-    return ci.join(r, ROUTE, "inner").select(*ROUTE, "r", "replicates", "ci_low", "ci_high")
+    return interval_from_arrays(route_replicate_arrays(spark, data_dir), [*ROUTE, "r"])
 
 
 def bootstrap_replicate_histogram(spark: SparkSession, data_dir: str,
                                   width: float = 0.008) -> DataFrame:
     """Per route: density-scaled histogram of its bootstrap replicates in bins of ``width``."""
-    reps = route_correlation_bootstrap(spark, data_dir)
-    h = histogram(reps, "statistic", width=width, by=ROUTE, density=True)
-    return h.select(*ROUTE, "bin", "bin_center", "count", "density")
+    return array_histogram(route_replicate_arrays(spark, data_dir), "statistics", ROUTE, width)
 
 
 def bootstrap_replicate_density(spark: SparkSession, data_dir: str, points: int = 512) -> DataFrame:

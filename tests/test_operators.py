@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalstat.operators.aggregates import exact_percentiles, harmonic_mean, pearson, weighted_harmonic_mean
-from pedalstat.operators.binning import band_index, boxplot_stats, histogram, kernel_density
+from pedalstat.operators.binning import (array_histogram, band_index, boxplot_stats, histogram, kernel_density,
+                                         kernel_sums)
 from pedalstat.operators.profile import completeness, missing_patterns, summary_temporal
 from pedalstat.operators.quantiles import exact_quantiles_by_rank
 from pedalstat.operators.relational import apply_station_fixes, exclude_dates, last_per_key, null_safe_join
@@ -161,3 +162,21 @@ def test_kernel_density_against_brute_force(spark):
     dens = np.exp(-0.5 * ((x[:, None] - vals[None, :]) / bw) ** 2).sum(axis=1) / (len(vals) * bw * np.sqrt(2 * np.pi))
     assert len(out) == 512
     assert np.allclose(out["x"], x) and np.allclose(out["density"], dens, rtol=1e-10)
+
+
+def test_kernel_sums_match_the_full_sum():
+    rng = np.random.default_rng(4)
+    for values in (rng.normal(size=1000), np.r_[rng.normal(size=50), 400.0], np.array([1.0, 1.0, 2.0])):
+        for bandwidth in (0.001, 0.2, 5.0):
+            x = np.linspace(values.min(), values.max(), 512)
+            full = np.exp(-(((x[:, None] - values) / bandwidth) ** 2) / 2).sum(axis=1)
+            got = kernel_sums(values, values.min(), (values.max() - values.min()) / 511, 512, bandwidth)
+            assert np.allclose(got, full, rtol=1e-9, atol=1e-9)
+
+
+def test_array_histogram_matches_rows(spark):
+    values = [-0.25, -0.25, 0.13, 0.124, 0.125, 0.375, 2.0, None, float("nan")]
+    rows = spark.createDataFrame([("a", v) for v in values] + [("b", 0.125), ("c", None)], "g string, x double")
+    arrays = rows.groupBy("g").agg(F.array_agg("x").alias("v"))
+    want = histogram(rows.where("not isnan(x)"), "x", width=0.25, by=["g"], density=True)
+    assert sorted(array_histogram(arrays, "v", ["g"], 0.25).collect()) == sorted(want.collect())

@@ -7,13 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pedalstat.operators.resampling import (
-    bootstrap_correlation,
-    chunk_draws,
-    chunk_sums,
-    correlation_features,
-    percentile_interval,
-)
+from pedalstat.operators import resampling
+from pedalstat.operators.resampling import GroupSums, bootstrap_correlation, percentile_interval
 from pedalstat.operators.sampling import sample_exact
 
 
@@ -28,8 +23,8 @@ def _route_rows(spark, n=300, seed=11):
 
 def test_bootstrap_is_reproducible_and_complete(spark):
     df, age, dur = _route_rows(spark)
-    a = bootstrap_correlation(df, ["o", "d"], "trip_id", "x", "y", 1000, 0)
-    b = bootstrap_correlation(df.repartition(13), ["o", "d"], "trip_id", "x", "y", 1000, 0)
+    a = bootstrap_correlation(df, ["o", "d"], "x", "y", 1000, 0)
+    b = bootstrap_correlation(df.repartition(13), ["o", "d"], "x", "y", 1000, 0)
     pa, pb = a.toPandas().sort_values(["o", "replicate"]), b.toPandas().sort_values(["o", "replicate"])
     assert len(pa) == 2000 and (pa.groupby("o").size() == 1000).all()
     assert np.allclose(pa.statistic.fillna(9).values, pb.statistic.fillna(9).values)
@@ -43,42 +38,38 @@ def test_bootstrap_is_reproducible_and_complete(spark):
     idx = rng.integers(0, len(age), size=(4000, len(age)))
     ref = np.array([np.corrcoef(age[i], dur[i])[0, 1] for i in idx])
     assert abs(main.std() / ref.std() - 1) < 0.15
-    other = bootstrap_correlation(df, ["o", "d"], "trip_id", "x", "y", 1000, 1).toPandas()
+    other = bootstrap_correlation(df, ["o", "d"], "x", "y", 1000, 1).toPandas()
     assert not np.allclose(other.sort_values(["o", "replicate"]).statistic.fillna(9).values,
                            pa.statistic.fillna(9).values)
 
 
-def test_chunk_draws_split_exactly_n():
-    sizes = np.array([40, 37, 41, 39, 40, 3])
-    n = int(sizes.sum())
-    per_chunk = np.stack([chunk_draws(n, sizes, c, 500, 7, 12345) for c in range(len(sizes))])
-    assert (per_chunk.sum(axis=0) == n).all()
-    assert abs(per_chunk.mean(axis=1) - n * sizes / n).max() < 3
-    again = chunk_draws(n, sizes, 2, 500, 7, 12345)
-    assert (again == per_chunk[2]).all()
-
-
-def test_chunk_sums_count_every_draw():
-    x = np.array([1.0, 2.0, 3.0])
-    y = np.array([0.5, -1.0, 2.0])
-    draws = np.array([3, 3, 0, 7])
-    out = chunk_sums(correlation_features(x, y), draws, seed=1, salt=2, chunk=0)
-    assert (out[0] == draws).all()
-    # every drawn value is one of the rows, so sums lie within n * [min, max]
-    assert (out[1] <= draws * 3.0 + 1e-12).all() and (out[1] >= draws * 1.0 - 1e-12).all()
-
-
-def test_multi_chunk_bootstrap_matches_single_chunk(spark):
+def test_every_replicate_draws_all_rows(monkeypatch):
+    """Draws per cell are multinomial, in one block of cells or many."""
+    counts = np.array([40, 1, 7, 300, 12, 3, 37])
+    n = int(counts.sum())
+    cells = np.column_stack([np.eye(len(counts)), counts])
+    for block in (1, 3, 1024):
+        monkeypatch.setattr(resampling, "BLOCK_CELLS", block)
+        group = GroupSums(n, 4000, 7, 12345)
+        for part in (cells[:2], cells[2:6], cells[6:]):
+            group.add(part, lambda c: c)
+        sums = group.sums(lambda c: c)
+        assert (sums[:, 0] == counts).all() and (sums.sum(axis=0) == n).all()
+        drawn = sums[:, 1:]
+        assert np.allclose(drawn.mean(axis=1), counts, atol=6 * np.sqrt(counts / 4000).max())
+        expected = n * (np.diag(counts / n) - np.outer(counts, counts) / n ** 2)
+        assert np.allclose(np.cov(drawn), expected, atol=0.1 * expected.max())
+
+
+def test_equal_rows_and_repartitioning_do_not_matter(spark, monkeypatch):
     df, age, dur = _route_rows(spark)
-    one = bootstrap_correlation(df, ["o", "d"], "trip_id", "x", "y", 1000, 0).toPandas()
-    many = bootstrap_correlation(df, ["o", "d"], "trip_id", "x", "y", 1000, 0, chunk_rows=64).toPandas()
-    a, b = one[one.o == 1].statistic, many[many.o == 1].statistic
-    assert len(b) == 1000 and b.between(-1, 1).all()
-    assert abs(a.mean() - b.mean()) < 0.01 and abs(a.std() / b.std() - 1) < 0.1
-    again = bootstrap_correlation(df.repartition(5), ["o", "d"], "trip_id", "x", "y", 1000, 0,
-                                  chunk_rows=64).toPandas()
-    assert np.allclose(many.sort_values(["o", "replicate"]).statistic.fillna(9).values,
-                       again.sort_values(["o", "replicate"]).statistic.fillna(9).values)
+    monkeypatch.setattr(resampling, "BLOCK_CELLS", 64)
+    doubled = df.union(df.limit(100))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    a = bootstrap_correlation(doubled, ["o", "d"], "x", "y", 200, 5).orderBy("o", "replicate").collect()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    b = bootstrap_correlation(doubled.repartition(7), ["o", "d"], "x", "y", 200, 5).orderBy("o", "replicate").collect()
+    assert len(a) == 400 and a == b
 
 
 def _boot_ci(values, conf=0.95):
@@ -144,13 +135,13 @@ def test_bootstrap_custom_statistic_mean(spark):
     vals = rng.exponential(10, size=400)
     rows = [("a", i, float(v)) for i, v in enumerate(vals)] + [("b", 1000, 3.0), ("b", 1001, None)]
     df = spark.createDataFrame(rows, "g string, k long, v double")
-    out = bootstrap_statistic(df, ["g"], "k", {"v": F.col("v")}, lambda s: s["sum_v"] / s["n"], 500, 2)
+    out = bootstrap_statistic(df, ["g"], {"v": F.col("v")}, lambda s: s["sum_v"] / s["n"], 500, 2)
     pdf = out.toPandas()
     assert (pdf.groupby("g").size() == 500).all()
     a = pdf[pdf.g == "a"].statistic
     assert abs(a.mean() - vals.mean()) < 0.1 * vals.std() / math.sqrt(400) * 10
     assert abs(a.std() / (vals.std(ddof=1) / math.sqrt(400)) - 1) < 0.15
     assert (pdf[pdf.g == "b"].statistic == 3.0).all()
-    split = bootstrap_statistic(df, ["g"], "k", {"v": F.col("v")}, lambda s: s["n"], 50, 2, chunk_rows=64)
-    # every replicate of a group split over chunks still draws exactly n rows
+    split = bootstrap_statistic(df, ["g"], {"v": F.col("v")}, lambda s: s["n"], 50, 2)
+    # every replicate of a group draws exactly n rows
     assert set(split.where(F.col("g") == "a").toPandas().statistic) == {400.0}
