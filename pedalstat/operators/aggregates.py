@@ -46,6 +46,6 @@ def exact_percentiles(x: str | Column, probs: Sequence[float]) -> Column:
     Spark's ``percentile`` keeps a map of distinct values per group, so it is
     meant for columns with a bounded set of values (ages, whole-second
     durations, station ids). Unbounded columns such as timestamps use
-    :func:`pedalstat.operators.quantiles.exact_quantiles_by_rank`.
+    :func:`pedalstat.operators.quantiles.exact_quantiles`.
     """
     return F.percentile(col_of(x).cast("double"), F.array(*[F.lit(float(p)) for p in probs]))

@@ -132,9 +132,10 @@ def proportion_power_curve(stats: DataFrame, trials: str, p0: float,
 
     Uses the arcsine approximation with Cohen's h: for 'less',
     power = Phi(z_alpha - h * sqrt(n)); for 'greater', Phi(z_alpha + h * sqrt(n)).
-    The grid is generated per row (``explode``), never by a cross join.
+    A curve depends on the number of trials only, so it is worked out once for
+    each distinct number and joined back.
     """
-    grid = stats.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+    grid = stats.select(trials).distinct().withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
     p = F.lit(p_from) + F.lit(p_step) * F.col("step").cast("double")
     grid = grid.withColumn("p", p)
     h = effect_size_h("p", p0)
@@ -146,7 +147,7 @@ def proportion_power_curve(stats: DataFrame, trials: str, p0: float,
         power = D.normal_cdf(z + h * root_n)
     else:
         raise ValueError(f"unsupported alternative {alternative!r}")
-    return grid.withColumn("power", power)
+    return stats.join(grid.withColumn("power", power), trials)
 
 
 def group_moments(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:

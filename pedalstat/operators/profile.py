@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalstat.functions.columns import micros_to_ntz, ntz_to_micros
-from pedalstat.operators.quantiles import exact_quantiles_by_rank
+from pedalstat.operators.quantiles import exact_quantiles
+from pedalstat.session import new_work_dir
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -133,25 +134,25 @@ def summary_temporal(df: DataFrame, columns: Sequence[str], approximate: bool =
 
     Statistics are computed on microseconds since 1970 (a date counts as
     midnight) and reported as zone-free timestamps truncated to the second.
-    The columns are stacked into (column_name, value) rows so that all of
-    them go through one grouped pipeline. The mean uses an exact decimal
-    sum. Quartiles are exact by default, using bounded-memory rank
-    selection; with ``approximate`` they come from ``percentile_approx`` at
-    the given accuracy.
+    The mean uses an exact decimal sum. Quartiles are exact by default, closed
+    in on by counts over a narrow copy of the columns in the checkpoint folder;
+    with ``approximate`` they come from ``percentile_approx`` at the given
+    accuracy, in one pass.
     """
-    stacked = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), ntz_to_micros(F.col(c)).alias("__us"))
-        for c in columns])))
-    basic = stacked.groupBy("column_name").agg(
-        F.min("__us").alias("mn"), F.max("__us").alias("mx"),
-        F.avg(F.col("__us").cast("decimal(20,0)")).alias("avg"),
-        F.count_if(F.col("__us").isNull()).alias("missing"),
-        *([F.percentile_approx("__us", F.array(*[F.lit(p) for p in SUMMARY_PROBS]), accuracy)
-           .alias("q")] if approximate else []))
-    if not approximate:
-        exact = exact_quantiles_by_rank(stacked, "__us", SUMMARY_PROBS, by=["column_name"], few_groups=True)
-        basic = basic.join(exact.select("column_name", "q"), "column_name", "inner")
-    basic = for_each_name(basic, "column_name", columns).fillna(0, ["missing"])
+    micros = df.select(*(ntz_to_micros(F.col(c)).alias(c) for c in columns))
+    figures = {"mn": F.min, "mx": F.max, "avg": lambda c: F.avg(F.col(c).cast("decimal(20,0)")),
+               "missing": lambda c: F.count_if(F.col(c).isNull())}
+    if approximate:
+        figures["q"] = lambda c: F.percentile_approx(c, F.array(*map(F.lit, SUMMARY_PROBS)), accuracy)
+        basic = aggregate_each_column(micros, columns, figures)
+    else:
+        path = new_work_dir(df.sparkSession, "times")
+        micros.write.parquet(path)
+        micros = df.sparkSession.read.schema(micros.schema).parquet(path)
+        exact = exact_quantiles(micros, columns, SUMMARY_PROBS)
+        quartiles = F.create_map(*(x for c, q in exact.items() for x in (
+            F.lit(c), F.array(*(F.lit(v).cast("double") for v in q)))))
+        basic = aggregate_each_column(micros, columns, figures).withColumn("q", quartiles[F.col("column_name")])
     qv = F.col("q")
     return basic.select(
         "column_name",

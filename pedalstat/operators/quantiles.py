@@ -1,34 +1,29 @@
 """Exact quantiles for columns with unbounded value sets.
 
 ``percentile`` keeps every distinct value of a group in one map, which does
-not scale for timestamps. This operator finds exact order statistics with
-bounded memory instead:
-
-1. ``percentile_approx`` brackets each target rank within a known rank error;
-2. one pass counts the rows below each bracket, and only the rows inside a
-   bracket (a few per ten thousand of the column) are kept;
-3. equal values in a bracket are counted as one, their running count gives
-   the ranks, and the exact neighbours of the interpolation position are read
-   off. A neighbour just outside the bracket is the nearest value on that
-   side, which pass 2 notes too.
-
-The per-group figures are a small table joined back to the rows, so each step
-is one distributed pass.
+not scale for timestamps. Here each order statistic is closed in on instead:
+a pass counts the values in equal parts of the range that holds it, and the
+next pass looks at the one part where its rank falls. A range of a year in
+microseconds takes three passes. Rows are never sorted, ranked or moved, and
+only a fixed number of counts leaves the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalstat.operators.relational import attach_group_table
+# Executor-side Python in this module is shipped with the task itself, so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rank accuracy requested from percentile_approx (relative error 1/accuracy).
-APPROX_ACCURACY = 100_000
-# Bracket half-width in units of that rank error.
-BRACKET_ERRORS = 4.0
+# A range is cut into two to this power parts.
+PART_BITS = 15
 
 
 def one_row(df: DataFrame) -> Column:
@@ -39,74 +34,58 @@ def one_row(df: DataFrame) -> Column:
     return df.select(F.struct(*df.columns).alias("__row")).scalar()
 
 
-def exact_quantiles_by_rank(df: DataFrame, value: str, probs: Sequence[float],
-                            by: Sequence[str] = (),
-                            accuracy: int = APPROX_ACCURACY, few_groups: bool = False) -> DataFrame:
-    """Interpolated quantiles (position 1 + (n-1)p) of a numeric column, exactly.
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Interpolated quantiles (position 1 + (n-1)p) of whole-number columns, exactly.
 
-    Returns one row per group of ``by`` (one row without groups): the keys,
-    ``n`` and ``q``, the array of quantiles in the order of ``probs`` (NULLs
-    when a group has no values). Convert timestamps to microseconds first.
-    With ``few_groups`` the caller states that ``by`` has a fixed, small number
-    of groups, whose figures are then broadcast to the rows.
+    NULLs are left out; a column without values has None for each quantile.
+    All columns are searched in the same passes over ``df``, which should be
+    cheap to read again.
     """
-    probs = [float(p) for p in probs]
-    k = len(probs)
-    by = list(by)
-    x = df.select(*by, F.col(value).alias("__x"))
-    groups = x.groupBy(*by).agg(F.count(F.lit(1)).alias("__rows")).drop("__rows") if by else None
-    x = x.where(F.col("__x").isNotNull())
-    margin = BRACKET_ERRORS / accuracy
-    aggs = [F.count(F.lit(1)).alias("__n"),
-            F.percentile_approx("__x", F.array(*[F.lit(max(0.0, p - margin)) for p in probs]),
-                                accuracy).alias("__lo_a"),
-            F.percentile_approx("__x", F.array(*[F.lit(min(1.0, p + margin)) for p in probs]),
-                                accuracy).alias("__hi_a"),
-            F.min("__x").alias("__mn"), F.max("__x").alias("__mx")]
-    stats = x.groupBy(*by).agg(*aggs) if by else x.agg(*aggs)
-    stats = stats.select(
-        *by, "__n",
-        F.array(*[F.col("__mn") if p - margin <= 0 else F.col("__lo_a")[i]
-                  for i, p in enumerate(probs)]).alias("__lo"),
-        F.array(*[F.col("__mx") if p + margin >= 1 else F.col("__hi_a")[i]
-                  for i, p in enumerate(probs)]).alias("__hi"))
-    if few_groups:
-        stats = F.broadcast(stats)
-    tagged = attach_group_table(x, stats, by)
-    lo, hi, at = F.col("__lo"), F.col("__hi"), F.col("__x")
-    around = [F.struct(F.lit(i).alias("__i"), F.col(f"__b{i}").alias("below"), F.col(f"__u{i}").alias("upto"),
-                       F.col(f"__p{i}").alias("previous"), F.col(f"__s{i}").alias("next")) for i in range(k)]
-    outside = tagged.groupBy(*by, "__n").agg(*[
-        agg for i in range(k) for agg in (
-            F.count_if(at < lo[i]).alias(f"__b{i}"), F.count_if(at <= hi[i]).alias(f"__u{i}"),
-            F.max(F.when(at < lo[i], at)).alias(f"__p{i}"), F.min(F.when(at > hi[i], at)).alias(f"__s{i}"))])
-    outside = outside.select(*by, "__n", F.inline(F.array(*around)))
-    inside = tagged.select(*by, "__x", F.explode(F.array_compact(F.array(*[
-        F.when((at >= lo[i]) & (at <= hi[i]), F.lit(i)) for i in range(k)]))).alias("__i"))
-    order = Window.partitionBy(*by, "__i").orderBy("__x")
-    ranked = (inside.groupBy(*by, "__i", "__x").agg(F.count(F.lit(1)).alias("__c"))
-              .withColumn("__upto", F.sum("__c").over(order))
-              .join(outside, [*by, "__i"]))
-    pos = F.lit(1.0) + (F.col("__n") - 1).cast("double") * F.get(
-        F.array(*[F.lit(p) for p in probs]), F.col("__i"))
-
-    def at_rank(rank: Column) -> Column:
-        within = F.min(F.when(F.col("below") + F.col("__upto") >= rank, at))
-        return (F.when(F.first(rank <= F.col("below")), F.first("previous"))
-                .when(F.first(rank > F.col("upto")), F.first("next")).otherwise(within))
-
-    picked = ranked.groupBy(*by, "__i").agg(
-        at_rank(F.floor(pos)).alias("__v_lo"), at_rank(F.ceil(pos)).alias("__v_hi"),
-        F.first(pos - F.floor(pos)).alias("__frac"))
-    values = picked.select(*by, "__i", (F.col("__v_lo").cast("double") + F.col("__frac")
-                                        * (F.col("__v_hi").cast("double")
-                                           - F.col("__v_lo").cast("double"))).alias("__v"))
-    entries = F.map_from_entries(F.collect_list(F.struct("__i", "__v"))).alias("__m")
-    gathered = values.groupBy(*by).agg(entries) if by else values.agg(entries)
-    counts = stats.select(*by, "__n")
-    if by:
-        out = groups.join(counts, by, "left").join(gathered, by, "left")
-    else:
-        out = attach_group_table(gathered, counts, by)
-    return out.select(*by, F.coalesce(F.col("__n"), F.lit(0)).alias("n"),
-                      F.array(*[F.col("__m")[i] for i in range(k)]).alias("q"))
+    figures = [f(F.col(c)).alias(f"{name}{i}") for i, c in enumerate(columns)
+               for name, f in (("n", F.count), ("low", F.min), ("high", F.max))]
+    row = df.agg(*figures).first()
+    at, found = {}, {}
+    for i, c in enumerate(columns):
+        positions = [(row[f"n{i}"] - 1) * p for p in probs] if row[f"n{i}"] else []
+        for rank in {int(f(p)) for p in positions for f in (np.floor, np.ceil)}:
+            # a range of 2 ** bits values from low on, and the rank within it
+            at[c, rank] = row[f"low{i}"], (row[f"high{i}"] - row[f"low{i}"]).bit_length(), rank
+        found[c] = positions
+    while any(bits for _, bits, _ in at.values()):
+        ranges = sorted({(c, low, bits) for (c, _), (low, bits, _) in at.items() if bits})
+        counts = dict(zip(ranges, _part_counts(df, ranges)))
+        for (c, rank), (low, bits, within) in at.items():
+            if bits:
+                upto = np.cumsum(counts[c, low, bits])
+                part = int(np.searchsorted(upto, within, "right"))
+                rest = max(0, bits - PART_BITS)
+                at[c, rank] = low + (part << rest), rest, within - int(upto[part - 1] if part else 0)
+
+    def value(c: str, position: float) -> float:
+        below, above = (at[c, int(f(position))][0] for f in (np.floor, np.ceil))
+        return below + (position - np.floor(position)) * (above - below)
+
+    return {c: [float(value(c, p)) for p in positions] or [None] * len(probs) for c, positions in found.items()}
+
+
+def _part_counts(df: DataFrame, ranges: Sequence[tuple[str, int, int]]) -> np.ndarray:
+    """For each range ``(column, low, bits)``, how many values fall into each of its parts."""
+    def count(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        totals = np.zeros((len(ranges), 1 << PART_BITS), dtype=np.int64)
+        for batch in batches:
+            for total, (column, low, bits) in zip(totals, ranges):
+                above = batch.column(column).drop_null().to_numpy() - low
+                above = above[(above >= 0) & (above < 1 << bits)]
+                total += np.bincount(above >> max(0, bits - PART_BITS), minlength=len(total))
+        which, part = np.nonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(which), pa.array(part), pa.array(totals[which, part])],
+                                         names=["range", "part", "n"])
+
+    used = df.select(*sorted({column for column, _, _ in ranges}))
+    rows = (used.mapInArrow(count, "range long, part long, n long")
+            .groupBy("range", "part").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros((len(ranges), 1 << PART_BITS), dtype=np.int64)
+    counts[rows["range"], rows["part"]] = rows["n"]
+    return counts

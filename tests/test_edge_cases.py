@@ -9,7 +9,7 @@ import pytest
 from pedalstat.functions.columns import json_text
 from pedalstat.operators.binning import histogram
 from pedalstat.operators.profile import summary_temporal
-from pedalstat.operators.quantiles import exact_quantiles_by_rank
+from pedalstat.operators.quantiles import exact_quantiles
 from pedalstat.plans.quality import trip_columns_with_missing
 from pedalstat.plans.volume import daily_trip_counts
 from pedalstat.sources.tables import BIKE_TRIPS_SCHEMA
@@ -18,14 +18,14 @@ from pedalstat.streaming.jobs import stream_daily_trip_counts
 
 def test_exact_quantiles_of_every_small_size(spark):
     rng = random.Random(2)
-    groups = {n: [rng.randint(0, 10 ** 12) for _ in range(n)] for n in range(1, 51)}
-    groups[60] = [7] * 900 + [rng.randint(0, 9) for _ in range(100)]
-    groups[61] = list(range(2_819))
-    rows = spark.createDataFrame([(g, x) for g, values in groups.items() for x in values], "g int, x long")
-    got = {r.g: r for r in exact_quantiles_by_rank(rows, "x", [0.25, 0.5, 0.75], by=["g"], few_groups=True).collect()}
-    for g, values in groups.items():
-        assert got[g].n == len(values)
-        assert got[g].q == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]).tolist())
+    columns = {f"n{n}": [rng.randint(0, 10 ** 12) for _ in range(n)] for n in range(1, 51)}
+    columns["ties"] = [7] * 900 + [rng.randint(0, 9) for _ in range(100)]
+    columns["all"] = list(range(2_819))
+    rows = [tuple(v[i] if i < len(v) else None for v in columns.values()) for i in range(2_819)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} long" for c in columns)).repartition(3)
+    got = exact_quantiles(df, list(columns), [0.25, 0.5, 0.75])
+    for c, values in columns.items():
+        assert got[c] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]).tolist())
 
 
 def test_empty_trips_keep_their_fixed_rows(spark, small_dir, tmp_path):

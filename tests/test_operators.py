@@ -10,7 +10,7 @@ from pedalstat.operators.aggregates import exact_percentiles, harmonic_mean, pea
 from pedalstat.operators.binning import (array_histogram, band_index, boxplot_stats, histogram, kernel_density,
                                          kernel_sums)
 from pedalstat.operators.profile import completeness, missing_patterns, summary_temporal
-from pedalstat.operators.quantiles import exact_quantiles_by_rank
+from pedalstat.operators.quantiles import exact_quantiles
 from pedalstat.operators.relational import apply_station_fixes, exclude_dates, last_per_key, null_safe_join
 
 
@@ -48,25 +48,27 @@ def test_quantiles_and_fence(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,)], "x double")
     q = df.agg(exact_percentiles("x", [0.25, 0.5, 0.75]).alias("q")).first().q
     assert q == [1.75, 3.0, 5.5]
-    exact = exact_quantiles_by_rank(df, "x", [0.25, 0.5, 0.75]).first()
-    assert exact.n == 4 and exact.q == [1.75, 3.0, 5.5]
+    whole = df.select(F.col("x").cast("long").alias("x"))
+    assert exact_quantiles(whole, ["x"], [0.25, 0.5, 0.75]) == {"x": [1.75, 3.0, 5.5]}
 
 
-def test_rank_quantiles_match_numpy(spark):
+def test_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
-    vals = rng.integers(0, 10**12, size=20000)
+    vals = rng.integers(-10**6, 10**12, size=20000)
     vals[:500] = vals[0]  # heavy ties
-    df = spark.createDataFrame([(int(v),) for v in vals], "x long").repartition(7)
+    small = vals % 7
+    df = spark.createDataFrame([(int(v), int(w), None if w else 5) for v, w in zip(vals, small)],
+                               "x long, y long, z long").repartition(7)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
-    got = exact_quantiles_by_rank(df, "x", probs, accuracy=1000).first().q
-    want = np.quantile(vals.astype(float), probs)
-    assert got == pytest.approx(list(want), rel=1e-12)
+    got = exact_quantiles(df, ["x", "y", "z"], probs)
+    assert got["x"] == pytest.approx(list(np.quantile(vals.astype(float), probs)), rel=1e-12)
+    assert got["y"] == pytest.approx(list(np.quantile(small.astype(float), probs)), rel=1e-12)
+    assert got["z"] == [5.0] * 7
 
 
-def test_empty_rank_quantiles(spark):
-    df = spark.createDataFrame([(None,)], "x long")
-    row = exact_quantiles_by_rank(df, "x", [0.5]).first()
-    assert row.n == 0 and row.q == [None]
+def test_quantiles_of_nothing(spark):
+    df = spark.createDataFrame([(None, 3)], "x long, y long")
+    assert exact_quantiles(df, ["x", "y"], [0.5]) == {"x": [None], "y": [3.0]}
 
 
 def test_summary_temporal_truncates_to_seconds(spark):
