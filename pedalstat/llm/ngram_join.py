@@ -174,8 +174,8 @@ def _central_pairs(lists: DataFrame, members: DataFrame, percent: int) -> DataFr
 def _pairs_apart(lists: DataFrame, members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs in one list that are in different components and may be linked."""
     columns = ("group", "size", "at", "node", "root")
-    placed = (lists.where("longer").join(members, "group").join(components, "node", "left")
-              .withColumn("root", F.coalesce("root", "node")).select("shingle", *columns))
+    rooted = members.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = lists.where("longer").join(rooted, "group").select("shingle", *columns)
     main = (placed.groupBy("shingle", "root").agg(F.count("*").alias("n"))
             .groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"),
                                     F.ceil(F.sum("n") / LIST_PART).alias("parts"))
