@@ -36,6 +36,8 @@ BUCKETS = 1 << 17
 LIST_PART = 500
 #: Bits that say whether an odd number of a set's n-grams falls into each of as many parts.
 PARITY_BITS = 1_024
+#: Keys of texts that are sent to all executors (about 60 MB); with more of them the texts are shuffled instead.
+BROADCAST_KEYS = 1_000_000
 
 _PREFIXES = "doc_id long, key long, n_shingles long, node binary, family binary, prefix array<long>, parity array<long>"
 
@@ -233,8 +235,10 @@ def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, pe
     likely = (100 + percent) * differ <= (100 - percent) * (F.col("x") + F.col("y"))
     pairs = stored(both.where(likely).select("a", "b"), "pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    keys = nodes.select("node", "key").join(wanted, "node")
-    held = (texts.select("key", "text").join(stored(keys, "keys"), "key").select("node", "text")
+    keys = stored(nodes.select("node", "key").join(wanted, "node"), "keys")
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    held = (texts.select("key", "text").join(keys, "key").select("node", "text")
             .mapInArrow(full_sets, "node binary, shingles array<long>").dropDuplicates(["node"]))
     both = pairs.join(held.toDF("a", "x"), "a").join(held.toDF("b", "y"), "b")
     shared = F.size(F.array_intersect("x", "y"))
