@@ -77,17 +77,38 @@ def rank_pieces(path: str) -> Remembered:
 
 @lru_cache(maxsize=2)
 def tokenizer_encoder(path: str) -> Callable[[str], bytes]:
-    """Text to packed ids, by a byte-level BPE tokenizer's JSON file. Names of special tokens are ordinary text.
+    """Text to packed ids, by a byte-level BPE tokenizer's JSON file.
 
+    As with the tokenizer itself, the name of an added token in a text
+    (``<|endoftext|>``) becomes that token, and the text around it is encoded apart.
     The tokenizer's model gets each token of the split pattern once, with its
     bytes spelt as the vocabulary spells them.
     """
-    model, spelling = Tokenizer.from_file(path).model, byte_spelling()
+    tokenizer = Tokenizer.from_file(path)
+    model, spelling = tokenizer.model, byte_spelling()
     ids = Remembered(lambda token: packed(
         [t.id for t in model.tokenize(token.encode().decode("latin-1").translate(spelling))]))
     split, split_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN, re.ASCII).findall
-    return lambda text: b"".join(
-        b"".join(map(ids.__getitem__, (split_ascii if part.isascii() else split)(part))) for part in parts(text))
+    added = tokenizer.get_added_tokens_decoder()
+    if any(token.single_word or token.lstrip or token.rstrip for token in added.values()):
+        raise ValueError(f"{path} has added tokens that depend on the text around them")
+    named = {token.content: packed([id_]) for id_, token in added.items()}
+    names = re.compile("|".join(map(re.escape, sorted(named, key=len, reverse=True))) or r"(?!)")
+
+    def ordinary(text: str) -> bytes:
+        return b"".join(
+            b"".join(map(ids.__getitem__, (split_ascii if part.isascii() else split)(part))) for part in parts(text))
+
+    def encode(text: str) -> bytes:
+        if not any(name in text for name in named):
+            return ordinary(text)
+        out, at = [], 0
+        for name in names.finditer(text):
+            out += ordinary(text[at:name.start()]), named[name[0]]
+            at = name.end()
+        return b"".join([*out, ordinary(text[at:])])
+
+    return encode
 
 
 def parts(text: str) -> Iterator[str]:

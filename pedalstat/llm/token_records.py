@@ -46,6 +46,11 @@ _FILES = "part int, records string, offsets string, n_records long, n_tokens lon
 _RECORDS = "doc_id long, start long, token_ids binary"
 
 
+def arrow_uri(path: str) -> str:
+    """The path with ``s3://`` for the scheme that Spark has for the same store."""
+    return "s3://" + path[6:] if path.startswith(("s3a://", "s3n://")) else path
+
+
 def masked(data: bytes) -> int:
     check = zlib.crc32(data)
     return ((check >> 15 | check << 17) + 0xA282EAD8) & 0xFFFFFFFF
@@ -64,7 +69,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = tokenizer_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         part = TaskContext.get().partitionId()
-        files, root = fs.FileSystem.from_uri(folder)
+        files, root = fs.FileSystem.from_uri(arrow_uri(folder))
         name = f"{root}/{part:06d}-{uuid.uuid4().hex}"
         offsets, tokens = [0], 0
         files.create_dir(root, recursive=True)
@@ -119,7 +124,7 @@ def read_token_records(files: DataFrame, folder: str) -> DataFrame:
     listed = files.withColumn("first", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = fs.FileSystem.from_uri(folder)
+        system, _ = fs.FileSystem.from_uri(arrow_uri(folder))
         for batch in batches:
             for file in batch.to_pylist():
                 start, rows, held = file["first"], [], 0

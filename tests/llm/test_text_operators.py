@@ -224,14 +224,19 @@ def test_tokenizer_encoder_equals_the_tokenizer(ranks, monkeypatch):
 
     path = os.path.join(os.path.dirname(ranks), "byte_bpe_50k.json")
     tokenizer, encode, rng = Tokenizer.from_file(path), pieces.tokenizer_encoder(path), random.Random(3)
-    tokenizer.encode_special_tokens = True
     letters = "abZ1'.s \n\t\r　\x85\x1c\xa0\x00éß漢😀½²٣!<|>_"
     for part in (pieces.PART_CHARS, 3):
         monkeypatch.setattr(pieces, "PART_CHARS", part)
-        for text in ["", "<|endoftext|> a", *("".join(rng.choices(letters, k=rng.randrange(60))) for _ in range(2_000))]:
+        named = ["<|endoftext|>", "<|endoftext|> a", "x <|endoftext|> y", " \n<|endoftext|><|endoftext|>.<|endoftext"]
+        for text in ["", *named, *("".join(rng.choices(letters, k=rng.randrange(60))) for _ in range(2_000))]:
             assert encode(text) == pieces.packed(tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
 
 
+def test_object_store_schemes_that_spark_uses():
+    assert token_records.arrow_uri("s3a://bucket/a") == "s3://bucket/a"
+    assert [token_records.arrow_uri(x) for x in ("/a/s3a://", "hdfs://host/a")] == ["/a/s3a://", "hdfs://host/a"]
+
+
 def test_token_round_trip(docs, ranks):
     encoded = byte_bpe.encoded_documents(docs)
     decoded = encoded.withColumn("text", byte_bpe.decode_ids(encoded["token_ids"], ranks).cast("string"))
