@@ -2,7 +2,7 @@
 
 import pytest
 
-from pedalstat.plans import age, cleaning, durations, quality, registry, riders, routes, volume
+from pedalstat.plans import age, cleaning, durations, facts, quality, registry, riders, routes, volume
 from pedalstat.streaming import jobs
 from tests.duck import assert_same_rows
 
@@ -51,6 +51,7 @@ CASES = {
     "route_duration_by_month": (routes.route_duration_by_month, routes.ROUTE_DURATION_BY_MONTH_SQL),
     "rider_retention": (riders.rider_retention, riders.RIDER_RETENTION_SQL),
     "overlapping_rentals": (riders.overlapping_rentals, riders.OVERLAPPING_RENTALS_SQL),
+    "trip_facts": (facts.trip_facts, facts.TRIP_FACTS_SQL),
     "trips_with_age": (age.trips_with_age, age.TRIPS_WITH_AGE_SQL),
     "age_decile_breaks": (age.age_decile_breaks, age.AGE_DECILE_BREAKS_SQL),
     "age_band_trip_counts": (age.age_band_trip_counts, age.AGE_BAND_TRIP_COUNTS_SQL),
