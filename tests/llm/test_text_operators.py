@@ -298,6 +298,18 @@ def test_benchmark_items_of_few_words(spark):
     assert {r.doc_id for r in decontamination.clean_documents(docs, items).collect()} == {1, 4, 5}
 
 
+def test_benchmark_search_in_several_blocks_and_in_repeats(spark, monkeypatch):
+    rng = random.Random(3)
+    prose = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    long_items = [(i, prose(8_000)) for i in range(10)]
+    items = spark.createDataFrame(long_items + [(10, "one line that is said again and again")], "item_id long, text string")
+    texts = [prose(50) + " " + long_items[4][1], "one line that is said again and again " * 20_000, prose(900), long_items[7][1][:9_000]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_MINIMA", 5_000)
+    got = sorted(tuple(r) for r in decontamination.contained_items(docs, items).collect())
+    assert got == [(0, 4, 7996, 7996), (1, 10, 4, 4)]
+
+
 def test_licence_notices(spark):
     filler = " ".join(f"w{k}" for k in range(70))
     texts = [f"{filler} {notice} {filler}" for _, notice in license_scan.NOTICES] + [filler, None, "", "under the MIT"]
