@@ -15,7 +15,8 @@ on their full sets.
 Equal sets are one node from the start, however many documents share them. In
 a list, each set is first compared with the smallest one there. Only the sets
 that this leaves outside the largest group of a list are then compared with the
-others, so a large group of near copies is never compared pair by pair.
+others, so a large group of near copies is never compared pair by pair. Two sets
+that meet in several lists are compared in one of them.
 """
 
 from __future__ import annotations
@@ -111,20 +112,28 @@ def _apart(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in one list that are in different groups and may be linked.
 
     The largest group of a list is never compared with itself: only the sets
-    outside it are held against the whole list.
+    outside it are held against the whole list. Lists are dealt by size band,
+    as linked sets are in the same band or in neighbouring ones.
     """
     placed = (lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-              .select("entry", "root", "node", "size", "signature", "parity"))
+              .select("entry", "root", "node", "size", "signature", "places", "parity"))
     largest = (placed.groupBy("entry", "root").agg(F.count("*").alias("n"))
                .groupBy("entry").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups"))
                .where("groups > 1").select("entry", "main"))
-    placed = placed.join(largest, "entry")
+    band = F.floor(F.log("size") / max(1.000001 * math.log(100 / percent), 0.01))
+    placed = placed.join(largest, "entry").withColumn("band", band)
     outside = placed.where("root != main").select(
-        F.col("entry").alias("other_entry"), F.struct("node", "size", "signature", "parity").alias("low"),
-        F.col("root").alias("other_root"))
+        F.col("entry").alias("other_entry"), F.struct("node", "size", "signature", "places", "parity").alias("low"),
+        F.col("root").alias("other_root"), F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("other_band"))
     once = (F.col("root") == F.col("main")) | (F.col("low.node") < F.col("node"))
-    return placed.join(outside, (F.col("entry") == F.col("other_entry")) & (F.col("root") != F.col("other_root"))
-                       & once & _may_link(percent))
+    return placed.join(outside, (F.col("entry") == F.col("other_entry")) & (F.col("band") == F.col("other_band"))
+                       & (F.col("root") != F.col("other_root")) & once & _may_link(percent) & (F.col("entry") == _first_common_list()))
+
+
+def _first_common_list() -> Column:
+    """Of the lists that hold both a set and ``low``, the one where the two are compared."""
+    own, other = (F.slice(F.col(f"{at}signature"), F.lit(1), F.col(f"{at}places")) for at in ("", "low."))
+    return F.array_min(F.array_intersect(own, other))
 
 
 def _between(links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -215,9 +224,10 @@ def _parity(shingles: np.ndarray) -> np.ndarray:
 
 
 def _rare_lists(nodes: DataFrame, least_shared: int) -> DataFrame:
-    """``(entry, node, size, signature)``: each set under the rarest of its coordinate values.
+    """``(entry, node, size, signature, places, ...)``: each set under the rarest of its coordinate values.
 
-    A value that no other set has takes up one of the places, but needs no list.
+    These values are the first ``places`` of the signature. A value that no
+    other set has takes up a place too, but needs no list.
     """
     posts = nodes.select("node", F.explode("signature").alias("entry"))
     lengths = posts.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
@@ -225,9 +235,10 @@ def _rare_lists(nodes: DataFrame, least_shared: int) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct("n", "entry"))).alias("shared")))
     places = F.size("shared") - (least_shared - 1)
     common = F.aggregate("shared", F.lit(0).cast("long"), lambda total, x: total + x["n"])
-    return (shared.where(places > 0).withColumn("common", common)
-            .withColumn("entry", F.explode(F.slice("shared", F.lit(1), places)))
-            .join(nodes, "node").select("entry.entry", "node", "size", "signature", "parity", "common"))
+    rare = F.transform(F.slice("shared", F.lit(1), places), lambda x: x["entry"])
+    return (shared.where(places > 0).select("node", common.alias("common"), places.alias("places"), rare.alias("rare"))
+            .join(nodes, "node").withColumn("signature", F.concat("rare", F.array_except("signature", "rare")))
+            .select(F.explode("rare").alias("entry"), "node", "size", "signature", "places", "parity", "common"))
 
 
 def _may_link(percent: int) -> Column:
@@ -237,7 +248,9 @@ def _may_link(percent: int) -> Column:
     differ = (x + y) * ((100 - percent) / (100 + percent))
     share = F.pow(F.lit(2.0), -_halvings_of(x))
     limit = differ * share + F.when(share < 1, 5 * F.sqrt(differ * share)).otherwise(0)
-    bits = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("low.parity")[k])) for k in range(PARITY_BITS // 64))
+    # a loop over the words, as 16 written-out terms make the join's code too long for the JVM to compile
+    differing = F.zip_with("parity", "low.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    bits = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
     return ((100 * F.least(x, y) >= percent * F.greatest(x, y))
             & ((_halvings_of(x) != _halvings_of(y)) | (bits <= limit))
             & (F.size(F.array_intersect("signature", "low.signature")) >= signature_shape(percent)[1]))
