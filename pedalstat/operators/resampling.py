@@ -5,9 +5,10 @@ the number of different values and not that of rows. A replicate draws exactly
 n of the group's n rows with replacement: how often each cell is drawn is
 multinomial. Cells are taken in their order, a block at a time. A block's share
 of the draws that are left is binomial, and is then dealt to its cells. So a
-group of any size passes through one task in blocks, and one method serves all
-sizes. Random streams depend on the seed and the group only, never on how rows
-are partitioned.
+group of any size passes through one task in blocks. Where a large group has few
+equal rows, the share is drawn row by row: the counts have the same distribution
+and take a fraction of the time. Random streams depend on the seed and the group
+only, never on how rows are partitioned.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Cells whose draws are held at once, for all replicates.
 BLOCK_CELLS = 1024
+# In groups of more rows than this, blocks with up to ROWS_PER_CELL rows a cell are drawn row by row.
+SMALL_GROUP = 512
+ROWS_PER_CELL = 8
+# Rows drawn at once, few enough for a processor's cache.
+ROWS_AT_ONCE = 65_536
 # Groups per Arrow batch handed back to Spark.
 EMIT_GROUPS = 256
 
@@ -41,7 +47,7 @@ class GroupSums:
     def __init__(self, rows: int, replicates: int, seed: int, salt: int):
         self.random = np.random.Generator(np.random.PCG64(np.random.SeedSequence(
             [int(seed) & 0xFFFFFFFF, (int(salt) >> 32) & 0xFFFFFFFF, int(salt) & 0xFFFFFFFF])))
-        self.rows_left = rows
+        self.rows = self.rows_left = rows
         self.draws_left = np.full(replicates, rows, dtype=np.int64)
         self.waiting: list[np.ndarray] = []
         self.n_waiting = 0
@@ -69,10 +75,28 @@ class GroupSums:
         rows = int(counts.sum())
         share = self.draws_left if rows == self.rows_left else self.random.binomial(
             self.draws_left, rows / self.rows_left)
-        drawn = self.random.multinomial(share, counts / rows)
+        values = features(cells[:, :-1])
+        if self.rows > SMALL_GROUP and rows <= ROWS_PER_CELL * len(cells):
+            sums = np.vstack([counts @ values, drawn_row_sums(self.random, share, counts.astype(np.int64), values)]).T
+        else:
+            sums = values.T @ np.vstack([counts, self.random.multinomial(share, counts / rows)]).T
         self.rows_left -= rows
         self.draws_left = self.draws_left - share
-        self.total = self.total + features(cells[:, :-1]).T @ np.vstack([counts, drawn]).T
+        self.total = self.total + sums
+
+
+def drawn_row_sums(random: np.random.Generator, share: np.ndarray, counts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each entry of ``share``, the sum of ``values`` over so many draws from rows of which each cell has ``counts``."""
+    cell_of_row = np.repeat(np.arange(len(counts)), counts)
+    sums = np.empty((len(share), values.shape[1]))
+    step = max(1, ROWS_AT_ONCE // len(cell_of_row))
+    for at in range(0, len(share), step):
+        some = share[at:at + step]
+        cells = cell_of_row[random.integers(0, len(cell_of_row), some.sum(), dtype=np.uint16)]
+        cells += np.repeat(np.arange(len(some)) * len(counts), some)
+        drawn = np.bincount(cells, minlength=len(some) * len(counts)).reshape(len(some), -1)
+        sums[at:at + step] = drawn.astype(float) @ values
+    return sums
 
 
 def _resampled(values: DataFrame, by: Sequence[str], features: Finish, finish: Finish, names: Sequence[str],

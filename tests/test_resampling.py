@@ -2,6 +2,7 @@
 
 import math
 from statistics import NormalDist
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -61,6 +62,23 @@ def test_every_replicate_draws_all_rows(monkeypatch):
         assert np.allclose(np.cov(drawn), expected, atol=0.1 * expected.max())
 
 
+def test_draws_of_a_large_group_are_multinomial(monkeypatch):
+    """As above where rows are drawn one by one, which is faster than a count for each cell."""
+    counts = np.tile([1, 4, 2, 1, 7, 1], 50)
+    n, kinds = int(counts.sum()), np.tile(np.eye(6), (50, 1))
+    expected = np.bincount(np.tile(np.arange(6), 50), counts)
+    for block in (64, 1024):
+        monkeypatch.setattr(resampling, "BLOCK_CELLS", block)
+        group = GroupSums(n, 4000, 7, 12345)
+        group.random = SimpleNamespace(binomial=group.random.binomial, integers=group.random.integers)
+        group.add(np.column_stack([kinds, counts]), lambda c: c)
+        sums = group.sums(lambda c: c)
+        assert (sums[:, 0] == expected).all() and (sums.sum(axis=0) == n).all()
+        assert np.allclose(sums[:, 1:].mean(axis=1), expected, atol=6 * np.sqrt(expected / 4000).max())
+        spread = n * (np.diag(expected / n) - np.outer(expected, expected) / n ** 2)
+        assert np.allclose(np.cov(sums[:, 1:]), spread, atol=0.1 * spread.max())
+
+
 def test_equal_rows_and_repartitioning_do_not_matter(spark, monkeypatch):
     df, age, dur = _route_rows(spark)
     monkeypatch.setattr(resampling, "BLOCK_CELLS", 64)
